@@ -1,0 +1,27 @@
+"""Size checks that guard broadcast joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup side that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a
+    large input.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast join for a side proven small, else leave the join to AQE.
+
+    Beyond the limit the join falls back to a shuffled join that adaptive
+    execution may still turn into a broadcast from runtime statistics.
+    """
+    return F.broadcast(df) if has_at_most(df, max_rows) else df

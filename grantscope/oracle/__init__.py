@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each statement runs over the raw tables registered as views under their
+own names; the tests compare the Spark jobs with them.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
