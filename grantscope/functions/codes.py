@@ -30,7 +30,7 @@ def normalize_department(c: Column) -> Column:
     ``2A`` is kept as it is.
     """
     return F.when(
-        c.rlike("^[0-9]+$"), F.lpad(F.regexp_replace(c, "^0+", ""), 2, "0")
+        c.rlike(r"^[0-9]+\z"), F.lpad(F.regexp_replace(c, "^0+", ""), 2, "0")
     ).otherwise(c)
 
 

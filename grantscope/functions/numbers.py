@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from grantscope.functions.text import strip_whitespace
 
 # A finite decimal literal with a dot, optional sign and optional exponent.
-DOT_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DOT_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Optional minus, digits, optional decimal comma and digits.
-COMMA_DECIMAL = r"^-?[0-9]+(,[0-9]+)?$"
+COMMA_DECIMAL = r"^-?[0-9]+(,[0-9]+)?\z"
 
 
 def _finite(x: Column) -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from grantscope.functions.codes import department_of
 from grantscope.functions.numbers import money_sum, money_sum0
-from grantscope.operators.sizing import broadcast_if_small
 
 # Accuracy of the approximate quantiles: rank error at most n / accuracy.
 APPROX_ACCURACY = 10_000
@@ -118,7 +117,7 @@ def commune_bands(finance: DataFrame) -> DataFrame:
 
 def strate_benchmark(ledger: DataFrame, finance: DataFrame) -> DataFrame:
     """Median grant per project by population band and scheme."""
-    bands = broadcast_if_small(commune_bands(finance))
+    bands = commune_bands(finance)
     return (
         ledger.join(bands, "code_insee")
         .groupBy("strate", "dispositif")

@@ -164,7 +164,7 @@ def identity_groups(ledger: DataFrame, max_rounds: int = 64) -> DataFrame:
     rows = beneficiary_rows(ledger)
     siren = F.col("beneficiaire_siren")
     edges = (
-        rows.where(siren.rlike(r"^[0-9]{9}$"))
+        rows.where(siren.rlike(r"^[0-9]{9}\z"))
         .select("nom", siren.alias("sid"))
         .distinct()
         .checkpoint()

@@ -34,7 +34,6 @@ from grantscope.functions.numbers import (
     parse_french_amount,
 )
 from grantscope.functions.text import blank_to_null, strip_whitespace, trim_spaces
-from grantscope.operators.sizing import broadcast_if_small
 from grantscope.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
 
 def _null(kind: str) -> Column:
@@ -43,9 +42,12 @@ def _null(kind: str) -> Column:
 
 def to_ledger(df: DataFrame) -> DataFrame:
     """Project onto the 13 ledger columns with their ledger types."""
-    return df.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA.fields]
-    )
+    return df.select(*_typed(*[F.col(f.name) for f in LEDGER_SCHEMA.fields]))
+
+
+def _typed(*exprs: Column) -> list[Column]:
+    """The 13 ledger expressions, in ledger order, cast and named."""
+    return [e.cast(f.dataType).alias(f.name) for e, f in zip(exprs, LEDGER_SCHEMA.fields, strict=True)]
 
 
 # ---------------------------------------------------------------- DGCL feed
@@ -64,7 +66,7 @@ def dgcl_located(dotations: DataFrame, territory=DEFAULT_RULES.territory) -> Dat
 
 
 def _dgcl_reject_reason() -> Column:
-    year_ok = F.coalesce(trim_spaces(F.col("exercice")).rlike(r"^[0-9]{4}$"), F.lit(False))
+    year_ok = F.coalesce(trim_spaces(F.col("exercice")).rlike(r"^[0-9]{4}\z"), F.lit(False))
     return (
         F.when(~year_ok, F.lit("exercice"))
         .when(F.col("dispositif").isNull(), F.lit("dispositif"))
@@ -97,25 +99,32 @@ def conform_dgcl(dotations: DataFrame, territory=DEFAULT_RULES.territory) -> Dat
     Text is trimmed of Unicode spaces (tabs stay); the scheme is upper-cased
     and the beneficiary kind lower-cased; the code is padded to five and cut
     to five; amounts use a decimal comma and anything else reads as NULL.
-    Lines that fail validation go to ``dgcl_quarantine`` instead.
+    Lines that fail validation go to ``dgcl_quarantine`` instead. The plan
+    is one filter and one projection.
     """
     t = trim_spaces
-    located = dgcl_located(dotations, territory).where(_dgcl_reject_reason().isNull())
-    return to_ledger(
-        located.select(
-            four_digit_year(t(F.col("exercice"))).alias("exercice"),
-            F.upper(t(F.col("dispositif"))).alias("dispositif"),
-            integral_smallint(t(F.col("programme"))).alias("programme"),
-            F.lower(t(F.col("beneficiaire_type"))).alias("beneficiaire_type"),
-            t(F.col("beneficiaire_siren")).alias("beneficiaire_siren"),
-            normalize_department(t(F.col("beneficiaire_dep"))).alias("beneficiaire_dep"),
-            t(F.col("beneficiaire_nom")).alias("beneficiaire_nom"),
-            pad_code(t(F.col("beneficiaire_code_insee"))).alias("code_insee"),
-            t(F.col("intitule")).alias("intitule"),
-            parse_comma_decimal(t(F.col("cout_ht"))).alias("cout_ht"),
-            parse_comma_decimal(t(F.col("subvention"))).alias("subvention"),
-            parse_comma_decimal(t(F.col("taux"))).alias("taux"),
-            F.lit("DGCL").alias("source"),
+    code = t(F.col("beneficiaire_code_insee"))
+    keep = (
+        code.isNotNull()
+        & (code != "")
+        & in_territory(pad_code(code), territory)
+        & _dgcl_reject_reason().isNull()
+    )
+    return dotations.where(keep).select(
+        *_typed(
+            four_digit_year(t(F.col("exercice"))),
+            F.upper(t(F.col("dispositif"))),
+            integral_smallint(t(F.col("programme"))),
+            F.lower(t(F.col("beneficiaire_type"))),
+            t(F.col("beneficiaire_siren")),
+            normalize_department(t(F.col("beneficiaire_dep"))),
+            t(F.col("beneficiaire_nom")),
+            pad_code(code),
+            t(F.col("intitule")),
+            parse_comma_decimal(t(F.col("cout_ht"))),
+            parse_comma_decimal(t(F.col("subvention"))),
+            parse_comma_decimal(t(F.col("taux"))),
+            F.lit("DGCL"),
         )
     )
 
@@ -155,25 +164,24 @@ def fv_placed(
     An override for the stripped dossier replaces the declared code, even a
     valid one; otherwise a missing or sentinel code drops the line. The
     code is padded to five (never cut) and must lie in the territory.
+
+    The placements grow with the data, so no broadcast is forced: the
+    planner broadcasts them when their size estimate is under
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides
+    otherwise.
     """
-    lookup = broadcast_if_small(
-        merged_overrides.select(
-            F.col("dossier").alias("_ov_dossier"), F.col("code_commune").alias("_ov_code")
-        )
+    lookup = merged_overrides.select(
+        F.col("dossier").alias("_ov_dossier"), F.col("code_commune").alias("_ov_code")
     )
-    fv = fv_in_region(fonds_vert, rules).withColumn(
-        "_dossier", strip_whitespace(F.col("numero_dossier_ds"))
+    fv = fv_in_region(fonds_vert, rules)
+    joined = fv.join(
+        lookup, strip_whitespace(fv["numero_dossier_ds"]) == lookup["_ov_dossier"], "left"
     )
-    joined = fv.join(lookup, fv["_dossier"] == lookup["_ov_dossier"], "left")
     declared = strip_whitespace(F.col("code_commune"))
     usable = declared.isNotNull() & ~declared.isin("", *rules.fv_sentinels)
     code = pad_code_uncut(F.coalesce(F.col("_ov_code"), declared))
-    return (
-        joined.where(F.col("_ov_code").isNotNull() | usable)
-        .withColumn("_code", code)
-        .where(in_territory(F.col("_code"), rules.territory))
-        .drop("_ov_dossier")
-    )
+    keep = (F.col("_ov_code").isNotNull() | usable) & in_territory(code, rules.territory)
+    return joined.where(keep).select(*fonds_vert.columns, code.alias("_code"))
 
 
 def conform_fonds_vert(
@@ -206,25 +214,21 @@ def conform_fonds_vert(
         blank_to_null(project),
         F.when(benef != "", F.concat(F.lit("— "), benef)),
     )
-    return to_ledger(
-        placed.withColumn("_amount", amount)
-        .where(F.col("_amount") > 0)
-        .select(
-            F.col("vintage").alias("exercice"),
-            F.lit("FONDS VERT").alias("dispositif"),
-            _null("smallint").alias("programme"),
-            classify_siren(ident, SIREN_KIND_PREFIXES, SIREN_KIND_OTHER).alias(
-                "beneficiaire_type"
-            ),
-            F.substring(ident, 1, 9).alias("beneficiaire_siren"),
-            department_of(F.col("_code")).alias("beneficiaire_dep"),
-            benef.alias("beneficiaire_nom"),
-            F.col("_code").alias("code_insee"),
-            title.alias("intitule"),
-            _null("double").alias("cout_ht"),
-            F.col("_amount").alias("subvention"),
-            _null("double").alias("taux"),
-            F.lit("FONDS_VERT").alias("source"),
+    return placed.where(amount > 0).select(
+        *_typed(
+            F.col("vintage"),
+            F.lit("FONDS VERT"),
+            _null("smallint"),
+            classify_siren(ident, SIREN_KIND_PREFIXES, SIREN_KIND_OTHER),
+            F.substring(ident, 1, 9),
+            department_of(F.col("_code")),
+            benef,
+            F.col("_code"),
+            title,
+            _null("double"),
+            amount,
+            _null("double"),
+            F.lit("FONDS_VERT"),
         )
     )
 
@@ -245,17 +249,14 @@ def ademe_kept(ademe: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFram
     and carries an in-territory département in characters 3-4.
     """
     ident = trim_spaces(F.col("idBeneficiaire"))
-    staged = ademe.select(
-        "*",
-        ident.alias("_id"),
-        parse_dot_decimal(trim_spaces(F.col("montant"))).alias("_amount"),
-    )
-    return staged.where(
-        (F.col("_amount") > 0)
-        & F.col("_id").startswith("21")
-        & (F.length("_id") >= 9)
-        & F.substring("_id", 3, 2).isin(list(rules.territory))
+    amount = parse_dot_decimal(trim_spaces(F.col("montant")))
+    keep = (
+        (amount > 0)
+        & ident.startswith("21")
+        & (F.length(ident) >= 9)
+        & F.substring(ident, 3, 2).isin(list(rules.territory))
     )
+    return ademe.where(keep).select("*", ident.alias("_id"), amount.alias("_amount"))
 
 
 def conform_ademe(ademe: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
@@ -267,23 +268,21 @@ def conform_ademe(ademe: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataF
     """
     t = trim_spaces
     kept = ademe_kept(ademe, rules)
-    return to_ledger(
-        kept.select(
-            year_of_iso_date(t(F.col("dateConvention")), rules.ademe_default_year).alias(
-                "exercice"
-            ),
-            F.lit("ADEME").alias("dispositif"),
-            _null("smallint").alias("programme"),
-            F.lit("commune").alias("beneficiaire_type"),
-            F.substring("_id", 1, 9).alias("beneficiaire_siren"),
-            F.substring("_id", 3, 2).alias("beneficiaire_dep"),
-            t(F.col("nomBeneficiaire")).alias("beneficiaire_nom"),
-            commune_from_siren(F.col("_id"), rules.ademe_layout).alias("code_insee"),
-            t(F.col("objet")).alias("intitule"),
-            _null("double").alias("cout_ht"),
-            F.col("_amount").alias("subvention"),
-            _null("double").alias("taux"),
-            F.lit("ADEME").alias("source"),
+    return kept.select(
+        *_typed(
+            year_of_iso_date(t(F.col("dateConvention")), rules.ademe_default_year),
+            F.lit("ADEME"),
+            _null("smallint"),
+            F.lit("commune"),
+            F.substring("_id", 1, 9),
+            F.substring("_id", 3, 2),
+            t(F.col("nomBeneficiaire")),
+            commune_from_siren(F.col("_id"), rules.ademe_layout),
+            t(F.col("objet")),
+            _null("double"),
+            F.col("_amount"),
+            _null("double"),
+            F.lit("ADEME"),
         )
     )
 

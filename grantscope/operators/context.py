@@ -56,7 +56,7 @@ def latest_year(ofgl: DataFrame) -> DataFrame:
     """One-row table holding the greatest four-digit fiscal year present."""
     year = trim_spaces(F.col("exer"))
     return ofgl.select(year.alias("latest_exer")).where(
-        F.col("latest_exer").rlike(r"^[0-9]{4}$")
+        F.col("latest_exer").rlike(r"^[0-9]{4}\z")
     ).agg(F.max("latest_exer").alias("latest_exer"))
 
 

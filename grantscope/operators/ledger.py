@@ -13,7 +13,6 @@ from grantscope.operators.conform import (
     conform_ademe,
     conform_dgcl,
     conform_fonds_vert,
-    to_ledger,
 )
 from grantscope.operators.overrides import merge_overrides
 from grantscope.sources.tables import RawTables
@@ -53,7 +52,12 @@ def repaired_code(code: Column) -> Column:
 
 def repair_codes(ledger: DataFrame) -> DataFrame:
     """Apply the code repairs; every other column is left unchanged."""
-    return ledger.withColumn("code_insee", repaired_code(F.col("code_insee")))
+    return ledger.select(
+        *[
+            repaired_code(F.col(c)).alias(c) if c == "code_insee" else F.col(c)
+            for c in ledger.columns
+        ]
+    )
 
 
 def union_feeds(*conformed: DataFrame) -> DataFrame:
@@ -71,13 +75,11 @@ def build_ledger(raw: RawTables, rules: LedgerRules = DEFAULT_RULES) -> DataFram
     green-fund placements join as a broadcast when they are small enough.
     """
     merged = merge_overrides(raw.dossier_overrides)
-    return to_ledger(
-        repair_codes(
-            union_feeds(
-                conform_dgcl(raw.dotations, rules.territory),
-                conform_fonds_vert(raw.fonds_vert, merged, rules),
-                conform_ademe(raw.ademe_aides, rules),
-            )
+    return repair_codes(
+        union_feeds(
+            conform_dgcl(raw.dotations, rules.territory),
+            conform_fonds_vert(raw.fonds_vert, merged, rules),
+            conform_ademe(raw.ademe_aides, rules),
         )
     )
 

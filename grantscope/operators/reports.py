@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from grantscope import config
 from grantscope.config import DEFAULT_RULES, LedgerRules
 from grantscope.functions.codes import pad_code_uncut
-from grantscope.functions.dates import year_of_iso_date
+from grantscope.functions.dates import is_iso_date
 from grantscope.functions.numbers import (
     money_sum,
     money_sum0,
@@ -211,10 +211,10 @@ def load_audit(
     )
     kept = ademe_kept(ademe, rules)
     date = trim_spaces(F.col("dateConvention"))
-    valid_date = date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(date, "yyyy-MM-dd").isNotNull()
+    valid_date = is_iso_date(date)
     ademe_counts = kept.agg(
         F.count(F.lit(1)).alias("loaded"),
-        F.count_if(~F.coalesce(valid_date, F.lit(False))).alias("defaulted"),
+        F.count_if(~valid_date).alias("defaulted"),
     )
     ademe_rows = ademe_counts.select(
         F.explode(
@@ -351,5 +351,4 @@ __all__ = [
     "siren_decode_check",
     "trait_grants",
     "zoning_programme_grants",
-    "year_of_iso_date",
 ]

@@ -15,9 +15,23 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read as fewer splits than there are cores.
+
+    A feed delivered as a few files (a file of one Parquet row group is read
+    by a single task) gets a round-robin repartition, so the row-wise
+    cleaning uses every core. Large inputs arrive as many files and are
+    left as they are, so this adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one raw Parquet table; columns keep their delivered types."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
 
 
 @dataclass(frozen=True)

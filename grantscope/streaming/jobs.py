@@ -157,7 +157,7 @@ def start_late_lines(spark, dotations_path, log_path, checkpoint, max_files=None
     schema = static_schema(spark, dotations_path)
     rows = stream_table(spark, dotations_path, schema, max_files)
     year = trim_spaces(F.col("exercice"))
-    prior = F.coalesce(year.rlike(r"^[0-9]{4}$") & (year.cast("int") < F.col("vintage")), F.lit(False))
+    prior = F.coalesce(year.rlike(r"^[0-9]{4}\z") & (year.cast("int") < F.col("vintage")), F.lit(False))
     log = UpsertLog(log_path, ["vintage", "published_at"])
     q = start_running_totals(
         spark,
