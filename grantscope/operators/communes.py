@@ -15,13 +15,14 @@ def commune_scheme_year(ledger: DataFrame) -> DataFrame:
     """Count and totals per commune, scheme and fiscal year.
 
     Sums are 0 when every value is NULL; ``taux_moyen`` is the plain mean
-    of the non-null rates.
+    of the non-null rates. Sums are exact decimals, so neither depends on
+    the order in which partitions are combined.
     """
     return ledger.groupBy("code_insee", "dispositif", "exercice").agg(
         F.count(F.lit(1)).alias("nb_projets"),
         money_sum0(F.col("subvention")).alias("total_subvention"),
         money_sum0(F.col("cout_ht")).alias("total_cout_ht"),
-        F.avg("taux").alias("taux_moyen"),
+        (money_sum(F.col("taux")) / F.count("taux")).alias("taux_moyen"),
     )
 
 

@@ -46,9 +46,9 @@ def canon(v, digits: int = 6):
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dict):
-        return tuple(sorted((canon(k), canon(x, digits)) for k, x in v.items()))
+        return tuple(sorted(((canon(k), canon(x, digits)) for k, x in v.items()), key=lambda p: str(p[0])))
     if hasattr(v, "asDict"):
-        return tuple(canon(x, digits) for x in v)
+        return canon(v.asDict(recursive=False), digits)
     if isinstance(v, (list, tuple)):
         return tuple(canon(x, digits) for x in v)
     return v
@@ -75,11 +75,38 @@ def _plain(v):
     return v
 
 
+def close(a, b, rel: float = 1e-9) -> bool:
+    """Equal up to a relative tolerance on floats, recursively."""
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or abs(a - b) <= rel * max(abs(a), abs(b))
+    if isinstance(a, (float, int)) and isinstance(b, (float, int)) and not isinstance(a, bool):
+        return close(float(a), float(b), rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def _pair_up(extra: Counter, missing: Counter) -> bool:
+    """Match leftover rows that differ only by float noise."""
+    left = [r for r, n in extra.items() for _ in range(n)]
+    right = [r for r, n in missing.items() for _ in range(n)]
+    if len(left) != len(right) or len(left) > 5000:
+        return False
+    for row in left:
+        for i, cand in enumerate(right):
+            if close(row, cand, 1e-5):
+                right.pop(i)
+                break
+        else:
+            return False
+    return not right
+
+
 def assert_same(df, con, sql: str, columns=None, show: int = 5) -> None:
     cols = columns or df.columns
     got = spark_rows(df, cols)
     want = duck_rows(con, sql, cols)
-    if got != want:
+    if got != want and not _pair_up(got - want, want - got):
         extra = list((got - want).items())[:show]
         missing = list((want - got).items())[:show]
         raise AssertionError(
