@@ -12,8 +12,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 def write_delimited(df: DataFrame, path: str, sep: str = ";") -> None:
     """Write a header file per partition; values needing it are double-quoted.
 
-    A quote inside a value is doubled, as spreadsheet exports do, and NULL
-    is written as an empty field.
+    A quote inside a value is doubled, as spreadsheet exports do, NULL is
+    written as an empty field, and edge spaces are kept: the feed's dirt is
+    part of what it publishes.
     """
     (
         df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
@@ -25,6 +26,8 @@ def write_delimited(df: DataFrame, path: str, sep: str = ";") -> None:
         .option("encoding", "UTF-8")
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -54,5 +57,7 @@ def read_delimited(
         .option("encoding", "UTF-8")
         .option("multiLine", multiline)
         .option("mode", on_bad)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

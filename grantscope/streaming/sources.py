@@ -8,21 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder on its file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).getFileStatus(p).isDirectory()
+
+
 def stream_table(
     spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
-    """Stream a Parquet table: a folder of files, or a single ``.parquet`` file.
+    """Stream a Parquet table: a folder of files, or a single file.
 
-    A single file is watched through its folder with a file-name filter, so
-    later files of the same name pattern are not picked up by mistake.
+    A folder is watched for new files; a single file is read through its
+    folder with a file-name filter, so no other table of that folder is
+    picked up.
     """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if path.endswith(".parquet"):
-        folder, name = posixpath.split(path.rstrip("/"))
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    folder, name = posixpath.split(path.rstrip("/"))
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def static_schema(spark: SparkSession, path: str) -> StructType:
