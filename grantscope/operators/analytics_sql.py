@@ -12,9 +12,7 @@ from __future__ import annotations
 from grantscope.operators.ledger_sql import (
     LEDGER_CTES,
     OVERRIDES_MERGE_CTE,
-    DGCL_LOCATED_CTE,
     FV_CTE,
-    TERRITORY_LIST,
     _ademe_cte,
     comma_number,
     dot_number,
@@ -619,5 +617,19 @@ FROM dotations d JOIN firsts f ON d.vintage = f.vintage GROUP BY 1"""
 STREAM_COMMUNE_TOTALS_SQL = f"""{_with(_L)}
 SELECT code_insee, count(*) AS n, {msum0('subvention')} AS subventions FROM ledger GROUP BY 1"""
 
+
+COMMUNE_FEED_MIX_SQL = f"""{_with(_L)}, per_feed AS (
+    SELECT code_insee, source, count(*) AS nb_projets, {msum0('subvention')} AS subventions
+    FROM ledger GROUP BY 1, 2
+)
+SELECT *, subventions / nullif(sum(subventions) OVER (PARTITION BY code_insee), 0) AS share
+FROM per_feed"""
+
+BENEFICIARY_DEPARTMENT_SPREAD_SQL = f"""{_with(_L, NAMED_CTE)}
+SELECT nom, count(DISTINCT substr(code_insee, 1, 2)) AS n_departements,
+    count(DISTINCT code_insee) AS n_communes,
+    list_sort(list(DISTINCT substr(code_insee, 1, 2))) AS departements,
+    count(*) AS n, {msum0('g')} AS subv
+FROM named GROUP BY nom"""
+
 __all__ = [n for n in dir() if n.endswith("_SQL")]
-del DGCL_LOCATED_CTE, TERRITORY_LIST

@@ -204,3 +204,21 @@ def identity_groups(ledger: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.coalesce(F.col("n_ids"), F.lit(0)).cast("bigint").alias("n_ids"),
         )
     )
+
+
+def department_spread(ledger: DataFrame) -> DataFrame:
+    """Per beneficiary: the départements and communes it is funded in.
+
+    Rows are reduced to one per beneficiary and commune before the lists are
+    built, and the département list is bounded by the number of départements.
+    """
+    per_commune = beneficiary_rows(ledger).groupBy("nom", "code_insee").agg(
+        F.count(F.lit(1)).alias("_n"), money_sum0(_subv0()).alias("_s")
+    )
+    return per_commune.groupBy("nom").agg(
+        F.countDistinct(F.substring("code_insee", 1, 2)).alias("n_departements"),
+        F.count(F.lit(1)).alias("n_communes"),
+        F.sort_array(F.collect_set(F.substring("code_insee", 1, 2))).alias("departements"),
+        F.sum("_n").cast("bigint").alias("n"),
+        money_sum0(F.col("_s")).alias("subv"),
+    )

@@ -192,3 +192,17 @@ def grants_vs_equipment(
         "depenses_equip",
         (F.coalesce(F.col("_g"), F.lit(0.0)) / F.col("depenses_equip")).alias("ratio"),
     )
+
+
+def commune_feed_mix(ledger: DataFrame) -> DataFrame:
+    """Per commune and feed: projects, grants and the feed's share of the commune's grants.
+
+    Shows which communes depend on a single funder. The share is NULL for a
+    commune whose grants total 0.
+    """
+    per_feed = ledger.groupBy("code_insee", "source").agg(
+        F.count(F.lit(1)).alias("nb_projets"),
+        money_sum0(F.col("subvention")).alias("subventions"),
+    )
+    whole = F.sum("subventions").over(Window.partitionBy("code_insee"))
+    return per_feed.withColumn("share", F.when(whole != 0, F.col("subventions") / whole))

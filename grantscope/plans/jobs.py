@@ -487,3 +487,11 @@ def locate_unplaced_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
         context.load_finance(raw.ofgl_communes),
         raw.ofgl_communes,
     )
+
+
+def commune_feed_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return communes.commune_feed_mix(_ledger(spark, tables_dir))
+
+
+def beneficiary_department_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return beneficiaries.department_spread(_ledger(spark, tables_dir))
