@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grantscope import config
 from grantscope.config import DEFAULT_RULES, LedgerRules
-from grantscope.functions.codes import pad_code_uncut
+from grantscope.functions.codes import commune_from_siren, pad_code_uncut
 from grantscope.functions.dates import is_iso_date
 from grantscope.functions.numbers import (
     money_sum,
@@ -182,6 +182,24 @@ def _metric(name: Column | str, value: Column) -> list[Column]:
     return [n.alias("metric"), value.cast("bigint").alias("value")]
 
 
+def _metric_rows(*pairs: tuple[Column | str, Column]) -> Column:
+    """An array of (metric, value) structs, to be exploded into rows."""
+    return F.array(*[F.struct(*_metric(n, v)) for n, v in pairs])
+
+
+def _repairs(code: Column, source: str, name: Column) -> list[tuple[str, Column]]:
+    rules = [
+        ("repaired.84000", code == config.CITY_CODE_FIX[0]),
+        ("repaired.district", district_rule(code)),
+    ]
+    if source == "ADEME":
+        marseille = (code == config.ADEME_CITY_WRONG) & F.coalesce(
+            F.lower(name).contains(config.ADEME_CITY_NAME), F.lit(False)
+        )
+        rules.append(("repaired.ademe_marseille", marseille))
+    return rules
+
+
 def load_audit(
     dotations: DataFrame,
     fonds_vert: DataFrame,
@@ -196,51 +214,76 @@ def load_audit(
 
     Lines loaded per feed and file, overrides available, rows changed by
     each code repair, quarantined lines, defaulted agency years and context
-    coverage. Each metric is a grouped count; they run as one job.
+    coverage. Each feed is read once: its rows are counted by file, every
+    partial count becomes (metric, value) rows, and one final aggregation
+    adds them up by metric.
     """
-    dgcl_loaded = (
-        dgcl_located(dotations, rules.territory)
-        .where(_dgcl_reject_reason().isNull())
-        .groupBy("vintage")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .select(*_metric(F.concat(F.lit("loaded.DGCL."), F.col("vintage").cast("string")), F.col("_n")))
+    t = trim_spaces
+    code = t(F.col("beneficiaire_code_insee"))
+    located = (
+        code.isNotNull() & (code != "") & F.substring(F.lpad(code, 5, "0"), 1, 2).isin(list(rules.territory))
     )
-    fv = conform_fonds_vert(fonds_vert, merged_overrides, rules)
-    fv_loaded = fv.groupBy("exercice").agg(F.count(F.lit(1)).alias("_n")).select(
-        *_metric(F.concat(F.lit("loaded.FONDS_VERT."), F.col("exercice").cast("string")), F.col("_n"))
+    kept = located & _dgcl_reject_reason().isNull()
+    dgcl_code = F.lpad(code, 5, "0")
+    dgcl = dotations.groupBy("vintage").agg(
+        F.count_if(kept).alias("_loaded"),
+        F.count_if(located & _dgcl_reject_reason().isNotNull()).alias("_quarantined"),
+        *[F.count_if(kept & cond).alias(f"_r{i}") for i, (_, cond) in enumerate(_repairs(dgcl_code, "DGCL", F.lit(None)))],
     )
-    kept = ademe_kept(ademe, rules)
-    date = trim_spaces(F.col("dateConvention"))
-    valid_date = is_iso_date(date)
-    ademe_counts = kept.agg(
-        F.count(F.lit(1)).alias("loaded"),
-        F.count_if(~valid_date).alias("defaulted"),
+    dgcl_rows = dgcl.select(
+        F.explode(
+            _metric_rows(
+                (F.concat(F.lit("loaded.DGCL."), F.col("vintage").cast("string")), F.col("_loaded")),
+                ("quarantined", F.col("_quarantined")),
+                *[(name, F.col(f"_r{i}")) for i, (name, _) in enumerate(_repairs(dgcl_code, "DGCL", F.lit(None)))],
+            )
+        ).alias("m")
     )
-    ademe_rows = ademe_counts.select(
+
+    fv = conform_fonds_vert(fonds_vert, merged_overrides, rules)
+    fv_code = F.col("code_insee")
+    fv_counts = fv.groupBy("exercice").agg(
+        F.count(F.lit(1)).alias("_loaded"),
+        *[F.count_if(cond).alias(f"_r{i}") for i, (_, cond) in enumerate(_repairs(fv_code, "FONDS_VERT", F.lit(None)))],
+    )
+    fv_rows = fv_counts.select(
         F.explode(
-            F.array(
-                F.struct(*_metric("loaded.ADEME", F.col("loaded"))),
-                F.struct(*_metric("ademe.default_year", F.col("defaulted"))),
+            _metric_rows(
+                (F.concat(F.lit("loaded.FONDS_VERT."), F.col("exercice").cast("string")), F.col("_loaded")),
+                *[(name, F.col(f"_r{i}")) for i, (name, _) in enumerate(_repairs(fv_code, "FONDS_VERT", F.lit(None)))],
             )
         ).alias("m")
-    ).select("m.*")
-    unrepaired = union_feeds(
-        conform_dgcl(dotations, rules.territory), fv, conform_ademe(ademe, rules)
     )
-    code = F.col("code_insee")
-    repairs = unrepaired.agg(
-        F.count_if(code == config.CITY_CODE_FIX[0]).alias("a"),
-        F.count_if(district_rule(code)).alias("b"),
-        F.count_if(ademe_city_rule(code)).alias("c"),
-    ).select(
+    fv_files = fonds_vert.select(
         F.explode(
-            F.array(
-                F.struct(*_metric("repaired.84000", F.col("a"))),
-                F.struct(*_metric("repaired.district", F.col("b"))),
-                F.struct(*_metric("repaired.ademe_marseille", F.col("c"))),
+            _metric_rows((F.concat(F.lit("loaded.FONDS_VERT."), F.col("vintage").cast("string")), F.lit(0)))
+        ).alias("m")
+    ).distinct()
+
+    ad = ademe_kept(ademe, rules)
+    ad_code = commune_from_siren(F.col("_id"), rules.ademe_layout)
+    ad_name = t(F.col("nomBeneficiaire"))
+    ad_repairs = _repairs(ad_code, "ADEME", ad_name)
+    ad_counts = ad.agg(
+        F.count(F.lit(1)).alias("_loaded"),
+        F.count_if(~is_iso_date(t(F.col("dateConvention")))).alias("_defaulted"),
+        *[F.count_if(cond).alias(f"_r{i}") for i, (_, cond) in enumerate(ad_repairs)],
+    )
+    ad_rows = ad_counts.select(
+        F.explode(
+            _metric_rows(
+                ("loaded.ADEME", F.col("_loaded")),
+                ("ademe.default_year", F.col("_defaulted")),
+                *[(name, F.col(f"_r{i}")) for i, (name, _) in enumerate(ad_repairs)],
             )
         ).alias("m")
-    ).select("m.*")
+    )
+
+    spark = dotations.sparkSession
+    fixed = spark.createDataFrame(
+        [(m, 0) for m in ("quarantined", "repaired.84000", "repaired.district", "repaired.ademe_marseille")],
+        "metric string, value bigint",
+    )
 
     def count_of(df: DataFrame, name: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("_n")).select(*_metric(name, F.col("_n")))
@@ -250,12 +293,12 @@ def load_audit(
         return count_of(d, name)
 
     parts = [
-        dgcl_loaded,
-        fv_loaded,
-        ademe_rows,
+        dgcl_rows.select("m.*"),
+        fv_rows.select("m.*"),
+        fv_files.select("m.*"),
+        ad_rows.select("m.*"),
+        fixed,
         count_of(merged_overrides, "overrides"),
-        repairs,
-        count_of(dgcl_quarantine(dotations, rules.territory), "quarantined"),
         count_of(zonages, "zonages.rows"),
         count_of(population, "population.communes"),
         count_of(income.where(F.col("revenu_median").isNotNull()), "income.with_median"),
@@ -265,7 +308,7 @@ def load_audit(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.groupBy("metric").agg(F.sum("value").cast("bigint").alias("value"))
 
 
 def _programme_rollup(summary: DataFrame, flags: DataFrame, labels: list[tuple[str, str]], name: str) -> DataFrame:

@@ -21,10 +21,9 @@ from grantscope.operators import (
     stats,
 )
 from grantscope.operators.conform import conform_ademe, conform_dgcl, conform_fonds_vert
-from grantscope.operators.ledger import build_ledger
 from grantscope.operators.overrides import merge_overrides
 from grantscope.operators.placement import locate_unplaced
-from grantscope.plans.ledger_jobs import write_ledger
+from grantscope.plans.ledger_jobs import stored_ledger
 from grantscope.schemas import CONTEXT_SCHEMA
 from grantscope.sources.delimited import read_delimited, write_delimited
 from grantscope.sources.overrides_json import read_overrides_object, write_overrides_object
@@ -37,13 +36,8 @@ def _raw(spark: SparkSession, tables_dir: str, ctx: bool = True) -> RawTables:
 
 
 def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_ledger(_raw(spark, tables_dir, False))
-
-
-def _stored_ledger(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
-    """The ledger written once for a job that reads it in several branches."""
-    run = Run.start(spark, job)
-    return write_ledger(run, build_ledger(_raw(spark, tables_dir, False)))
+    """The stored ledger of these tables (built once per set of inputs)."""
+    return stored_ledger(spark, tables_dir)
 
 
 def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +52,7 @@ def _context(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
     finance = context.load_finance(raw.ofgl_communes)
     return context.commune_context(
-        communes.commune_summary(build_ledger(raw)),
+        communes.commune_summary(_ledger(spark, tables_dir)),
         context.load_zonages(raw.anct_zonages),
         context.commune_population(finance),
         context.pivot_finances(finance),
@@ -170,7 +164,7 @@ def context_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
     finance = context.load_finance(raw.ofgl_communes)
     return context.context_coverage(
-        communes.commune_summary(build_ledger(raw)),
+        communes.commune_summary(_ledger(spark, tables_dir)),
         context.load_zonages(raw.anct_zonages),
         context.commune_population(finance),
         context.pivot_finances(finance),
@@ -274,7 +268,7 @@ def top_communes_per_department(spark: SparkSession, tables_dir: str) -> DataFra
 
 def grants_vs_equipment(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
-    ledger = build_ledger(raw)
+    ledger = _ledger(spark, tables_dir)
     finance = context.load_finance(raw.ofgl_communes)
     return communes.grants_vs_equipment(
         ledger,
@@ -290,12 +284,12 @@ def scheme_share_by_department(spark: SparkSession, tables_dir: str) -> DataFram
 
 def strate_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
-    return benchmark.strate_benchmark(build_ledger(raw), context.load_finance(raw.ofgl_communes))
+    return benchmark.strate_benchmark(_ledger(spark, tables_dir), context.load_finance(raw.ofgl_communes))
 
 
 def department_per_capita(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
-    return benchmark.department_per_capita(build_ledger(raw), context.load_finance(raw.ofgl_communes))
+    return benchmark.department_per_capita(_ledger(spark, tables_dir), context.load_finance(raw.ofgl_communes))
 
 
 def benchmark_position(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,21 +301,21 @@ def benchmark_position(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zoning_programme_grants(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
     return reports.zoning_programme_grants(
-        communes.commune_summary(build_ledger(raw)), context.load_zonages(raw.anct_zonages)
+        communes.commune_summary(_ledger(spark, tables_dir)), context.load_zonages(raw.anct_zonages)
     )
 
 
 def trait_grants(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
     return reports.trait_grants(
-        communes.commune_summary(build_ledger(raw)), context.load_finance(raw.ofgl_communes)
+        communes.commune_summary(_ledger(spark, tables_dir)), context.load_finance(raw.ofgl_communes)
     )
 
 
 def income_band_grants(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
     return reports.income_band_grants(
-        communes.commune_summary(build_ledger(raw)), context.load_income(raw.filosofi_revenus)
+        communes.commune_summary(_ledger(spark, tables_dir)), context.load_income(raw.filosofi_revenus)
     )
 
 
@@ -382,13 +376,13 @@ def build_beneficiary_index(ledger: DataFrame) -> DataFrame:
 
 
 def beneficiary_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_beneficiary_index(_stored_ledger(spark, tables_dir, "beneficiary_index"))
+    return build_beneficiary_index(_ledger(spark, tables_dir))
 
 
 def beneficiary_search(
     spark: SparkSession, tables_dir: str, text: str = "syndicat", department: str | None = "13"
 ) -> DataFrame:
-    index = build_beneficiary_index(_stored_ledger(spark, tables_dir, "beneficiary_search"))
+    index = build_beneficiary_index(_ledger(spark, tables_dir))
     return search.search_beneficiaries(index, text, department)
 
 

@@ -20,17 +20,18 @@ from grantscope.operators.conform import (
 from grantscope.operators.ledger import build_ledger, build_ledger_corrected, repair_codes, union_feeds
 from grantscope.operators.overrides import merge_overrides
 from grantscope.schemas import LEDGER_PARTITIONS, LEDGER_SCHEMA, QUARANTINE_SCHEMA
-from grantscope.sources.store import Run
-from grantscope.sources.tables import RawTables
+from grantscope.sources.store import Run, input_fingerprint, latest_committed_run, shared_root
+from grantscope.sources.tables import GRANT_TABLES, RawTables, table_path
 
 
 def write_ledger(run: Run, ledger: DataFrame, name: str = "ledger") -> DataFrame:
     """Store the ledger partitioned by source and fiscal year; return it read back.
 
-    Rows are clustered by partition value before writing, so each task
-    writes few files per partition.
+    Each task sorts its own rows by partition value and writes one file per
+    value it holds, so no shuffle is needed and no single task receives a
+    whole (source, year) partition, however large.
     """
-    clustered = ledger.repartition(*LEDGER_PARTITIONS)
+    clustered = ledger.sortWithinPartitions(*LEDGER_PARTITIONS)
     run.write(clustered, name, LEDGER_PARTITIONS)
     return read_ledger(run.spark, run.table(name))
 
@@ -48,15 +49,46 @@ def build_and_store_ledger(
     return write_ledger(run, build_ledger(raw, rules))
 
 
+def ledger_key(spark: SparkSession, tables_dir: str, rules: LedgerRules = DEFAULT_RULES) -> str:
+    """Fingerprint of the grant tables and rules a ledger is built from."""
+    paths = [table_path(tables_dir, n) for n in GRANT_TABLES]
+    return input_fingerprint(spark, paths, f"ledger-v1|{rules!r}")
+
+
 def ledger_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build, validate and store the consolidated ledger; the stored rows."""
+    """Build, validate and store the consolidated ledger; the stored rows.
+
+    Every call rebuilds the whole ledger into a new run folder, filed under
+    the fingerprint of its inputs, so later jobs over the same inputs read
+    it instead of parsing the feeds again.
+    """
     raw = RawTables.load(spark, tables_dir, context=False)
-    run = Run.start(spark, "ledger_build")
+    run = Run.start(spark, ledger_key(spark, tables_dir), f"{shared_root(spark)}/ledger")
     ledger = build_and_store_ledger(spark, raw, run)
     run.commit()
     return ledger
 
 
+def stored_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger of the current inputs, built and stored only if not yet there.
+
+    Looks for a committed ledger run filed under the fingerprint of the
+    grant tables; any change to an input file changes the fingerprint, so
+    a stale ledger is never read.
+    """
+    return read_ledger(spark, stored_ledger_path(spark, tables_dir))
+
+
+def stored_ledger_path(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the stored ledger of the current inputs, building it if needed."""
+    key = ledger_key(spark, tables_dir)
+    found = latest_committed_run(spark, f"{shared_root(spark)}/ledger/{key}")
+    if found is None:
+        ledger_build(spark, tables_dir)
+        found = latest_committed_run(spark, f"{shared_root(spark)}/ledger/{key}")
+    return f"{found}/ledger"
+
+
 def ledger_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store and return the in-territory DGCL lines rejected by validation."""
     raw = RawTables.load(spark, tables_dir, context=False)

@@ -105,6 +105,28 @@ class Run:
         marker.coalesce(1).write.mode("errorifexists").json(self.table(COMMIT_MARKER))
 
 
+def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
+    """A key that changes whenever any input file is added, removed or rewritten.
+
+    Lists the files under each path through the Hadoop file system and
+    hashes their names, sizes and modification times; no data is read.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        it = fs.listFiles(p, True)
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    digest = hashlib.sha256("\n".join(sorted(entries) + [salt]).encode("utf-8"))
+    return digest.hexdigest()[:24]
+
+
 def latest_committed_run(spark: SparkSession, job_root: str) -> str | None:
     """Folder of the newest committed run under ``<root>/<job>``, if any."""
     try:

@@ -15,16 +15,33 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Inputs smaller than this are read by one task without loss.
+SPREAD_MIN_BYTES = 4 << 20
+
+
+def _size_of(spark: SparkSession, files: list[str]) -> int:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+    return total
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a table read as fewer splits than there are cores.
 
-    A feed delivered as a few files (a file of one Parquet row group is read
-    by a single task) gets a round-robin repartition, so the row-wise
-    cleaning uses every core. Large inputs arrive as many files and are
-    left as they are, so this adds no shuffle at scale.
+    A feed of several megabytes delivered as a few files (a file of one
+    Parquet row group is read by a single task) gets a round-robin
+    repartition, so the row-wise cleaning uses every core. Large inputs
+    arrive as many files and small ones are cheap to read in one task; both
+    are left as they are, so this adds no shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores:
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = df.inputFiles()
+    if len(files) < cores and _size_of(spark, files) >= SPREAD_MIN_BYTES:
         return df.repartition(cores)
     return df
 

@@ -5,12 +5,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantscope.operators.ledger import build_ledger
-from grantscope.plans.ledger_jobs import write_ledger
+from grantscope.plans.ledger_jobs import stored_ledger_path
 from grantscope.sources.store import Run
-from grantscope.sources.tables import RawTables, table_path
+from grantscope.sources.tables import table_path
 from grantscope.streaming import jobs
 
+# Files per micro-batch when catching up on a backlog: large enough that
+# batch overhead is small, small enough that one batch fits the cluster.
+BATCH_FILES = 1000
+
 
 def ledger_incremental_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = Run.start(spark, "ledger_incremental_stream")
@@ -23,14 +26,13 @@ def ledger_incremental_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _stored_ledger(spark: SparkSession, tables_dir: str, run: Run) -> str:
-    write_ledger(run, build_ledger(RawTables.load(spark, tables_dir, context=False)))
-    return run.table("ledger")
+    return stored_ledger_path(spark, tables_dir)
 
 
 def stream_commune_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = Run.start(spark, "stream_commune_totals")
     ledger = _stored_ledger(spark, tables_dir, run)
-    q, log = jobs.start_commune_totals(spark, ledger, run.table("totals"), run.table("_checkpoint"), 4)
+    q, log = jobs.start_commune_totals(spark, ledger, run.table("totals"), run.table("_checkpoint"), BATCH_FILES)
     jobs.run_to_end(q)
     run.commit()
     return jobs.commune_totals(spark, log)
@@ -39,7 +41,7 @@ def stream_commune_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_scheme_year_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = Run.start(spark, "stream_scheme_year_stats")
     ledger = _stored_ledger(spark, tables_dir, run)
-    q, log = jobs.start_scheme_year_stats(spark, ledger, run.table("stats"), run.table("_checkpoint"), 4)
+    q, log = jobs.start_scheme_year_stats(spark, ledger, run.table("stats"), run.table("_checkpoint"), BATCH_FILES)
     jobs.run_to_end(q)
     run.commit()
     return jobs.scheme_year_stats(spark, log)
