@@ -144,8 +144,14 @@ filosofi AS (
 ),
 population AS (
     SELECT code_insee, p.population, p.strate, p.region, p.rural, p.montagne, p.touristique FROM (
-        SELECT code_insee, max({{'population': population, 'strate': strate, 'region': region,
-            'rural': rural, 'montagne': montagne, 'touristique': touristique}}) AS p
+        SELECT code_insee, arg_max({{'population': population, 'strate': strate, 'region': region,
+            'rural': rural, 'montagne': montagne, 'touristique': touristique}},
+            {{'p': population,
+              's': {{'present': strate IS NOT NULL, 'v': coalesce(strate, '')}},
+              'r': {{'present': region IS NOT NULL, 'v': coalesce(region, '')}},
+              'ru': {{'present': rural IS NOT NULL, 'v': coalesce(rural, '')}},
+              'm': {{'present': montagne IS NOT NULL, 'v': coalesce(montagne, '')}},
+              't': {{'present': touristique IS NOT NULL, 'v': coalesce(touristique, '')}}}}) AS p
         FROM ofgl WHERE population > 0 GROUP BY code_insee
     )
 ),
@@ -633,3 +639,35 @@ SELECT nom, count(DISTINCT substr(code_insee, 1, 2)) AS n_departements,
 FROM named GROUP BY nom"""
 
 __all__ = [n for n in dir() if n.endswith("_SQL")]
+
+_DATE = zs('"dateConvention"')
+LOAD_AUDIT_SQL = f"""{_with(_L, CONTEXT_TABLE_CTES)},
+dgcl_files AS (
+    SELECT v.vintage, count(c.reason) AS q, count(c.vintage) - count(c.reason) AS loaded
+    FROM (SELECT DISTINCT vintage FROM dotations) v
+    LEFT JOIN dgcl_checked c ON v.vintage = c.vintage GROUP BY v.vintage
+),
+fv_files AS (
+    SELECT v.vintage, count(f.exercice) AS loaded
+    FROM (SELECT DISTINCT vintage FROM fonds_vert) v
+    LEFT JOIN fv f ON v.vintage = f.exercice GROUP BY v.vintage
+)
+SELECT 'loaded.DGCL.' || vintage AS metric, loaded AS value FROM dgcl_files
+UNION ALL SELECT 'loaded.FONDS_VERT.' || vintage, loaded FROM fv_files
+UNION ALL SELECT 'loaded.ADEME', count(*) FROM ademe
+UNION ALL SELECT 'overrides', count(*) FROM overrides_merged
+UNION ALL SELECT 'repaired.84000', count(*) FILTER (WHERE code_insee = '84000') FROM unrepaired
+UNION ALL SELECT 'repaired.district', count(*) FILTER (WHERE code_insee BETWEEN '13201' AND '13216') FROM unrepaired
+UNION ALL SELECT 'repaired.ademe_marseille', count(*) FILTER (WHERE source = 'ADEME' AND code_insee = '13005'
+    AND coalesce(contains(lower(beneficiaire_nom), 'marseille'), false)) FROM unrepaired
+UNION ALL SELECT 'quarantined', sum(q) FROM dgcl_files
+UNION ALL SELECT 'ademe.default_year', count(*) FILTER (WHERE NOT (
+    coalesce(regexp_full_match({_DATE}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'), false)
+    AND try_strptime({_DATE}, '%Y-%m-%d') IS NOT NULL)) FROM ademe_kept
+UNION ALL SELECT 'zonages.rows', count(*) FROM zonages
+UNION ALL SELECT 'population.communes', count(*) FROM population
+UNION ALL SELECT 'income.with_median', count(*) FROM filosofi WHERE revenu_median IS NOT NULL
+UNION ALL SELECT 'zonages.duplicate_codes', count(*) FROM (SELECT code_insee FROM zonages GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'filosofi.duplicate_codes', count(*) FROM (SELECT code_insee FROM filosofi GROUP BY 1 HAVING count(*) > 1)"""
+
+__all__ = [n for n in dir() if n.endswith("_SQL")]

@@ -122,13 +122,21 @@ def load_income(
 def commune_population(finance: DataFrame) -> DataFrame:
     """One population and profile row per commune with a population above 0.
 
-    All six fields come from a single row of the commune: the greatest
-    (population, strate, region, rural, montagne, touristique) tuple.
+    All six fields come from a single row of the commune: the one with the
+    greatest population, then the greatest texts, a NULL text ranking below
+    any text, so the choice never depends on row order.
     """
+    key = F.struct(
+        F.col("population"),
+        *[
+            F.struct(F.col(c).isNotNull().alias("present"), F.coalesce(F.col(c), F.lit("")).alias("v"))
+            for c in POPULATION_COLUMNS[1:]
+        ],
+    )
     best = (
         finance.where(F.col("population") > 0)
         .groupBy("code_insee")
-        .agg(F.max(F.struct(*POPULATION_COLUMNS)).alias("p"))
+        .agg(F.max_by(F.struct(*POPULATION_COLUMNS), key).alias("p"))
     )
     return best.select("code_insee", *[F.col(f"p.{c}").alias(c) for c in POPULATION_COLUMNS])
 

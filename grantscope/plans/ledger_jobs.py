@@ -42,11 +42,23 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 
 def build_and_store_ledger(
-    spark: SparkSession, raw: RawTables, run: Run, rules: LedgerRules = DEFAULT_RULES
+    spark: SparkSession,
+    raw: RawTables,
+    run: Run,
+    rules: LedgerRules = DEFAULT_RULES,
+    extra: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Write the ledger and its quarantine for one run."""
-    run.write(dgcl_quarantine(raw.dotations, rules.territory), "quarantine")
-    return write_ledger(run, build_ledger(raw, rules))
+    """Write the ledger, its quarantine and any ``extra`` tables for one run.
+
+    The writes are independent, so they run as concurrent jobs.
+    """
+    tables = {
+        "ledger": build_ledger(raw, rules).sortWithinPartitions(*LEDGER_PARTITIONS),
+        "quarantine": dgcl_quarantine(raw.dotations, rules.territory),
+        **(extra or {}),
+    }
+    run.write_all(tables, partition_by={"ledger": LEDGER_PARTITIONS})
+    return read_ledger(spark, run.table("ledger"))
 
 
 def ledger_key(spark: SparkSession, tables_dir: str, rules: LedgerRules = DEFAULT_RULES) -> str:

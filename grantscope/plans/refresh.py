@@ -58,8 +58,7 @@ def export_serving(run: Run, datasets: dict[str, DataFrame]) -> DataFrame:
     The manifest lists each dataset with its record count, read back from
     what was written.
     """
-    for name, df in datasets.items():
-        run.write(df, f"serving/{name}", fmt="json")
+    run.write_all({f"serving/{name}": df for name, df in datasets.items()}, fmt="json")
     counts = [
         run.spark.read.json(run.table(f"serving/{name}"))
         .agg(F.count(F.lit(1)).alias("n_records"))
@@ -74,11 +73,16 @@ def export_serving(run: Run, datasets: dict[str, DataFrame]) -> DataFrame:
 
 def run_full_refresh(spark: SparkSession, raw: RawTables, run: Run) -> DataFrame:
     """Run every stage into ``run``; returns the stored load audit."""
-    ledger = build_and_store_ledger(spark, raw, run)
-
-    run.write(context.load_zonages(raw.anct_zonages), "zonages")
-    run.write(context.load_finance(raw.ofgl_communes), "ofgl")
-    run.write(context.load_income(raw.filosofi_revenus), "filosofi")
+    ledger = build_and_store_ledger(
+        spark,
+        raw,
+        run,
+        extra={
+            "zonages": context.load_zonages(raw.anct_zonages),
+            "ofgl": context.load_finance(raw.ofgl_communes),
+            "filosofi": context.load_income(raw.filosofi_revenus),
+        },
+    )
     zonages, finance, income = run.read("zonages"), run.read("ofgl"), run.read("filosofi")
     population = context.commune_population(finance)
 
@@ -92,8 +96,6 @@ def run_full_refresh(spark: SparkSession, raw: RawTables, run: Run) -> DataFrame
     run.write(ctx, "commune_context")
     commune_context = run.read("commune_context", CONTEXT_SCHEMA)
 
-    export_serving(run, serving_datasets(ledger, commune_context))
-
     audit = load_audit(
         raw.dotations,
         raw.fonds_vert,
@@ -103,6 +105,8 @@ def run_full_refresh(spark: SparkSession, raw: RawTables, run: Run) -> DataFrame
         population,
         income,
     )
+    serving = {f"serving/{n}": df for n, df in serving_datasets(ledger, commune_context).items()}
+    run.write_all(serving, fmt="json")
     run.write(audit, "load_audit")
     run.commit()
     return run.read("load_audit")

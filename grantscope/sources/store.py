@@ -87,6 +87,24 @@ class Run:
         writer.save(path)
         return path
 
+    def write_all(self, tables: dict[str, DataFrame], fmt: str = "parquet", partition_by: dict | None = None) -> None:
+        """Write independent tables concurrently, one Spark job per table.
+
+        Each write is submitted from its own driver thread, so small jobs
+        share the cluster instead of waiting for each other; a failure of
+        any write is raised after all have finished.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        parts = partition_by or {}
+        with ThreadPoolExecutor(max_workers=max(1, min(8, len(tables)))) as pool:
+            futures = [
+                pool.submit(self.write, df, name, tuple(parts.get(name, ())), fmt)
+                for name, df in tables.items()
+            ]
+        for f in futures:
+            f.result()
+
     def read(self, name: str, schema: StructType | None = None, fmt: str = "parquet") -> DataFrame:
         reader = self.spark.read.format(fmt)
         if schema is not None:
