@@ -34,7 +34,7 @@ from grantscope.functions.numbers import (
     parse_french_amount,
 )
 from grantscope.functions.text import blank_to_null, strip_whitespace, trim_spaces
-from grantscope.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
+from grantscope.schemas import LEDGER_SCHEMA
 
 def _null(kind: str) -> Column:
     return F.lit(None).cast(kind)
@@ -65,7 +65,7 @@ def dgcl_located(dotations: DataFrame, territory=DEFAULT_RULES.territory) -> Dat
     )
 
 
-def _dgcl_reject_reason() -> Column:
+def dgcl_reject_reason() -> Column:
     year_ok = F.coalesce(trim_spaces(F.col("exercice")).rlike(r"^[0-9]{4}\z"), F.lit(False))
     return (
         F.when(~year_ok, F.lit("exercice"))
@@ -81,7 +81,7 @@ def dgcl_quarantine(dotations: DataFrame, territory=DEFAULT_RULES.territory) ->
     included), else when its scheme is NULL, else when its département is
     NULL. The raw values are kept so the line can be fixed at the source.
     """
-    located = dgcl_located(dotations, territory).withColumn("reason", _dgcl_reject_reason())
+    located = dgcl_located(dotations, territory).withColumn("reason", dgcl_reject_reason())
     return located.where(F.col("reason").isNotNull()).select(
         F.col("vintage").cast("smallint").alias("vintage"),
         "exercice",
@@ -108,7 +108,7 @@ def conform_dgcl(dotations: DataFrame, territory=DEFAULT_RULES.territory) -> Dat
         code.isNotNull()
         & (code != "")
         & in_territory(pad_code(code), territory)
-        & _dgcl_reject_reason().isNull()
+        & dgcl_reject_reason().isNull()
     )
     return dotations.where(keep).select(
         *_typed(
@@ -132,8 +132,13 @@ def conform_dgcl(dotations: DataFrame, territory=DEFAULT_RULES.territory) -> Dat
 # ---------------------------------------------------------- green-fund feed
 
 
-def _by_vintage(df: DataFrame, mapping: dict[int, tuple[str, str]], slot: int) -> Column:
-    """The vintage's own column for the measure (slot 0) or beneficiary (1)."""
+def by_vintage(df: DataFrame, mapping: dict[int, tuple[str, str]], slot: int) -> Column:
+    """The vintage's own column for the measure (slot 0) or beneficiary (1).
+
+    The green-fund files name these columns differently each year; a
+    vintage that is not listed uses the latest listed layout, and a column
+    absent from the table reads as NULL.
+    """
     vintages = sorted(mapping)
     latest = mapping[vintages[-1]][slot]
 
@@ -205,8 +210,8 @@ def conform_fonds_vert(
         .when(siret.isNotNull() & (siret != ""), siret)
         .otherwise(F.lit(""))
     )
-    measure = F.coalesce(s(_by_vintage(placed, rules.fv_vintage_columns, 0)), F.lit(""))
-    benef = F.coalesce(s(_by_vintage(placed, rules.fv_vintage_columns, 1)), F.lit(""))
+    measure = F.coalesce(s(by_vintage(placed, rules.fv_vintage_columns, 0)), F.lit(""))
+    benef = F.coalesce(s(by_vintage(placed, rules.fv_vintage_columns, 1)), F.lit(""))
     project = F.coalesce(s(F.col("nom_du_projet")), F.lit(""))
     title = F.concat_ws(
         " ",
@@ -235,7 +240,7 @@ def conform_fonds_vert(
 
 def fv_measure(df: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> Column:
     """The measure column of a green-fund line, whichever file it came from."""
-    return F.coalesce(strip_whitespace(_by_vintage(df, rules.fv_vintage_columns, 0)), F.lit(""))
+    return F.coalesce(strip_whitespace(by_vintage(df, rules.fv_vintage_columns, 0)), F.lit(""))
 
 
 # -------------------------------------------------------- agency aid feed
@@ -285,18 +290,3 @@ def conform_ademe(ademe: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataF
             F.lit("ADEME"),
         )
     )
-
-
-__all__ = [
-    "LEDGER_COLUMNS",
-    "ademe_kept",
-    "conform_ademe",
-    "conform_dgcl",
-    "conform_fonds_vert",
-    "dgcl_located",
-    "dgcl_quarantine",
-    "fv_in_region",
-    "fv_measure",
-    "fv_placed",
-    "to_ledger",
-]

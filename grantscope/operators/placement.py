@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from grantscope.config import DEFAULT_RULES, LedgerRules
 from grantscope.functions.codes import in_territory, pad_code_uncut
 from grantscope.functions.text import fold_for_search, squeeze_whitespace, strip_whitespace
-from grantscope.operators.conform import _by_vintage, fv_in_region, fv_placed
+from grantscope.operators.conform import by_vintage, fv_in_region, fv_placed
 
 
 def _key(c: Column) -> Column:
@@ -64,7 +64,7 @@ def locate_unplaced(
     rules: LedgerRules = DEFAULT_RULES,
 ) -> DataFrame:
     """One proposal per unplaced in-region line: dossier, vintage, code, method, share."""
-    benef = _by_vintage(fonds_vert, rules.fv_vintage_columns, 1)
+    benef = by_vintage(fonds_vert, rules.fv_vintage_columns, 1)
     base = fonds_vert.select(
         "*",
         strip_whitespace(F.col("numero_dossier_ds")).alias("dossier"),

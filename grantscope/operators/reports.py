@@ -19,16 +19,12 @@ from grantscope.functions.numbers import (
 from grantscope.functions.text import strip_whitespace, trim_spaces
 from grantscope.operators.conform import (
     ademe_kept,
-    conform_ademe,
-    conform_dgcl,
     conform_fonds_vert,
-    dgcl_located,
-    dgcl_quarantine,
+    dgcl_reject_reason,
     fv_measure,
     fv_placed,
-    _dgcl_reject_reason,
 )
-from grantscope.operators.ledger import ademe_city_rule, district_rule, union_feeds
+from grantscope.operators.ledger import district_rule
 from grantscope.schemas import LEDGER_COLUMNS
 
 
@@ -223,11 +219,11 @@ def load_audit(
     located = (
         code.isNotNull() & (code != "") & F.substring(F.lpad(code, 5, "0"), 1, 2).isin(list(rules.territory))
     )
-    kept = located & _dgcl_reject_reason().isNull()
+    kept = located & dgcl_reject_reason().isNull()
     dgcl_code = F.lpad(code, 5, "0")
     dgcl = dotations.groupBy("vintage").agg(
         F.count_if(kept).alias("_loaded"),
-        F.count_if(located & _dgcl_reject_reason().isNotNull()).alias("_quarantined"),
+        F.count_if(located & dgcl_reject_reason().isNotNull()).alias("_quarantined"),
         *[F.count_if(kept & cond).alias(f"_r{i}") for i, (_, cond) in enumerate(_repairs(dgcl_code, "DGCL", F.lit(None)))],
     )
     dgcl_rows = dgcl.select(

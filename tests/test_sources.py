@@ -61,3 +61,12 @@ def test_overrides_object_is_one_json_object(spark):
     assert doc["2"]["commune"] == "Marseille é" and doc["1"]["montant"] == 1.5
     assert sorted(read_overrides_object(spark, f"{folder}/o").collect()) == sorted(df.collect())
     assert read_overrides_object(spark, f"{folder}/missing").count() == 0
+
+
+def test_ragged_rows_are_dropped(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # an invented file with one short and one long row
+    with open(f"{folder}/feed.csv", "w", encoding="utf-8") as fh:
+        fh.write('a;b;c\n1;2;3\n4;5\n6;7;8;9\n"x;y";"line\nbreak";z\n')
+    back = read_delimited(spark, f"{folder}/feed.csv", ["a", "b", "c"])
+    assert sorted(tuple(r) for r in back.collect()) == [("1", "2", "3"), ("x;y", "line\nbreak", "z")]
