@@ -146,14 +146,23 @@ def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") ->
 
 
 def latest_committed_run(spark: SparkSession, job_root: str) -> str | None:
-    """Folder of the newest committed run under ``<root>/<job>``, if any."""
-    try:
-        marks = spark.read.schema("run_id string, committed_at string").json(
-            f"{job_root.rstrip('/')}/*/{COMMIT_MARKER}"
-        )
-        row = marks.agg({"run_id": "max"}).first()
-    except Exception:
-        return None
-    if row is None or row[0] is None:
+    """Folder of the newest committed run under ``<root>/<job>``, if any.
+
+    Only file-system metadata is read: run folders are listed and the one
+    with the greatest id that holds a complete commit mark wins.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(job_root.rstrip("/"))
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
         return None
-    return f"{job_root.rstrip('/')}/{row[0]}"
+    runs = sorted(
+        (st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()),
+        reverse=True,
+    )
+    for name in runs:
+        mark = jvm.org.apache.hadoop.fs.Path(f"{job_root.rstrip('/')}/{name}/{COMMIT_MARKER}/_SUCCESS")
+        if fs.exists(mark):
+            return f"{job_root.rstrip('/')}/{name}"
+    return None

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 GRANT_TABLES = ("dotations", "fonds_vert", "ademe_aides", "dossier_overrides")
@@ -51,24 +49,31 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(table_path(tables_dir, name)))
 
 
-@dataclass(frozen=True)
 class RawTables:
-    """The seven raw tables of a load.
+    """The seven raw tables of a load, each read on first use.
 
     ``dotations``, ``fonds_vert`` and ``ademe_aides`` are the grant feeds,
     ``dossier_overrides`` the manual placements of green-fund applications,
-    and the last three the national context tables.
+    and ``anct_zonages``, ``ofgl_communes`` and ``filosofi_revenus`` the
+    national context tables. A job only lists and opens the tables it uses.
     """
 
-    dotations: DataFrame
-    fonds_vert: DataFrame
-    ademe_aides: DataFrame
-    dossier_overrides: DataFrame
-    anct_zonages: DataFrame | None = None
-    ofgl_communes: DataFrame | None = None
-    filosofi_revenus: DataFrame | None = None
+    NAMES = GRANT_TABLES + CONTEXT_TABLES
+
+    def __init__(self, spark: SparkSession | None = None, tables_dir: str | None = None, **frames: DataFrame):
+        self._spark = spark
+        self._dir = tables_dir
+        self._frames: dict[str, DataFrame] = dict(frames)
 
     @classmethod
     def load(cls, spark: SparkSession, tables_dir: str, context: bool = True) -> RawTables:
-        names = GRANT_TABLES + (CONTEXT_TABLES if context else ())
-        return cls(**{n: read_table(spark, tables_dir, n) for n in names})
+        return cls(spark, tables_dir)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self.NAMES:
+            raise AttributeError(name)
+        if name not in self._frames:
+            if self._spark is None:
+                raise AttributeError(f"no table {name}")
+            self._frames[name] = read_table(self._spark, self._dir, name)
+        return self._frames[name]
