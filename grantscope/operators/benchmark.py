@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from grantscope.functions.codes import department_of
 from grantscope.functions.numbers import money_sum, money_sum0
+from grantscope.operators.quantiles import exact_median
 
 # Accuracy of the approximate quantiles: rank error at most n / accuracy.
 APPROX_ACCURACY = 10_000
@@ -19,19 +20,27 @@ def _mean(c) -> F.Column:
 def department_benchmark(ledger: DataFrame) -> DataFrame:
     """Per département, scheme and year: communes, projects, total, median, mean.
 
-    The median is exact and interpolated (mean of the two middle values).
-    Spark keeps each group's distinct values with their counts, so memory
-    grows with the distinct grant amounts of one group;
-    ``department_benchmark_approx`` bounds it for very large ledgers.
+    The median is exact and interpolated (mean of the two middle values);
+    it is computed by ``exact_median``, which never gathers a group in one
+    task. ``department_benchmark_approx`` trades exactness for one pass.
     """
+    keys = ["departement", "dispositif", "exercice"]
     dep = ledger.withColumn("departement", department_of(F.col("code_insee")))
-    return dep.groupBy("departement", "dispositif", "exercice").agg(
+    stats = dep.groupBy(*keys).agg(
         F.countDistinct("code_insee").alias("nb_communes_beneficiaires"),
         F.count(F.lit(1)).alias("nb_projets"),
         money_sum0(F.col("subvention")).alias("total_subventions"),
-        F.median("subvention").alias("mediane_subvention"),
         _mean(F.col("subvention")),
     )
+    medians = exact_median(dep, keys, "subvention", "mediane_subvention")
+    return stats.join(medians, keys, "left").select(
+        *keys,
+        "nb_communes_beneficiaires",
+        "nb_projets",
+        "total_subventions",
+        "mediane_subvention",
+        "moyenne_subvention",
+    )
 
 
 def department_benchmark_approx(ledger: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
@@ -117,16 +126,14 @@ def commune_bands(finance: DataFrame) -> DataFrame:
 
 def strate_benchmark(ledger: DataFrame, finance: DataFrame) -> DataFrame:
     """Median grant per project by population band and scheme."""
-    bands = commune_bands(finance)
-    return (
-        ledger.join(bands, "code_insee")
-        .groupBy("strate", "dispositif")
-        .agg(
-            F.countDistinct("code_insee").alias("nb_communes"),
-            F.count(F.lit(1)).alias("nb_projets"),
-            F.median("subvention").alias("mediane_subvention"),
-        )
+    keys = ["strate", "dispositif"]
+    banded = ledger.join(commune_bands(finance), "code_insee")
+    stats = banded.groupBy(*keys).agg(
+        F.countDistinct("code_insee").alias("nb_communes"),
+        F.count(F.lit(1)).alias("nb_projets"),
     )
+    medians = exact_median(banded, keys, "subvention", "mediane_subvention")
+    return stats.join(medians, keys, "left")
 
 
 def department_per_capita(ledger: DataFrame, finance: DataFrame) -> DataFrame:

@@ -125,3 +125,21 @@ def test_global_rank_matches_a_plain_rank(spark):
     values = {f"c{i}": float(i % 7) for i in range(200)}
     want = {k: 1 + sum(1 for x in values.values() if x > v) for k, v in values.items()}
     assert got == want
+
+
+def test_exact_median_spreads_a_hot_group(spark):
+    import random
+    import statistics
+
+    from grantscope.operators.quantiles import exact_median
+
+    rng = random.Random(7)
+    rows = [("hot", float(rng.randint(1, 500))) for _ in range(3000)]
+    rows += [("small", v) for v in (1.0, 2.0, 4.0, 10.0)] + [("one", 5.0), ("nulls", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v", partitions=7).collect()}
+    want = {
+        g: statistics.median([v for k, v in rows if k == g and v is not None])
+        for g in ("hot", "small", "one")
+    }
+    assert got == want
