@@ -129,6 +129,28 @@ def conform_dgcl(dotations: DataFrame, territory=DEFAULT_RULES.territory) -> Dat
     )
 
 
+LEDGER_REQUIRED = ("exercice", "dispositif", "beneficiaire_dep", "code_insee")
+
+
+def enforce_ledger(ledger: DataFrame, on_violation: str = "error") -> DataFrame:
+    """Check the ledger's required columns before it is stored.
+
+    ``exercice``, ``dispositif``, ``beneficiaire_dep`` and ``code_insee``
+    must never be NULL. With ``on_violation='error'`` a violating row makes
+    the load fail (the check reads at most one violating row); with
+    ``'drop'`` such rows are left out. The DGCL conformer already routes
+    invalid lines to the quarantine, so this is a guard for other feeds.
+    """
+    bad = " OR ".join(f"{c} IS NULL" for c in LEDGER_REQUIRED)
+    if on_violation == "error":
+        if ledger.where(bad).limit(1).count():
+            raise ValueError(f"ledger rows violate NOT NULL on {', '.join(LEDGER_REQUIRED)}")
+        return ledger
+    if on_violation == "drop":
+        return ledger.where(f"NOT ({bad})")
+    raise ValueError(f"on_violation must be error or drop, not {on_violation!r}")
+
+
 # ---------------------------------------------------------- green-fund feed
 
 

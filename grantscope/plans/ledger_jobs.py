@@ -15,6 +15,7 @@ from grantscope.operators.conform import (
     conform_dgcl,
     conform_fonds_vert,
     dgcl_quarantine,
+    enforce_ledger,
     to_ledger,
 )
 from grantscope.operators.ledger import build_ledger, build_ledger_corrected, repair_codes, union_feeds
@@ -50,7 +51,9 @@ def build_and_store_ledger(
 ) -> DataFrame:
     """Write the ledger, its quarantine and any ``extra`` tables for one run.
 
-    The writes are independent, so they run as concurrent jobs.
+    The writes are independent, so they run as concurrent jobs. The stored
+    ledger is then checked for NULLs in its required columns; a violation
+    fails the load before the run is committed.
     """
     tables = {
         "ledger": build_ledger(raw, rules).sortWithinPartitions(*LEDGER_PARTITIONS),
@@ -58,7 +61,7 @@ def build_and_store_ledger(
         **(extra or {}),
     }
     run.write_all(tables, partition_by={"ledger": LEDGER_PARTITIONS})
-    return read_ledger(spark, run.table("ledger"))
+    return enforce_ledger(read_ledger(spark, run.table("ledger")), "error")
 
 
 def ledger_key(spark: SparkSession, tables_dir: str, rules: LedgerRules = DEFAULT_RULES) -> str:

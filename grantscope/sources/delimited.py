@@ -61,3 +61,33 @@ def read_delimited(
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+def read_vintages(
+    spark: SparkSession,
+    paths: dict[int, str],
+    columns: dict[int, Sequence[str]],
+    aliases: dict[int, dict[str, str]] | None = None,
+    sep: str = ",",
+    multiline: bool = True,
+    on_bad: str = "PERMISSIVE",
+) -> DataFrame:
+    """Read one delimited file per vintage into one table with a ``vintage`` column.
+
+    Each year's file is read with its own header layout (``columns``), its
+    drifting column names are mapped by ``aliases`` and the year is stamped;
+    the years are then unioned by name, a column missing from a year
+    reading as NULL. Ragged rows are kept by default, as the green-fund
+    files need.
+    """
+    out = None
+    for year in sorted(paths):
+        df = read_delimited(spark, paths[year], columns[year], sep, multiline, on_bad)
+        renames = (aliases or {}).get(year, {})
+        if renames:
+            df = df.withColumnsRenamed(renames)
+        df = df.withColumn("vintage", F.lit(year).cast("smallint"))
+        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
+    if out is None:
+        raise ValueError("no vintage to read")
+    return out

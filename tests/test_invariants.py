@@ -65,3 +65,28 @@ def test_shares_sum_to_one(spark, sf001):
 def test_own_plus_hosted_is_all(spark, sf001):
     rows = jobs.own_vs_hosted_grants(spark, sf001).join(jobs.commune_summary(spark, sf001), "code_insee")
     assert rows.where("own_n + hosted_n != nb_projets_total").count() == 0
+
+
+def test_views_answer_sql(spark, sf001):
+    from grantscope.plans.views import register_views
+
+    views = register_views(spark, sf001)
+    n = spark.sql("SELECT count(*) FROM ledger").first()[0]
+    assert spark.sql("SELECT sum(nb_projets_total) FROM v_commune_resume").first()[0] == n
+    assert spark.sql("SELECT sum(nb_projets) FROM v_commune_dispositif_annee").first()[0] == n
+    assert spark.sql("SELECT count(*) FROM v_commune_context").first()[0] >= views["v_commune_resume"].count()
+
+
+def test_ledger_guard(spark, sf001):
+    import pytest
+
+    from grantscope.operators.conform import enforce_ledger
+    from tests.frames import ledger_frame
+
+    ledger = build_ledger(RawTables.load(spark, sf001, context=False))
+    assert enforce_ledger(ledger) is ledger
+    # an invented row without a commune code
+    bad = ledger_frame(spark, [{"code_insee": None}, {}])
+    with pytest.raises(ValueError):
+        enforce_ledger(bad)
+    assert enforce_ledger(bad, "drop").count() == 1

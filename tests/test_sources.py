@@ -70,3 +70,22 @@ def test_ragged_rows_are_dropped(spark):
         fh.write('a;b;c\n1;2;3\n4;5\n6;7;8;9\n"x;y";"line\nbreak";z\n')
     back = read_delimited(spark, f"{folder}/feed.csv", ["a", "b", "c"])
     assert sorted(tuple(r) for r in back.collect()) == [("1", "2", "3"), ("x;y", "line\nbreak", "z")]
+
+
+def test_vintages_map_drifting_columns(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # two invented yearly files whose measure column changed its name
+    with open(f"{folder}/y2023.csv", "w", encoding="utf-8") as fh:
+        fh.write("dossier,nom_demarche_ds,montant\n1,Mesure A,\"1 000,5\"\n")
+    with open(f"{folder}/y2024.csv", "w", encoding="utf-8") as fh:
+        fh.write("dossier,demarche,montant,extra\n2,Mesure B,7,x\n")
+    from grantscope.sources.delimited import read_vintages
+
+    df = read_vintages(
+        spark,
+        {2023: f"{folder}/y2023.csv", 2024: f"{folder}/y2024.csv"},
+        {2023: ["dossier", "nom_demarche_ds", "montant"], 2024: ["dossier", "demarche", "montant", "extra"]},
+        aliases={2023: {"nom_demarche_ds": "measure"}, 2024: {"demarche": "measure"}},
+    )
+    rows = sorted((r.vintage, r.dossier, r.measure, r.montant, r.extra) for r in df.collect())
+    assert rows == [(2023, "1", "Mesure A", "1 000,5", None), (2024, "2", "Mesure B", "7", "x")]
