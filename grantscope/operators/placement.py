@@ -15,7 +15,9 @@ of reliability:
    département.
 
 Every method is an equi-join on a learned key table, each reduced to one
-row per key before the join, so no line meets more than one candidate.
+row per key before the join, so no line meets more than one candidate, and
+no join is forced to broadcast: the tables learned from the feed grow with
+it.
 """
 
 from __future__ import annotations
@@ -106,7 +108,7 @@ def locate_unplaced(
     usable = declared.isNotNull() & ~declared.isin("", *rules.fv_sentinels)
     lost = (
         fv_in_region(base, rules)
-        .join(F.broadcast(overrides), F.col("dossier") == F.col("_ov"), "left_anti")
+        .join(overrides, F.col("dossier") == F.col("_ov"), "left_anti")
         .where(~usable)
         .withColumn(
             "tkey",
@@ -129,11 +131,19 @@ def locate_unplaced(
             F.coalesce(F.col("tcode_dep"), F.when(F.col("dep").isNull(), F.col("tcode_any"))),
         )
     )
+    def option(code: str, method: str, share) -> F.Column:
+        return F.struct(
+            F.col(code).alias("code"),
+            F.lit(method).alias("method"),
+            (share if isinstance(share, F.Column) else F.col(share)).alias("share"),
+        )
+
+    # methods in order of reliability; the first that has a code wins
     proposal = (
-        F.when(F.col("sid_code").isNotNull(), F.struct(F.col("sid_code").alias("code"), F.lit("siren").alias("method"), F.col("sid_share").alias("share")))
-        .when(F.col("bkey_code").isNotNull(), F.struct(F.col("bkey_code").alias("code"), F.lit("beneficiary").alias("method"), F.col("bkey_share").alias("share")))
-        .when(F.col("tcode").isNotNull(), F.struct(F.col("tcode").alias("code"), F.lit("title").alias("method"), F.lit(1.0).alias("share")))
-        .when(F.col("dep_code").isNotNull(), F.struct(F.col("dep_code").alias("code"), F.lit("department").alias("method"), F.col("dep_share").alias("share")))
+        F.when(F.col("sid_code").isNotNull(), option("sid_code", "siren", "sid_share"))
+        .when(F.col("bkey_code").isNotNull(), option("bkey_code", "beneficiary", "bkey_share"))
+        .when(F.col("tcode").isNotNull(), option("tcode", "title", F.lit(1.0)))
+        .when(F.col("dep_code").isNotNull(), option("dep_code", "department", "dep_share"))
     )
     return joined.select(
         "dossier",
