@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from grantscope.operators import stats
+from grantscope.operators.conform import dgcl_quarantine
 from grantscope.operators.ledger import build_ledger
 from grantscope.sources.tables import RawTables
 from grantscope.streaming import jobs
@@ -54,8 +55,9 @@ def test_ledger_stream_survives_restart(spark, split_tables):
     for q in jobs.start_ledger_stream(spark, live, ledger, quarantine, ckpt, max_files=1):
         jobs.run_to_end(q)
     streamed = jobs.read_stream_ledger(spark, ledger)
-    batch = build_ledger(RawTables.load(spark, staged, context=False))
-    assert spark_rows(streamed) == spark_rows(batch)
+    raw = RawTables.load(spark, staged, context=False)
+    assert spark_rows(streamed) == spark_rows(build_ledger(raw))
+    assert spark_rows(spark.read.parquet(quarantine)) == spark_rows(dgcl_quarantine(raw.dotations))
 
 
 def test_running_totals_survive_restart(spark, split_tables):
