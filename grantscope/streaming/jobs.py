@@ -105,7 +105,7 @@ def start_running_totals(
 def start_commune_totals(spark, ledger_path, log_path, checkpoint, max_files=None, available_now=True):
     """Running project count and grant total per commune over a streamed ledger."""
     rows = stream_table(spark, ledger_path, LEDGER_SCHEMA, max_files)
-    log = UpsertLog(log_path, ["code_insee"])
+    log = UpsertLog(log_path, ["code_insee"], ["code_insee", "n", "subventions"])
     q = start_running_totals(
         spark,
         rows,
@@ -119,7 +119,7 @@ def start_commune_totals(spark, ledger_path, log_path, checkpoint, max_files=Non
 
 
 def commune_totals(spark: SparkSession, log: UpsertLog) -> DataFrame:
-    return log.current(spark, ["code_insee", "n", "subventions"])
+    return log.current(spark)
 
 
 def start_scheme_year_stats(spark, ledger_path, log_path, checkpoint, max_files=None, available_now=True):
@@ -129,7 +129,7 @@ def start_scheme_year_stats(spark, ledger_path, log_path, checkpoint, max_files=
     bounded set, so a line for an old year always updates that year.
     """
     rows = stream_table(spark, ledger_path, LEDGER_SCHEMA, max_files)
-    log = UpsertLog(log_path, ["dispositif", "exercice"])
+    log = UpsertLog(log_path, ["dispositif", "exercice"], ["dispositif", "exercice", "n", "s_exact"])
     q = start_running_totals(
         spark,
         rows,
@@ -143,7 +143,7 @@ def start_scheme_year_stats(spark, ledger_path, log_path, checkpoint, max_files=
 
 
 def scheme_year_stats(spark: SparkSession, log: UpsertLog) -> DataFrame:
-    cur = log.current(spark, ["dispositif", "exercice", "n", "s_exact"])
+    cur = log.current(spark)
     return cur.select("dispositif", "exercice", "n", round_half_even(F.col("s_exact")).alias("s"))
 
 
@@ -158,7 +158,7 @@ def start_late_lines(spark, dotations_path, log_path, checkpoint, max_files=None
     rows = stream_table(spark, dotations_path, schema, max_files)
     year = trim_spaces(F.col("exercice"))
     prior = F.coalesce(year.rlike(r"^[0-9]{4}\z") & (year.cast("int") < F.col("vintage")), F.lit(False))
-    log = UpsertLog(log_path, ["vintage", "published_at"])
+    log = UpsertLog(log_path, ["vintage", "published_at"], ["vintage", "published_at", "n", "n_prior"])
     q = start_running_totals(
         spark,
         rows,
@@ -172,7 +172,7 @@ def start_late_lines(spark, dotations_path, log_path, checkpoint, max_files=None
 
 
 def late_lines(spark: SparkSession, log: UpsertLog) -> DataFrame:
-    cur = log.current(spark, ["vintage", "published_at", "n", "n_prior"])
+    cur = log.current(spark)
     per_vintage = cur.groupBy("vintage").agg(
         F.min("published_at").alias("first_release"),
         F.max("published_at").alias("last_release"),

@@ -6,6 +6,10 @@ a batch replayed after a failure rewrites exactly its own folder, and the
 current table is, per key, the row of the greatest batch id. Because the
 state store restarts from the checkpoint, a replayed batch emits the same
 rows, so nothing is lost or counted twice.
+
+Every ``snapshot_every`` batches the current table is written as a
+snapshot, so readers combine the latest snapshot with the batches after it
+instead of every batch ever written.
 """
 
 from __future__ import annotations
@@ -17,31 +21,80 @@ from pyspark.sql import functions as F
 
 
 class UpsertLog:
-    def __init__(self, path: str, keys: Sequence[str]):
+    def __init__(self, path: str, keys: Sequence[str], columns: Sequence[str], snapshot_every: int = 50):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.columns = list(columns)
+        self.snapshot_every = snapshot_every
+
+    # -- file-system helpers -------------------------------------------------
 
-    def _done(self, spark: SparkSession, batch_id: int) -> bool:
+    def _fs(self, spark: SparkSession):
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
-        marker = jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch_id={batch_id}/_SUCCESS")
-        return marker.getFileSystem(conf).exists(marker)
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        return jvm, root.getFileSystem(conf)
+
+    def _complete(self, spark: SparkSession, folder: str) -> bool:
+        jvm, fs = self._fs(spark)
+        return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS"))
+
+    def _ids(self, spark: SparkSession, sub: str, prefix: str) -> list[int]:
+        jvm, fs = self._fs(spark)
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{sub}")
+        if not fs.exists(folder):
+            return []
+        ids = []
+        for st in fs.listStatus(folder):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith(prefix):
+                if self._complete(spark, f"{self.path}/{sub}/{name}"):
+                    ids.append(int(name[len(prefix):]))
+        return sorted(ids)
+
+    def _batch_dir(self, batch_id: int) -> str:
+        return f"{self.path}/batches/batch_id={batch_id}"
+
+    def _snapshot_dir(self, upto: int) -> str:
+        return f"{self.path}/snapshots/upto={upto}"
+
+    # -- sink and readers ----------------------------------------------------
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` target: store one batch's changed rows."""
-        if self._done(df.sparkSession, batch_id):
+        spark = df.sparkSession
+        if not self._complete(spark, self._batch_dir(batch_id)):
+            df.select(*self.columns).write.mode("overwrite").parquet(self._batch_dir(batch_id))
+        snaps = self._ids(spark, "snapshots", "upto=")
+        last = snaps[-1] if snaps else -1
+        if batch_id - last >= self.snapshot_every:
+            self.snapshot(spark, batch_id)
+
+    def snapshot(self, spark: SparkSession, upto: int) -> None:
+        """Write the current table as of batch ``upto``; an existing one is kept."""
+        if self._complete(spark, self._snapshot_dir(upto)):
             return
-        (
-            df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .parquet(f"{self.path}/batch_id={batch_id}")
-        )
-
-    def current(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
-        """The latest row of every key."""
-        log = spark.read.parquet(self.path)
-        values = [c for c in columns if c not in self.keys]
-        latest = log.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-        )
+        self.current(spark, upto).write.mode("overwrite").parquet(self._snapshot_dir(upto))
+
+    def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The latest row of every key (as of batch ``upto`` when given)."""
+        snaps = [s for s in self._ids(spark, "snapshots", "upto=") if upto is None or s <= upto]
+        base = snaps[-1] if snaps else -1
+        batches = [b for b in self._ids(spark, "batches", "batch_id=") if b > base and (upto is None or b <= upto)]
+        parts = [
+            spark.read.parquet(self._batch_dir(b)).withColumn("_batch", F.lit(b).cast("bigint"))
+            for b in batches
+        ]
+        if base >= 0:
+            parts.append(
+                spark.read.parquet(self._snapshot_dir(base)).withColumn("_batch", F.lit(base).cast("bigint"))
+            )
+        if not parts:
+            schema = ", ".join(f"{c} string" for c in self.columns)
+            return spark.createDataFrame([], schema)
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        values = [c for c in self.columns if c not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])

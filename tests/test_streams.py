@@ -101,3 +101,18 @@ def test_late_lines_survive_restart(spark, split_tables):
     total = {r.vintage: r["count"] for r in raw.groupBy("vintage").count().collect()}
     assert {v: x[0] for v, x in got.items()} == total
     assert all(0 <= late <= n and 0 <= prior <= n for n, late, prior in got.values())
+
+
+def test_upsert_log_snapshots_keep_latest_rows(spark):
+    from grantscope.streaming.upserts import UpsertLog
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = UpsertLog(f"{root}/log", ["k"], ["k", "n"], snapshot_every=2)
+    # invented running counts: key a updated in most batches, b once, c late
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("a", 3)], [("c", 1)], [("a", 5)]]
+    for i, rows in enumerate(batches):
+        log.write_batch(spark.createDataFrame(rows, "k string, n bigint"), i)
+    log.write_batch(spark.createDataFrame([("a", 3)], "k string, n bigint"), 2)  # a replayed batch
+    assert sorted(tuple(r) for r in log.current(spark).collect()) == [("a", 5), ("b", 1), ("c", 1)]
+    assert os.listdir(f"{root}/log/snapshots")
+    assert sorted(tuple(r) for r in log.current(spark, upto=2).collect()) == [("a", 3), ("b", 1)]
