@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscope import config
-from grantscope.functions.numbers import money_sum0, round_half_even
+from grantscope.functions.numbers import money, money_sum0, round_half_even
 from grantscope.functions.text import name_variant_key, strip_whitespace
 from grantscope.operators.ranking import global_rank, top_per_group
 from grantscope.sources.store import ensure_checkpoint_dir
@@ -71,19 +71,20 @@ def beneficiary_by_scheme(ledger: DataFrame) -> DataFrame:
     return _breakdown(ledger, "dispositif").drop("_latest")
 
 
-def _rank_breakdown(ledger: DataFrame, by: str, k: int | None) -> DataFrame:
-    """Rank a breakdown by rounded total, then by its most recent, largest row."""
-    parts = _breakdown(ledger, by).withColumn("s", round_half_even(F.col("s")))
+def _rank_parts(parts: DataFrame, by: str, k: int | None) -> DataFrame:
+    """Rank (nom, by, n, s, _latest) rows by rounded total, then most recent row."""
+    parts = parts.withColumn("s", round_half_even(F.col("s")))
     order = [F.col("s").desc(), F.col("_latest").desc(), F.col(by).asc()]
     ranked = top_per_group(parts, ["nom"], order, k if k is not None else 1 << 30)
     return ranked.drop("_latest").withColumn("rang", F.col("rang").cast("int"))
 
 
-def top_beneficiary_communes(
-    ledger: DataFrame, summary: DataFrame, k: int = config.BENEFICIARY_COMMUNES_CAP
-) -> DataFrame:
-    """Each beneficiary's ``k`` communes with the largest rounded totals, named."""
-    ranked = _rank_breakdown(ledger, "code_insee", k)
+def _rank_breakdown(ledger: DataFrame, by: str, k: int | None) -> DataFrame:
+    """Rank a breakdown by rounded total, then by its most recent, largest row."""
+    return _rank_parts(_breakdown(ledger, by), by, k)
+
+
+def _name_communes(ranked: DataFrame, summary: DataFrame) -> DataFrame:
     names = summary.select("code_insee", F.col("nom_commune").alias("_name"))
     return ranked.join(names, "code_insee", "left").select(
         "nom",
@@ -95,6 +96,46 @@ def top_beneficiary_communes(
     )
 
 
+def index_parts(ledger: DataFrame, summary: DataFrame, k: int = config.BENEFICIARY_COMMUNES_CAP):
+    """Totals, kinds and top communes of each beneficiary from one aggregation.
+
+    Rows are reduced once to (beneficiary, commune) partials carrying an
+    exact decimal sum, the year span and the best typed row; totals, kinds
+    and the commune ranking are all derived from those partials, so the
+    ledger is scanned once for the three.
+    """
+    kind = strip_whitespace(F.col("beneficiaire_type"))
+    partials = beneficiary_rows(ledger).groupBy("nom", "code_insee").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(money(_subv0())).alias("_exact"),
+        F.max(F.struct(F.col("exercice"), _subv0().alias("g"))).alias("_latest"),
+        F.min("exercice").alias("_lo"),
+        F.max("exercice").alias("_hi"),
+        F.min(F.when(kind != "", F.struct(F.col("exercice"), _subv0().alias("s"), kind.alias("k")))).alias("_best"),
+    )
+    totals = partials.groupBy("nom").agg(
+        F.coalesce(F.sum("_exact").cast("double"), F.lit(0.0)).alias("subv"),
+        F.sum("n").cast("bigint").alias("n"),
+        F.min("_lo").alias("an_min"),
+        F.max("_hi").alias("an_max"),
+    )
+    types = partials.groupBy("nom").agg(F.min("_best").alias("_b")).select(
+        "nom", F.coalesce(F.col("_b.k"), F.lit("")).alias("type")
+    )
+    by_commune = partials.select(
+        "nom", "code_insee", "n", F.coalesce(F.col("_exact").cast("double"), F.lit(0.0)).alias("s"), "_latest"
+    )
+    top = _name_communes(_rank_parts(by_commune, "code_insee", k), summary)
+    return totals, types, top
+
+
+def top_beneficiary_communes(
+    ledger: DataFrame, summary: DataFrame, k: int = config.BENEFICIARY_COMMUNES_CAP
+) -> DataFrame:
+    """Each beneficiary's ``k`` communes with the largest rounded totals, named."""
+    return _name_communes(_rank_breakdown(ledger, "code_insee", k), summary)
+
+
 def beneficiary_scheme_ranking(ledger: DataFrame) -> DataFrame:
     """Every scheme of each beneficiary ranked by rounded total."""
     return _rank_breakdown(ledger, "dispositif", None).select("nom", "rang", "dispositif", "n", "s")

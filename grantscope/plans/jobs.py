@@ -364,12 +364,16 @@ def beneficiary_identity_groups(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def build_beneficiary_index(ledger: DataFrame) -> DataFrame:
-    """The beneficiary index from a (stored) ledger."""
-    summary = communes.commune_summary(ledger)
+    """The beneficiary index from a (stored) ledger.
+
+    Totals, kinds and top communes come from one shared aggregation; the
+    scheme ranking and the recent projects need their own passes.
+    """
+    totals, types, top_communes = beneficiaries.index_parts(ledger, communes.commune_summary(ledger))
     return documents.beneficiary_index(
-        beneficiaries.beneficiary_totals(ledger),
-        beneficiaries.beneficiary_type(ledger),
-        beneficiaries.top_beneficiary_communes(ledger, summary),
+        totals,
+        types,
+        top_communes,
         beneficiaries.beneficiary_scheme_ranking(ledger),
         beneficiaries.top_beneficiary_projects(ledger),
     )
