@@ -45,3 +45,15 @@ def test_top_k_limits_before_the_shuffle(spark, sf001, name):
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = plan_of(jobs.code_quality_report(spark, sf001))
     assert "ReadSchema: struct<beneficiaire_code_insee:string>" in plan or "struct<beneficiaire_code_insee:string>" in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["department_benchmark", "strate_benchmark", "commune_summary", "top_commune_projects", "beneficiary_totals"],
+)
+def test_no_single_partition_exchange_of_rows(spark, sf001, name):
+    """One partition may only receive partial aggregates (one row per task)."""
+    lines = plan_of(getattr(jobs, name)(spark, sf001)).split("\n")
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            assert "partial_" in lines[i + 1], f"{name} moves rows to one partition: {lines[i + 1].strip()}"
