@@ -671,3 +671,15 @@ UNION ALL SELECT 'zonages.duplicate_codes', count(*) FROM (SELECT code_insee FRO
 UNION ALL SELECT 'filosofi.duplicate_codes', count(*) FROM (SELECT code_insee FROM filosofi GROUP BY 1 HAVING count(*) > 1)"""
 
 __all__ = [n for n in dir() if n.endswith("_SQL")]
+
+SCHEME_YEAR_GROWTH_SQL = f"""{_with(_L)}, totals AS (
+    SELECT substr(code_insee, 1, 2) AS departement, dispositif, exercice,
+        {msum0('subvention')} AS total FROM ledger GROUP BY 1, 2, 3
+)
+SELECT departement, dispositif, exercice, total,
+    lag(exercice) OVER w AS prev_exercice,
+    total - lag(total) OVER w AS change,
+    CASE WHEN lag(total) OVER w <> 0 THEN (total - lag(total) OVER w) / lag(total) OVER w END AS growth
+FROM totals WINDOW w AS (PARTITION BY departement, dispositif ORDER BY exercice)"""
+
+__all__ = [n for n in dir() if n.endswith("_SQL")]

@@ -157,3 +157,28 @@ def department_per_capita(ledger: DataFrame, finance: DataFrame) -> DataFrame:
         F.sum("population").alias("population"),
     )
     return out.withColumn("per_capita", F.col("subventions") / F.col("population"))
+
+
+def scheme_year_growth(ledger: DataFrame) -> DataFrame:
+    """Per département and scheme, each year's total and its change from the
+    previous year in which the scheme granted anything there.
+
+    The ledger is first reduced to one row per (département, scheme, year),
+    so the window runs over a few rows per département and scheme.
+    """
+    totals = (
+        ledger.withColumn("departement", department_of(F.col("code_insee")))
+        .groupBy("departement", "dispositif", "exercice")
+        .agg(money_sum0(F.col("subvention")).alias("total"))
+    )
+    w = Window.partitionBy("departement", "dispositif").orderBy("exercice")
+    prev = F.lag("total").over(w)
+    return totals.select(
+        "departement",
+        "dispositif",
+        "exercice",
+        "total",
+        F.lag("exercice").over(w).alias("prev_exercice"),
+        (F.col("total") - prev).alias("change"),
+        F.when(prev != 0, (F.col("total") - prev) / prev).alias("growth"),
+    )

@@ -493,3 +493,7 @@ def commune_feed_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def beneficiary_department_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     return beneficiaries.department_spread(_ledger(spark, tables_dir))
+
+
+def scheme_year_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return benchmark.scheme_year_growth(_ledger(spark, tables_dir))
