@@ -683,3 +683,19 @@ SELECT departement, dispositif, exercice, total,
 FROM totals WINDOW w AS (PARTITION BY departement, dispositif ORDER BY exercice)"""
 
 __all__ = [n for n in dir() if n.endswith("_SQL")]
+
+COMMUNE_PEER_BENCHMARK_SQL = f"""{_with(_LS, CONTEXT_TABLE_CTES)},
+per_head AS (
+    SELECT s.code_insee, s.departement, p.strate, s.subventions_total / p.population AS subv_par_hab
+    FROM summary s JOIN population p ON s.code_insee = p.code_insee
+),
+peers AS (
+    SELECT departement, strate, count(*) AS nb_peers, median(subv_par_hab) AS peer_median
+    FROM per_head GROUP BY 1, 2
+)
+SELECT h.code_insee, h.departement, h.strate, h.subv_par_hab, p.nb_peers, p.peer_median,
+    CASE WHEN p.peer_median <> 0 THEN h.subv_par_hab / p.peer_median END AS ratio
+FROM per_head h JOIN peers p
+  ON h.departement = p.departement AND h.strate IS NOT DISTINCT FROM p.strate"""
+
+__all__ = [n for n in dir() if n.endswith("_SQL")]

@@ -182,3 +182,43 @@ def scheme_year_growth(ledger: DataFrame) -> DataFrame:
         (F.col("total") - prev).alias("change"),
         F.when(prev != 0, (F.col("total") - prev) / prev).alias("growth"),
     )
+
+
+def commune_peer_benchmark(summary: DataFrame, population: DataFrame) -> DataFrame:
+    """Each funded commune's grants per inhabitant against its peers.
+
+    Peers are the funded communes of the same département and population
+    band (``strate``) with a known population. ``peer_median`` is the exact
+    median of their grants per inhabitant, ``ratio`` the commune's figure
+    over it (NULL when the median is 0); ``nb_peers`` counts the commune
+    itself.
+    """
+    per_head = summary.join(population.select("code_insee", "population", "strate"), "code_insee").select(
+        "code_insee",
+        "departement",
+        "strate",
+        (F.col("subventions_total") / F.col("population")).alias("subv_par_hab"),
+    )
+    keys = ["departement", "strate"]
+    medians = exact_median(per_head, keys, "subv_par_hab", "peer_median").select(
+        F.col("departement").alias("_md"), F.col("strate").alias("_ms"), "peer_median"
+    )
+    sizes = per_head.groupBy(*keys).agg(F.count(F.lit(1)).alias("nb_peers"))
+    peers = sizes.join(
+        medians,
+        (F.col("departement") == F.col("_md")) & F.col("strate").eqNullSafe(F.col("_ms")),
+        "left",
+    ).select(F.col("departement").alias("_pd"), F.col("strate").alias("_ps"), "nb_peers", "peer_median")
+    # a commune without a band is compared with the others without one
+    out = per_head.join(
+        peers, (per_head["departement"] == F.col("_pd")) & per_head["strate"].eqNullSafe(F.col("_ps"))
+    )
+    return out.select(
+        "code_insee",
+        "departement",
+        "strate",
+        "subv_par_hab",
+        "nb_peers",
+        "peer_median",
+        F.when(F.col("peer_median") != 0, F.col("subv_par_hab") / F.col("peer_median")).alias("ratio"),
+    )

@@ -48,12 +48,16 @@ def exact_median(
     per_range = ranged.groupBy("_range", *keys).agg(F.sum("_c").alias("_rc"))
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(
-        "_range",
-        *keys,
+        F.col("_range").alias("_or"),
+        *[F.col(k).alias(f"_ok{i}") for i, k in enumerate(keys)],
         F.coalesce(F.sum("_rc").over(earlier), F.lit(0)).alias("_off"),
         F.sum("_rc").over(Window.partitionBy(*keys)).alias("_n"),
     )
-    placed = local.join(offsets, ["_range", *keys])
+    # group keys may be NULL: a NULL key is a group of its own
+    same = F.col("_range") == F.col("_or")
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_ok{i}"))
+    placed = local.join(offsets, same)
     cum = F.col("_off") + F.col("_cum")
     prev = cum - F.col("_c")
     lower_rank = F.floor((F.col("_n") + 1) / 2)

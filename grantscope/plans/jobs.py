@@ -497,3 +497,10 @@ def beneficiary_department_spread(spark: SparkSession, tables_dir: str) -> DataF
 
 def scheme_year_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return benchmark.scheme_year_growth(_ledger(spark, tables_dir))
+
+
+def commune_peer_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _raw(spark, tables_dir)
+    return benchmark.commune_peer_benchmark(
+        _summary(spark, tables_dir), context.commune_population(context.load_finance(raw.ofgl_communes))
+    )

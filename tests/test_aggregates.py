@@ -143,3 +143,22 @@ def test_exact_median_spreads_a_hot_group(spark):
         for g in ("hot", "small", "one")
     }
     assert got == want
+
+
+def test_peer_benchmark_keeps_communes_without_band(spark):
+    summary = spark.createDataFrame(
+        [("13001", "13", 100.0), ("13002", "13", 300.0), ("13003", "13", 50.0), ("13004", "13", 40.0)],
+        "code_insee string, departement string, subventions_total double",
+    )
+    # invented populations: two communes in one band, two without a band
+    population = spark.createDataFrame(
+        [("13001", 10.0, "small"), ("13002", 10.0, "small"), ("13003", 10.0, None), ("13004", 20.0, None)],
+        "code_insee string, population double, strate string",
+    )
+    got = {r.code_insee: (r.nb_peers, r.peer_median, r.ratio) for r in benchmark.commune_peer_benchmark(summary, population).collect()}
+    assert got == {
+        "13001": (2, 20.0, 0.5),
+        "13002": (2, 20.0, 1.5),
+        "13003": (2, 3.5, 5.0 / 3.5),
+        "13004": (2, 3.5, 2.0 / 3.5),
+    }
