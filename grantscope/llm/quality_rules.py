@@ -14,20 +14,17 @@ from grantscope.llm.statistics import MEASURES, measure
 from grantscope.llm.texts import map_texts
 
 
-def _per_word(name: str) -> Column:
-    return F.col(name) / F.greatest(F.col("n_words"), F.lit(1))
-
-
-#: Rules by name, each true where a text fails; the order gives the bits and only grows.
-RULES: dict[str, Column] = {
-    "few_words": F.col("n_words") < 50,
-    "repeats": 100 * F.col("n_repeat_words") > 50 * F.col("n_words"),
-    "symbols": _per_word("n_symbols") > 0.3,
-    "marks": _per_word("n_marks") > 0.5,
-    "capitals": F.col("n_upper") > 2 * F.col("n_lower") + 20,
-    "doubled_words": _per_word("n_doubled_words") > 0.3,
-    "copied_lines": (F.col("n_lines") >= 4) & (2 * F.col("n_dup_lines") > F.col("n_lines")),
-    "long_words": F.col("word_chars") > 20 * F.col("n_words"),
+#: Rules by name, each an SQL condition that is true where a text fails. Their
+#: order gives the bits, so new ones go last.
+RULES = {
+    "few_words": "n_words < 50",
+    "repeats": "100 * n_repeat_words > 50 * n_words",
+    "symbols": "n_symbols > 0.3 * n_words",
+    "marks": "n_marks > 0.5 * n_words",
+    "capitals": "n_upper > 2 * n_lower + 20",
+    "doubled_words": "n_doubled_words > 0.3 * n_words",
+    "copied_lines": "n_lines >= 4 AND 2 * n_dup_lines > n_lines",
+    "long_words": "word_chars > 20 * n_words",
 }
 BITS = {name: 1 << i for i, name in enumerate(RULES)}
 
@@ -50,7 +47,7 @@ def ledger(docs: DataFrame, **columns: str) -> DataFrame:
     throughout, so it fails ``few_words`` only.
     """
     measured = map_texts(docs, lambda: measure, (), {name: "long" for name in MEASURES}, **columns)
-    bits = sum((F.when(failed, BITS[name]).otherwise(0) for name, failed in RULES.items()), F.lit(0))
+    bits = sum((F.when(F.expr(failed), BITS[name]).otherwise(0) for name, failed in RULES.items()), F.lit(0))
     return measured.withColumn("failures", bits.cast("long"))
 
 

@@ -85,7 +85,7 @@ class UnigramCounter:
         text = text.replace(SPACE, " ")
         if not self.by_word:
             return self.best((" " + text).replace(" ", SPACE))[1]
-        if "  " in text:
+        if text[0] == " " or "  " in text:
             return sum(self.best(w.replace(" ", SPACE))[1] for w in re.findall(" +[^ ]*", " " + text))
         return sum(map(self.memo.__getitem__, text.replace("\n", " \n").split(" ")))
 
