@@ -54,14 +54,21 @@ def integral_smallint(text: Column) -> Column:
     )
 
 
-def money(c: Column) -> Column:
-    """Exact money representation for sums: the order of rows cannot change it."""
-    return c.cast("decimal(38,6)")
+#: Amounts from here on are summed as doubles: the exact type has no room for them.
+LARGEST_EXACT = 1e20
 
 
 def money_sum(c: Column) -> Column:
-    """Sum of money as an exact decimal, returned as a double (NULL if none)."""
-    return F.sum(money(c)).cast("double")
+    """Sum of money as a double (NULL if none), whatever single amounts are.
+
+    Amounts under ``LARGEST_EXACT`` are added as decimals, so the order of
+    rows cannot change their sum.
+    """
+    amount = c.cast("double")
+    usual = F.abs(amount) < LARGEST_EXACT
+    exact = F.sum(F.when(usual, amount.try_cast("decimal(38,6)"))).cast("double")
+    huge = F.sum(F.when(~usual, amount))
+    return F.coalesce(exact + huge, exact, huge)
 
 
 def money_sum0(c: Column) -> Column:

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscope import config
-from grantscope.functions.numbers import money, money_sum0, round_half_even
+from grantscope.functions.numbers import money_sum0, round_half_even
 from grantscope.functions.text import name_variant_key, strip_whitespace
+from grantscope.operators.components import connected_components
 from grantscope.operators.ranking import global_rank, top_per_group
 from grantscope.sources.store import ensure_checkpoint_dir
 
@@ -99,22 +100,22 @@ def _name_communes(ranked: DataFrame, summary: DataFrame) -> DataFrame:
 def index_parts(ledger: DataFrame, summary: DataFrame, k: int = config.BENEFICIARY_COMMUNES_CAP):
     """Totals, kinds and top communes of each beneficiary from one aggregation.
 
-    Rows are reduced once to (beneficiary, commune) partials carrying an
-    exact decimal sum, the year span and the best typed row; totals, kinds
+    Rows are reduced once to (beneficiary, commune) partials carrying a
+    sum, the year span and the best typed row; totals, kinds
     and the commune ranking are all derived from those partials, so the
     ledger is scanned once for the three.
     """
     kind = strip_whitespace(F.col("beneficiaire_type"))
     partials = beneficiary_rows(ledger).groupBy("nom", "code_insee").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(money(_subv0())).alias("_exact"),
+        money_sum0(_subv0()).alias("s"),
         F.max(F.struct(F.col("exercice"), _subv0().alias("g"))).alias("_latest"),
         F.min("exercice").alias("_lo"),
         F.max("exercice").alias("_hi"),
         F.min(F.when(kind != "", F.struct(F.col("exercice"), _subv0().alias("s"), kind.alias("k")))).alias("_best"),
     )
     totals = partials.groupBy("nom").agg(
-        F.coalesce(F.sum("_exact").cast("double"), F.lit(0.0)).alias("subv"),
+        money_sum0(F.col("s")).alias("subv"),
         F.sum("n").cast("bigint").alias("n"),
         F.min("_lo").alias("an_min"),
         F.max("_hi").alias("an_max"),
@@ -122,9 +123,7 @@ def index_parts(ledger: DataFrame, summary: DataFrame, k: int = config.BENEFICIA
     types = partials.groupBy("nom").agg(F.min("_best").alias("_b")).select(
         "nom", F.coalesce(F.col("_b.k"), F.lit("")).alias("type")
     )
-    by_commune = partials.select(
-        "nom", "code_insee", "n", F.coalesce(F.col("_exact").cast("double"), F.lit(0.0)).alias("s"), "_latest"
-    )
+    by_commune = partials.select("nom", "code_insee", "n", "s", "_latest")
     top = _name_communes(_rank_parts(by_commune, "code_insee", k), summary)
     return totals, types, top
 
@@ -192,14 +191,12 @@ def name_variants(ledger: DataFrame) -> DataFrame:
     )
 
 
-def identity_groups(ledger: DataFrame, max_rounds: int = 64) -> DataFrame:
+def identity_groups(ledger: DataFrame) -> DataFrame:
     """Connected components of beneficiary names linked by shared 9-digit ids.
 
-    Min-label propagation over the bipartite name-id graph: each round an
-    id takes the least label of its names and each name the least label of
-    its ids. Rounds are distributed joins and aggregations; the lineage is
-    cut with a reliable checkpoint every round, and the loop stops when no
-    label changes (the driver only receives that count).
+    Every id ties its names to the least of them; the components of those ties
+    are found in rounds that grow with the logarithm of the longest chain. A
+    group is called by its least name.
     """
     ensure_checkpoint_dir(ledger.sparkSession)
     rows = beneficiary_rows(ledger)
@@ -210,25 +207,13 @@ def identity_groups(ledger: DataFrame, max_rounds: int = 64) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    labels = rows.select("nom").distinct().withColumn("label", F.col("nom")).checkpoint()
-    for _ in range(max_rounds):
-        id_label = edges.join(labels, "nom").groupBy("sid").agg(F.min("label").alias("id_label"))
-        pulled = (
-            edges.join(id_label, "sid")
-            .groupBy("nom")
-            .agg(F.min("id_label").alias("pulled"))
-        )
-        updated = (
-            labels.join(pulled, "nom", "left")
-            .select("nom", F.least("label", F.coalesce("pulled", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "nom").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
+    least = edges.groupBy("sid").agg(F.min("nom").alias("least"))
+    groups = connected_components(edges.join(least, "sid"), "nom", "least")
+    labels = (
+        rows.select("nom").distinct()
+        .join(groups.withColumnRenamed("node", "nom"), "nom", "left")
+        .select("nom", F.coalesce("component", "nom").alias("label"))
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     ids = (
         edges.join(labels, "nom")
@@ -263,3 +248,29 @@ def department_spread(ledger: DataFrame) -> DataFrame:
         F.sum("_n").cast("bigint").alias("n"),
         money_sum0(F.col("_s")).alias("subv"),
     )
+
+
+def repeat_projects(ledger: DataFrame) -> DataFrame:
+    """Projects of one beneficiary whose titles differ only in case, accents or spacing.
+
+    Possible double entries: one row per beneficiary and folded title with at
+    least two spellings. Rows are counted by spelling first, and nothing is
+    compared in pairs.
+    """
+    spelled = (
+        beneficiary_rows(ledger)
+        .withColumn("title_key", strip_whitespace(name_variant_key(F.col("intitule"))))
+        .where(F.col("title_key") != "")
+        .groupBy("nom", "title_key", "intitule")
+        .agg(F.count(F.lit(1)).alias("_n"), F.collect_set("exercice").alias("_years"), money_sum0(_subv0()).alias("_s"))
+    )
+    return (
+        spelled.groupBy("nom", "title_key")
+        .agg(
+            F.sort_array(F.collect_list("intitule")).alias("titres"),
+            F.sum("_n").alias("n"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("_years")))).alias("exercices"),
+            money_sum0(F.col("_s")).alias("subv"),
+        )
+        .where(F.size("titres") > 1)
+    )

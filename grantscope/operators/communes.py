@@ -15,33 +15,43 @@ def commune_scheme_year(ledger: DataFrame) -> DataFrame:
     """Count and totals per commune, scheme and fiscal year.
 
     Sums are 0 when every value is NULL; ``taux_moyen`` is the plain mean
-    of the non-null rates. Sums are exact decimals, so neither depends on
-    the order in which partitions are combined.
+    of the non-null rates.
     """
     return ledger.groupBy("code_insee", "dispositif", "exercice").agg(
         F.count(F.lit(1)).alias("nb_projets"),
         money_sum0(F.col("subvention")).alias("total_subvention"),
         money_sum0(F.col("cout_ht")).alias("total_cout_ht"),
-        (money_sum(F.col("taux")) / F.count("taux")).alias("taux_moyen"),
+        F.avg("taux").alias("taux_moyen"),
     )
 
 
+def commune_names(ledger: DataFrame) -> DataFrame:
+    """(code_insee, nom_commune): the most frequent name among DGCL rows, else all.
+
+    ``''`` counts as a name and ties go to the smallest. Rows are first
+    counted by commune and name, so a task never holds all names of a commune.
+    """
+    counts = (
+        ledger.where(F.col("beneficiaire_nom").isNotNull())
+        .groupBy("code_insee", "beneficiaire_nom")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("source") == "DGCL").alias("n_dgcl"))
+    )
+    first = lambda n: F.struct((-F.col(n)).alias("order"), F.col("beneficiaire_nom").alias("name"))
+    best = counts.groupBy("code_insee").agg(
+        F.min(F.when(F.col("n_dgcl") > 0, first("n_dgcl"))).alias("dgcl"), F.min(first("n")).alias("any")
+    )
+    return best.select("code_insee", F.coalesce("dgcl", "any")["name"].alias("nom_commune"))
+
+
 def commune_summary(ledger: DataFrame) -> DataFrame:
     """Name, département, counts, totals, year span and schemes of each commune.
 
-    The name is the most frequent beneficiary name among the commune's DGCL
-    rows, else among all its rows (``''`` counts as a name; ties go to the
-    smallest). There is no gazetteer, so a commune can take the name of an
-    inter-municipal body. Scheme and source lists are sorted and distinct;
+    The name is that of ``commune_names``. There is no gazetteer, so a commune
+    can take the name of an inter-municipal body. Scheme and source lists are sorted and distinct;
     both are bounded by the number of schemes and feeds.
     """
-    name = F.coalesce(
-        F.mode(F.when(F.col("source") == "DGCL", F.col("beneficiaire_nom")), True),
-        F.mode(F.col("beneficiaire_nom"), True),
-    )
     schemes = F.sort_array(F.collect_set("dispositif"))
     return ledger.groupBy("code_insee").agg(
-        name.alias("nom_commune"),
         F.count(F.lit(1)).alias("nb_projets_total"),
         money_sum0(F.col("subvention")).alias("subventions_total"),
         money_sum0(F.col("cout_ht")).alias("cout_total"),
@@ -49,7 +59,7 @@ def commune_summary(ledger: DataFrame) -> DataFrame:
         F.max("exercice").alias("derniere_annee"),
         schemes.alias("dispositifs_utilises"),
         F.sort_array(F.collect_set("source")).alias("sources"),
-    ).select(
+    ).join(commune_names(ledger), "code_insee", "left").select(
         "code_insee",
         "nom_commune",
         department_of(F.col("code_insee")).alias("departement"),

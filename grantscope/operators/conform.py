@@ -53,10 +53,6 @@ def _typed(*exprs: Column) -> list[Column]:
 # ---------------------------------------------------------------- DGCL feed
 
 
-def _dgcl_code(dotations: DataFrame) -> Column:
-    return trim_spaces(dotations["beneficiaire_code_insee"])
-
-
 def dgcl_located(dotations: DataFrame, territory=DEFAULT_RULES.territory) -> DataFrame:
     """DGCL lines with a non-blank code whose padded form lies in the territory."""
     code = trim_spaces(F.col("beneficiaire_code_insee"))

@@ -235,8 +235,3 @@ def context_coverage(
 def lookup_commune(context: DataFrame, code: str) -> DataFrame:
     """All context rows of one commune code (none when absent)."""
     return context.where(F.col("code_insee") == code)
-
-
-def strip_or_null(c: Column) -> Column:
-    s = strip_whitespace(c)
-    return F.when(s != "", s)

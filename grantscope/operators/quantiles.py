@@ -6,7 +6,8 @@ map, which a group holding a third of a very large ledger cannot afford.
 
 1. counts rows per (group, value), a map-side combined aggregation;
 2. range-partitions those counts on (group, value), so a large group is
-   spread over many tasks, and takes running counts inside each range;
+   spread over many tasks, writes them to the checkpoint folder, as sampled
+   bounds may differ between runs, and takes running counts inside each range;
 3. adds to each range the counts of the group's earlier ranges, a small
    table with one row per (range, group);
 4. keeps, per group, the values holding the two middle ranks.
@@ -22,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantscope.sources.store import ensure_checkpoint_dir
 
 def exact_median(
     df: DataFrame,
@@ -38,8 +40,11 @@ def exact_median(
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    ranged = counts.repartitionByRange(n_ranges, *keys, value).withColumn(
-        "_range", F.spark_partition_id()
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = (
+        counts.repartitionByRange(n_ranges, *keys, value)
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint()
     )
     running = Window.partitionBy("_range", *keys).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow

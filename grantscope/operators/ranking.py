@@ -4,7 +4,9 @@ A global ``rank`` or ``row_number`` over an unpartitioned window sends every
 row to one task. ``global_rank`` instead range-partitions the rows on the
 ordering, ranks inside each range, and adds the sizes of the preceding
 ranges, which are one number per range. Equal ordering keys always fall in
-the same range, so ties are ranked exactly as a global window would.
+the same range, so ties are ranked exactly as a global window would. Range
+bounds are sampled, so the ranged rows are written to the checkpoint folder
+once: ranks and sizes then belong to the same ranges.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantscope.sources.store import ensure_checkpoint_dir
 
 def global_rank(
     df: DataFrame,
@@ -28,7 +31,8 @@ def global_rank(
     ``row_number`` (ties must then be broken by ``order`` itself).
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
     local_window = Window.partitionBy("_range").orderBy(*order)
     fn = F.rank() if method == "rank" else F.row_number()
     local = ranged.withColumn("_local", fn.over(local_window))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantscope.config import DEFAULT_RULES
 from grantscope.operators import (
     benchmark,
     beneficiaries,
@@ -21,6 +22,7 @@ from grantscope.operators import (
     stats,
 )
 from grantscope.operators.conform import conform_ademe, conform_dgcl, conform_fonds_vert
+from grantscope.operators.ledger import repair_codes
 from grantscope.operators.overrides import merge_overrides
 from grantscope.operators.placement import locate_unplaced
 from grantscope.plans.ledger_jobs import stored_ledger
@@ -28,7 +30,7 @@ from grantscope.schemas import CONTEXT_SCHEMA
 from grantscope.sources.delimited import read_delimited, write_delimited
 from grantscope.sources.overrides_json import read_overrides_object, write_overrides_object
 from grantscope.sources.store import Run
-from grantscope.sources.tables import RawTables
+from grantscope.sources.tables import RawTables, read_table
 
 
 def _raw(spark: SparkSession, tables_dir: str, ctx: bool = True) -> RawTables:
@@ -504,3 +506,9 @@ def commune_peer_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return benchmark.commune_peer_benchmark(
         _summary(spark, tables_dir), context.commune_population(context.load_finance(raw.ofgl_communes))
     )
+
+
+def beneficiary_repeat_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Possible double entries, with the lines that granting offices typed themselves."""
+    typed = repair_codes(conform_dgcl(read_table(spark, tables_dir, "dotations_saisies"), DEFAULT_RULES.territory))
+    return beneficiaries.repeat_projects(_ledger(spark, tables_dir).unionByName(typed))

@@ -6,10 +6,18 @@ the written table read back, so what a caller sees is what was stored.
 
 from __future__ import annotations
 
+import hashlib
+import inspect
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantscope import config, schemas
 from grantscope.config import DEFAULT_RULES, LedgerRules
+from grantscope.functions import codes, dates, numbers, text
+from grantscope.operators import conform, overrides
+from grantscope.operators import ledger as ledger_operators
 from grantscope.operators.conform import (
     conform_ademe,
     conform_dgcl,
@@ -25,15 +33,18 @@ from grantscope.sources.store import Run, input_fingerprint, latest_committed_ru
 from grantscope.sources.tables import GRANT_TABLES, RawTables, table_path
 
 
+def in_even_files(ledger: DataFrame) -> DataFrame:
+    """Rows brought together by partition; adaptive execution splits large ones."""
+    return ledger.hint("rebalance", *map(F.col, LEDGER_PARTITIONS))
+
+
 def write_ledger(run: Run, ledger: DataFrame, name: str = "ledger") -> DataFrame:
     """Store the ledger partitioned by source and fiscal year; return it read back.
 
-    Each task sorts its own rows by partition value and writes one file per
-    value it holds, so no shuffle is needed and no single task receives a
-    whole (source, year) partition, however large.
+    Rows are rebalanced on the partition columns: small (source, year)
+    partitions become one file, large ones several of even size.
     """
-    clustered = ledger.sortWithinPartitions(*LEDGER_PARTITIONS)
-    run.write(clustered, name, LEDGER_PARTITIONS)
+    run.write(in_even_files(ledger), name, LEDGER_PARTITIONS)
     return read_ledger(run.spark, run.table(name))
 
 
@@ -56,7 +67,7 @@ def build_and_store_ledger(
     fails the load before the run is committed.
     """
     tables = {
-        "ledger": build_ledger(raw, rules).sortWithinPartitions(*LEDGER_PARTITIONS),
+        "ledger": in_even_files(build_ledger(raw, rules)),
         "quarantine": dgcl_quarantine(raw.dotations, rules.territory),
         **(extra or {}),
     }
@@ -64,10 +75,17 @@ def build_and_store_ledger(
     return enforce_ledger(read_ledger(spark, run.table("ledger")), "error")
 
 
+@lru_cache(maxsize=1)
+def cleaning_code() -> str:
+    """A digest of the modules that decide what a ledger row is."""
+    modules = (config, schemas, codes, dates, numbers, text, conform, ledger_operators, overrides)
+    return hashlib.sha256("".join(map(inspect.getsource, modules)).encode()).hexdigest()
+
+
 def ledger_key(spark: SparkSession, tables_dir: str, rules: LedgerRules = DEFAULT_RULES) -> str:
-    """Fingerprint of the grant tables and rules a ledger is built from."""
+    """Fingerprint of the grant tables, rules and cleaning code behind a ledger."""
     paths = [table_path(tables_dir, n) for n in GRANT_TABLES]
-    return input_fingerprint(spark, paths, f"ledger-v1|{rules!r}")
+    return input_fingerprint(spark, paths, f"{cleaning_code()}|{rules!r}")
 
 
 def ledger_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,18 +166,14 @@ def refresh_partition(
 ) -> DataFrame:
     """Replace one (source, exercice) partition of a stored ledger in place.
 
-    Dynamic partition overwrite rewrites only the partition present in the
-    new rows; every other partition keeps its files. Rerunning gives the
-    same ledger. If the partition has no rows now, its folder is left as it
-    is, since there is nothing to write into it.
+    The partition's own folder is overwritten, with an empty table if it has
+    no rows any more; every other partition keeps its files. Rerunning gives
+    the same ledger.
     """
-    fresh = partition_rows(raw, source, exercice, rules).repartition(*LEDGER_PARTITIONS)
-    (
-        fresh.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*LEDGER_PARTITIONS)
-        .parquet(ledger_path)
-    )
+    fresh = partition_rows(raw, source, exercice, rules).drop(*LEDGER_PARTITIONS)
+    values = dict(source=source, exercice=exercice)
+    folder = "/".join(f"{c}={values[c]}" for c in LEDGER_PARTITIONS)
+    fresh.hint("rebalance").write.mode("overwrite").parquet(f"{ledger_path}/{folder}")
     return read_ledger(spark, ledger_path)
 
 

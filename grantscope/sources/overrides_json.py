@@ -62,10 +62,10 @@ def read_overrides_object(spark: SparkSession, path: str) -> DataFrame:
     A missing file gives no rows.
     """
     empty = spark.createDataFrame([], OVERRIDE_TABLE_DDL)
-    try:
-        text = spark.read.text(path, wholetext=True)
-    except Exception:
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(file):
         return empty
+    text = spark.read.text(path, wholetext=True)
     parsed = text.select(
         F.explode(F.from_json("value", OVERRIDE_MAP_TYPE)).alias("dossier", "v")
     )

@@ -69,6 +69,24 @@ class Run:
         run_id = new_run_id()
         return cls(spark, f"{base}/{job}/{run_id}", run_id)
 
+    @classmethod
+    def resume(cls, spark: SparkSession, job: str, inputs: list[str]) -> Run:
+        """The unfinished run of a job over the same input files, else a new one.
+
+        Runs are filed under a fingerprint of the inputs, so a run over files
+        that were since replaced is never continued.
+        """
+        base = f"{shared_root(spark)}/{job}/{input_fingerprint(spark, inputs)}"
+        jvm = spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(base)
+        fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        runs = sorted(st.getPath().getName() for st in fs.listStatus(folder)) if fs.exists(folder) else []
+        if runs:
+            mark = jvm.org.apache.hadoop.fs.Path(f"{base}/{runs[-1]}/{COMMIT_MARKER}/_SUCCESS")
+            if not fs.exists(mark):
+                return cls(spark, f"{base}/{runs[-1]}", runs[-1])
+        return cls.start(spark, input_fingerprint(spark, inputs), f"{shared_root(spark)}/{job}")
+
     def table(self, name: str) -> str:
         return f"{self.path}/{name}"
 

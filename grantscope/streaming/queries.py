@@ -1,5 +1,8 @@
 """Streaming jobs as ``(spark, tables_dir)`` queries: run to the end of the
-available input, then return the table they maintain."""
+available input, then return the table they maintain.
+
+A job stopped part-way and called again over the same files goes on from its
+checkpoint."""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantscope.plans.ledger_jobs import stored_ledger_path
 from grantscope.sources.store import Run
-from grantscope.sources.tables import table_path
+from grantscope.sources.tables import GRANT_TABLES, table_path
 from grantscope.streaming import jobs
 
 # Files per micro-batch when catching up on a backlog: large enough that
@@ -16,7 +19,7 @@ BATCH_FILES = 1000
 
 
 def ledger_incremental_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = Run.start(spark, "ledger_incremental_stream")
+    run = Run.resume(spark, "ledger_incremental_stream", [table_path(tables_dir, t) for t in GRANT_TABLES])
     for q in jobs.start_ledger_stream(
         spark, tables_dir, run.table("ledger"), run.table("quarantine"), run.table("_checkpoints")
     ):
@@ -25,13 +28,9 @@ def ledger_incremental_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     return jobs.read_stream_ledger(spark, run.table("ledger"))
 
 
-def _stored_ledger(spark: SparkSession, tables_dir: str, run: Run) -> str:
-    return stored_ledger_path(spark, tables_dir)
-
-
 def stream_commune_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = Run.start(spark, "stream_commune_totals")
-    ledger = _stored_ledger(spark, tables_dir, run)
+    ledger = stored_ledger_path(spark, tables_dir)
+    run = Run.resume(spark, "stream_commune_totals", [ledger])
     q, log = jobs.start_commune_totals(spark, ledger, run.table("totals"), run.table("_checkpoint"), BATCH_FILES)
     jobs.run_to_end(q)
     run.commit()
@@ -39,8 +38,8 @@ def stream_commune_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_scheme_year_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = Run.start(spark, "stream_scheme_year_stats")
-    ledger = _stored_ledger(spark, tables_dir, run)
+    ledger = stored_ledger_path(spark, tables_dir)
+    run = Run.resume(spark, "stream_scheme_year_stats", [ledger])
     q, log = jobs.start_scheme_year_stats(spark, ledger, run.table("stats"), run.table("_checkpoint"), BATCH_FILES)
     jobs.run_to_end(q)
     run.commit()
@@ -48,7 +47,7 @@ def stream_scheme_year_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_line_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = Run.start(spark, "late_line_tracking")
+    run = Run.resume(spark, "late_line_tracking", [table_path(tables_dir, "dotations")])
     q, log = jobs.start_late_lines(
         spark, table_path(tables_dir, "dotations"), run.table("releases"), run.table("_checkpoint")
     )

@@ -28,7 +28,7 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def canon(v, digits: int = 6):
+def canon(v, digits: int = 12):
     """A hashable, tolerance-rounded form of a value (nested values included)."""
     if v is None:
         return None
@@ -42,7 +42,7 @@ def canon(v, digits: int = 6):
             return 0.0
         return float(f"{f:.{digits}g}")
     if isinstance(v, int):
-        return float(f"{float(v):.{digits}g}") if abs(v) >= 10**digits else v
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dict):
@@ -75,8 +75,10 @@ def _plain(v):
     return v
 
 
-def close(a, b, rel: float = 1e-9) -> bool:
+def close(a, b, rel: float = 1e-12) -> bool:
     """Equal up to a relative tolerance on floats, recursively."""
+    if isinstance(a, int) and isinstance(b, int):
+        return a == b
     if isinstance(a, float) and isinstance(b, float):
         return a == b or abs(a - b) <= rel * max(abs(a), abs(b))
     if isinstance(a, (float, int)) and isinstance(b, (float, int)) and not isinstance(a, bool):
@@ -94,7 +96,7 @@ def _pair_up(extra: Counter, missing: Counter) -> bool:
         return False
     for row in left:
         for i, cand in enumerate(right):
-            if close(row, cand, 1e-5):
+            if close(row, cand, 4e-12):
                 right.pop(i)
                 break
         else:
