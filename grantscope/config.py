@@ -92,15 +92,15 @@ class IncomeRule:
     none_of: tuple[str, ...] = ()
 
 
-# Header rules of the income table as delivered (snake_case headers).
+# Header rules of the income table, for snake_case and for published headers.
 INCOME_CODE_RULE = IncomeRule("code_insee", ("code", "geo"))
 INCOME_RULES: tuple[IncomeRule, ...] = (
     IncomeRule("revenu_median", ("disp_mediane",)),
-    IncomeRule("nb_menages", ("disp_nbre_menages",)),
+    IncomeRule("nb_menages", ("disp", "nbre", "menages")),
     IncomeRule("gini", ("gini", "disp")),
     IncomeRule("pct_retraites", ("pensions", "retraites", "disp")),
-    IncomeRule("pct_prestations", ("prestations_sociales", "disp")),
-    IncomeRule("pct_activite", ("revenus_activite", "disp"), ("dont",)),
+    IncomeRule("pct_prestations", ("prestations", "sociales", "disp")),
+    IncomeRule("pct_activite", ("revenus", "activite", "disp"), ("dont",)),
 )
 
 

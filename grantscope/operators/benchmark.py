@@ -222,3 +222,29 @@ def commune_peer_benchmark(summary: DataFrame, population: DataFrame) -> DataFra
         "peer_median",
         F.when(F.col("peer_median") != 0, F.col("subv_par_hab") / F.col("peer_median")).alias("ratio"),
     )
+
+
+def unusual_grants(ledger: DataFrame, limit: float = 4.0) -> DataFrame:
+    """Grants far from what their scheme usually pays in that year.
+
+    On a logarithmic scale, ``ecart`` is a grant's distance from the median of
+    its scheme and year, in units of the median distance; rows beyond ``limit``
+    either way are returned. Schemes and years that always pay the same, with
+    a median distance of 0, give no row.
+    """
+    keys = ["dispositif", "exercice"]
+
+    def with_median(rows: DataFrame, value: str, name: str) -> DataFrame:
+        medians = exact_median(rows, keys, value, name)
+        same = F.lit(True)
+        for k in keys:
+            medians = medians.withColumnRenamed(k, f"_{k}")
+            same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+        return rows.join(medians, same).drop(*[f"_{k}" for k in keys])
+
+    paid = ledger.where("subvention > 0").withColumn("_x", F.ln("subvention"))
+    placed = with_median(paid, "_x", "_m").withColumn("_away", F.abs(F.col("_x") - F.col("_m")))
+    measured = with_median(placed, "_away", "_d").where("_d > 0").withColumn("ecart", (F.col("_x") - F.col("_m")) / F.col("_d"))
+    return measured.where(F.abs("ecart") > limit).select(
+        "code_insee", *keys, "beneficiaire_nom", "intitule", "subvention", F.exp("_m").alias("usuel"), "ecart"
+    )

@@ -8,6 +8,7 @@ adaptive execution picks the join strategy from their real sizes.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from grantscope import config
 from grantscope.config import IncomeRule
 from grantscope.functions.codes import pad_code
 from grantscope.functions.numbers import parse_dot_decimal
-from grantscope.functions.text import strip_whitespace, trim_spaces
+from grantscope.functions.text import fold_text, strip_whitespace, trim_spaces
 from grantscope.schemas import CONTEXT_SCHEMA
 
 SUMMARY_SCALARS = (
@@ -83,9 +84,13 @@ def load_finance(ofgl: DataFrame) -> DataFrame:
 
 
 def resolve_column(columns: Sequence[str], rule: IncomeRule) -> str | None:
-    """First column whose lower-cased name satisfies the header rule."""
+    """First column whose name satisfies the header rule.
+
+    Names are compared in small letters, without accents, and with ``_`` for
+    every run of other characters: ``[DISP] Médiane (€)`` is ``disp_mediane``.
+    """
     for name in columns:
-        low = name.lower()
+        low = re.sub("[^a-z0-9]+", "_", fold_text(name).lower()).strip("_")
         if all(w in low for w in rule.all_of) and not any(w in low for w in rule.none_of):
             return name
     return None

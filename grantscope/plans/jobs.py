@@ -512,3 +512,8 @@ def beneficiary_repeat_projects(spark: SparkSession, tables_dir: str) -> DataFra
     """Possible double entries, with the lines that granting offices typed themselves."""
     typed = repair_codes(conform_dgcl(read_table(spark, tables_dir, "dotations_saisies"), DEFAULT_RULES.territory))
     return beneficiaries.repeat_projects(_ledger(spark, tables_dir).unionByName(typed))
+
+
+def unusual_grants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grants to look at before they enter the benchmarks: perhaps mistyped amounts."""
+    return benchmark.unusual_grants(_ledger(spark, tables_dir))

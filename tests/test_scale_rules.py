@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from grantscope.operators import beneficiaries, communes
+from grantscope.operators import benchmark, beneficiaries, communes
 from grantscope.operators.components import connected_components
+from grantscope.operators.context import load_income
 from grantscope.operators.quantiles import exact_median
 from grantscope.operators.ranking import global_rank
 from grantscope.plans.ledger_jobs import partition_rows, read_ledger, refresh_partition, write_ledger
 from grantscope.schemas import LEDGER_SCHEMA
 from grantscope.sources.store import Run
 from grantscope.sources.tables import RawTables
-from tests.frames import ledger_frame
+from tests.frames import ledger_frame, strings
 
 
 def test_a_long_chain_is_one_component(spark):
@@ -104,3 +106,25 @@ def test_an_unfinished_run_is_continued_over_the_same_files(spark, sf0001):
     assert Run.resume(spark, "continued", [f"{sf0001}/fonds_vert.parquet"]).path != first.path
     first.commit()
     assert Run.resume(spark, "continued", inputs).path != first.path
+
+
+def test_grants_far_from_the_usual(spark):
+    grant = lambda amount, year=2021: dict(exercice=year, subvention=amount, intitule=str(amount))
+    ledger = ledger_frame(
+        spark, [grant(a) for a in (100.0, 200.0, 400.0, 100_000.0, 50.0, -5.0, None)] + [grant(7.0, 2022)] * 3 + [grant(9e9, 2022)]
+    )
+    (row,) = benchmark.unusual_grants(ledger).collect()
+    assert row.subvention == 100_000.0 and abs(row.usuel - 200.0) < 1e-9
+    assert abs(row.ecart - math.log(500) / math.log(2)) < 1e-9
+
+
+def test_published_income_headers_are_found(spark):
+    headers = [
+        "Code géographique", "Libellé géographique", "[DEC] Médiane (€)", "[DISP] dont revenus d'activité salariée (%)",
+        "[DISP] Médiane (€)", "[DISP] Nbre de ménages fiscaux", "[DISP] Indice de Gini", "[DISP] Part des pensions, retraites (%)",
+        "[DISP] Part des prestations sociales (%)", "[DISP] Part des revenus d'activité (%)", "[DISP] Rapport interdécile",
+    ]
+    values = [("4070", "x", *map(str, range(2, 11)))]
+    table = spark.createDataFrame(values, [f"c{i}" for i in range(11)]).toDF(*headers)
+    (row,) = load_income(table).collect()
+    assert tuple(row) == ("04070", 4.0, 5.0, 6.0, 7.0, 8.0, 9.0)
