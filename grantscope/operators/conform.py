@@ -8,6 +8,8 @@ shuffle of the feed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,8 +91,10 @@ def dgcl_quarantine(dotations: DataFrame, territory=DEFAULT_RULES.territory) ->
     )
 
 
-def conform_dgcl(dotations: DataFrame, territory=DEFAULT_RULES.territory) -> DataFrame:
-    """DGCL grant lines of the territory as ledger rows.
+def conform_dgcl(
+    dotations: DataFrame, territory=DEFAULT_RULES.territory, carry: Sequence[str] = ()
+) -> DataFrame:
+    """DGCL grant lines of the territory as ledger rows, then the ``carry`` columns.
 
     Text is trimmed of Unicode spaces (tabs stay); the scheme is upper-cased
     and the beneficiary kind lower-cased; the code is padded to five and cut
@@ -121,7 +125,8 @@ def conform_dgcl(dotations: DataFrame, territory=DEFAULT_RULES.territory) -> Dat
             parse_comma_decimal(t(F.col("subvention"))),
             parse_comma_decimal(t(F.col("taux"))),
             F.lit("DGCL"),
-        )
+        ),
+        *carry,
     )
 
 
@@ -179,38 +184,50 @@ def fv_in_region(fonds_vert: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> D
     )
 
 
-def fv_placed(
+def fv_with_overrides(
     fonds_vert: DataFrame, merged_overrides: DataFrame, rules: LedgerRules = DEFAULT_RULES
 ) -> DataFrame:
-    """In-region green-fund lines with their final commune code ``_code``.
-
-    An override for the stripped dossier replaces the declared code, even a
-    valid one; otherwise a missing or sentinel code drops the line. The
-    code is padded to five (never cut) and must lie in the territory.
+    """In-region green-fund lines, each with its override's columns as ``_ov_...``.
 
     The placements grow with the data, so no broadcast is forced: the
     planner broadcasts them when their size estimate is under
     ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides
     otherwise.
     """
-    lookup = merged_overrides.select(
-        F.col("dossier").alias("_ov_dossier"), F.col("code_commune").alias("_ov_code")
-    )
+    lookup = merged_overrides.select(*[F.col(c).alias(f"_ov_{c}") for c in merged_overrides.columns])
     fv = fv_in_region(fonds_vert, rules)
-    joined = fv.join(
-        lookup, strip_whitespace(fv["numero_dossier_ds"]) == lookup["_ov_dossier"], "left"
-    )
+    return fv.join(lookup, strip_whitespace(fv["numero_dossier_ds"]) == lookup["_ov_dossier"], "left")
+
+
+def placed_code(override: Column, rules: LedgerRules = DEFAULT_RULES) -> Column:
+    """Commune code of a green-fund line, NULL if it has no place in the territory.
+
+    An override replaces the declared code, even a valid one; otherwise a
+    missing or sentinel code gives no place. The code is padded to five
+    (never cut) and must lie in the territory.
+    """
     declared = strip_whitespace(F.col("code_commune"))
-    usable = declared.isNotNull() & ~declared.isin("", *rules.fv_sentinels)
-    code = pad_code_uncut(F.coalesce(F.col("_ov_code"), declared))
-    keep = (F.col("_ov_code").isNotNull() | usable) & in_territory(code, rules.territory)
-    return joined.where(keep).select(*fonds_vert.columns, code.alias("_code"))
+    usable = F.when(~declared.isin("", *rules.fv_sentinels), declared)
+    code = pad_code_uncut(F.coalesce(override, usable))
+    return F.when(in_territory(code, rules.territory), code)
 
 
-def conform_fonds_vert(
+def fv_placed(
     fonds_vert: DataFrame, merged_overrides: DataFrame, rules: LedgerRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Green-fund lines of the territory as ledger rows, overrides applied.
+    """Green-fund lines with a place in the territory, its code as ``_code``."""
+    lines = fv_with_overrides(fonds_vert, merged_overrides, rules)
+    code = placed_code(F.col("_ov_code_commune"), rules)
+    return lines.where(code.isNotNull()).select(*fonds_vert.columns, code.alias("_code"))
+
+
+def conform_fonds_vert(
+    fonds_vert: DataFrame,
+    merged_overrides: DataFrame,
+    rules: LedgerRules = DEFAULT_RULES,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Green-fund lines of the territory as ledger rows, then the ``carry`` columns.
 
     The committed amount is read the French way and must be finite and
     positive. The beneficiary id is the first of ``siren`` and
@@ -252,7 +269,8 @@ def conform_fonds_vert(
             amount,
             _null("double"),
             F.lit("FONDS_VERT"),
-        )
+        ),
+        *carry,
     )
 
 

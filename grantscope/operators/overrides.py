@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.functions.text import strip_whitespace
 
 
-def merge_overrides(overrides: DataFrame) -> DataFrame:
+def merge_overrides(overrides: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One placement per application number, the latest batch winning.
 
     The dossier is stripped of edge whitespace; ``code_commune`` and
@@ -21,12 +23,14 @@ def merge_overrides(overrides: DataFrame) -> DataFrame:
         strip_whitespace(F.col("dossier")).alias("dossier"),
         F.col("code_commune"),
         F.col("batch").cast("smallint").alias("batch"),
+        *carry,
     ).where(F.col("dossier").isNotNull())
     best = keyed.groupBy("dossier").agg(
-        F.max(F.struct("batch", "code_commune")).alias("w")
+        F.max(F.struct("batch", "code_commune", *carry)).alias("w")
     )
     return best.select(
         "dossier",
         F.col("w.code_commune").alias("code_commune"),
         F.col("w.batch").alias("batch"),
+        *[F.col(f"w.{c}").alias(c) for c in carry],
     )

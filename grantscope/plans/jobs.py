@@ -14,10 +14,13 @@ from grantscope.config import DEFAULT_RULES
 from grantscope.operators import (
     benchmark,
     beneficiaries,
+    cofunding,
     communes,
     context,
     documents,
+    likeness,
     reports,
+    revisions,
     search,
     stats,
 )
@@ -517,3 +520,44 @@ def beneficiary_repeat_projects(spark: SparkSession, tables_dir: str) -> DataFra
 def unusual_grants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grants to look at before they enter the benchmarks: perhaps mistyped amounts."""
     return benchmark.unusual_grants(_ledger(spark, tables_dir))
+
+
+# ---------------------------------------------------- feeds beside each other
+
+
+def _green_fund_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _raw(spark, tables_dir)
+    return cofunding.green_fund_projects(raw.fonds_vert, merge_overrides(raw.dossier_overrides))
+
+
+def prior_funding_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each green-fund project's commune and beneficiary already received elsewhere."""
+    return cofunding.prior_funding(_green_fund_projects(spark, tables_dir), _ledger(spark, tables_dir))
+
+
+def cofunded_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Green-fund projects that another feed seems to fund too, by their titles."""
+    return cofunding.cofunded_projects(_green_fund_projects(spark, tables_dir), _ledger(spark, tables_dir))
+
+
+def release_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What later releases of the feeds added, so that published totals can be explained."""
+    return revisions.release_changes(_raw(spark, tables_dir))
+
+
+def override_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How manual placements shift green-fund money between communes."""
+    raw = _raw(spark, tables_dir)
+    return revisions.override_impact(raw.fonds_vert, raw.dossier_overrides)
+
+
+def similar_communes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten communes to compare each funded one with fairly."""
+    raw = _raw(spark, tables_dir)
+    finance = context.load_finance(raw.ofgl_communes)
+    measures = likeness.comparable_communes(
+        finance, context.pivot_finances(finance), context.load_income(raw.filosofi_revenus)
+    )
+    return likeness.similar_communes(
+        _store(spark, "similar_communes", measures, "comparable_communes"), _summary(spark, tables_dir)
+    )
