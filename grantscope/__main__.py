@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import argparse
 
-from grantscope.plans.refresh import full_refresh
+from grantscope.plans.refresh import full_refresh, published_refresh
 from grantscope.session import get_session
 
 
 def main() -> None:
     p = argparse.ArgumentParser(description="Rebuild the grant ledger and all its outputs.")
-    p.add_argument("tables_dir", help="folder holding the raw Parquet tables")
+    p.add_argument("tables_dir", help="folder holding the raw tables")
+    p.add_argument("--published", action="store_true", help="the folder holds the published text files, not Parquet")
     p.add_argument("--out", help="output root (default: the session's spark.checkpoint.dir)")
     p.add_argument("--master", help="Spark master, e.g. local[8]")
     args = p.parse_args()
     spark = get_session(args.master)
-    full_refresh(spark, args.tables_dir, args.out).orderBy("metric").show(100, truncate=False)
+    refresh = published_refresh if args.published else full_refresh
+    refresh(spark, args.tables_dir, args.out).orderBy("metric").show(100, truncate=False)
 
 
 if __name__ == "__main__":

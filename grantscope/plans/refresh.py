@@ -20,6 +20,7 @@ from grantscope.operators.reports import load_audit
 from grantscope.plans.jobs import build_beneficiary_index
 from grantscope.plans.ledger_jobs import build_and_store_ledger
 from grantscope.schemas import CONTEXT_SCHEMA
+from grantscope.sources.published import published_tables
 from grantscope.sources.store import Run
 from grantscope.sources.tables import RawTables
 
@@ -93,9 +94,6 @@ def run_full_refresh(spark: SparkSession, raw: RawTables, run: Run) -> DataFrame
         context.pivot_finances(finance),
         income,
     )
-    run.write(ctx, "commune_context")
-    commune_context = run.read("commune_context", CONTEXT_SCHEMA)
-
     audit = load_audit(
         raw.dotations,
         raw.fonds_vert,
@@ -105,9 +103,10 @@ def run_full_refresh(spark: SparkSession, raw: RawTables, run: Run) -> DataFrame
         population,
         income,
     )
+    run.write_all({"commune_context": ctx, "load_audit": audit})
+    commune_context = run.read("commune_context", CONTEXT_SCHEMA)
     serving = {f"serving/{n}": df for n, df in serving_datasets(ledger, commune_context).items()}
     run.write_all(serving, fmt="json")
-    run.write(audit, "load_audit")
     run.commit()
     return run.read("load_audit")
 
@@ -118,6 +117,11 @@ def full_refresh(spark: SparkSession, tables_dir: str, root: str | None = None)
     return run_full_refresh(spark, raw, Run.start(spark, "full_refresh", root))
 
 
+def published_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Rebuild everything from the files as their publishers deliver them; the load audit."""
+    return run_full_refresh(spark, published_tables(spark, folder), Run.start(spark, "published_refresh", root))
+
+
 def serving_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the ledger and context, then write the seven serving datasets."""
     raw = RawTables.load(spark, tables_dir)

@@ -35,22 +35,24 @@ def write_delimited(df: DataFrame, path: str, sep: str = ";") -> None:
 def read_delimited(
     spark: SparkSession,
     path: str,
-    columns: Sequence[str],
+    columns: Sequence[str] | None = None,
     sep: str = ";",
     multiline: bool = True,
     on_bad: str = "DROPMALFORMED",
 ) -> DataFrame:
     """Read delimited text with every column as a string.
 
-    The schema is given, so nothing is inferred (``007`` stays ``007``).
+    Without ``columns``, the file's header names them. No type is inferred
+    (``007`` stays ``007``).
     ``multiline`` keeps quoted values with line breaks whole; such files
     cannot be split inside, so a large feed should arrive as many files.
     Ragged rows are dropped by default.
     """
-    schema = StructType([StructField(c, StringType(), True) for c in columns])
+    reader = spark.read
+    if columns is not None:
+        reader = reader.schema(StructType([StructField(c, StringType(), True) for c in columns]))
     return (
-        spark.read.schema(schema)
-        .option("header", True)
+        reader.option("header", True)
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
@@ -66,7 +68,7 @@ def read_delimited(
 def read_vintages(
     spark: SparkSession,
     paths: dict[int, str],
-    columns: dict[int, Sequence[str]],
+    columns: dict[int, Sequence[str]] | None = None,
     aliases: dict[int, dict[str, str]] | None = None,
     sep: str = ",",
     multiline: bool = True,
@@ -74,15 +76,15 @@ def read_vintages(
 ) -> DataFrame:
     """Read one delimited file per vintage into one table with a ``vintage`` column.
 
-    Each year's file is read with its own header layout (``columns``), its
-    drifting column names are mapped by ``aliases`` and the year is stamped;
+    Each year's file is read with its own header layout (``columns``, else
+    the file's header), its drifting column names are mapped by ``aliases`` and the year is stamped;
     the years are then unioned by name, a column missing from a year
     reading as NULL. Ragged rows are kept by default, as the green-fund
     files need.
     """
     out = None
     for year in sorted(paths):
-        df = read_delimited(spark, paths[year], columns[year], sep, multiline, on_bad)
+        df = read_delimited(spark, paths[year], columns and columns[year], sep, multiline, on_bad)
         renames = (aliases or {}).get(year, {})
         if renames:
             df = df.withColumnsRenamed(renames)

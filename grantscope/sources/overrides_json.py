@@ -48,8 +48,8 @@ def write_overrides_object(overrides: DataFrame, path: str) -> None:
     )
     (
         body.unionByName(braces)
-        .orderBy("_part", "_key")
-        .coalesce(1)
+        .repartition(1)
+        .sortWithinPartitions("_part", "_key")
         .select("value")
         .write.mode("errorifexists")
         .text(path)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from grantscope.plans import jobs
 from grantscope.sources.delimited import read_delimited, write_delimited
-from grantscope.sources.overrides_json import read_overrides_object, write_overrides_object
+from grantscope.sources.overrides_json import OVERRIDE_TABLE_DDL, read_overrides_object, write_overrides_object
+from grantscope.sources.published import SEPARATORS, published_tables
 from grantscope.sources.tables import read_table
 
 
@@ -89,3 +90,23 @@ def test_vintages_map_drifting_columns(spark):
     )
     rows = sorted((r.vintage, r.dossier, r.measure, r.montant, r.extra) for r in df.collect())
     assert rows == [(2023, "1", "Mesure A", "1 000,5", None), (2024, "2", "Mesure B", "7", "x")]
+
+
+def test_published_files_become_raw_tables(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # invented files: dirty texts, and a column that only one year has
+    texts = ['  a;b, "c"\r\nd ', "\t", '"', "\\", "é\rf"]
+    for name in ("ademe_aides", "anct_zonages", "ofgl_communes", "filosofi_revenus", "dotations/2021", "fonds_vert/fv_2023.csv"):
+        table = spark.createDataFrame([(t, "0" + str(i)) for i, t in enumerate(texts)], "x string, id string")
+        write_delimited(table, f"{folder}/{name}", SEPARATORS[name.split("/")[0]])
+    write_delimited(spark.createDataFrame([("n", "9")], "y string, id string"), f"{folder}/fonds_vert/fv_2024.csv", ",")
+    raw = published_tables(spark, folder)
+    for name in SEPARATORS:
+        rows = getattr(raw, name).where("id <> '9'").orderBy("id").collect()
+        assert [r.x for r in rows] == texts, name
+    assert {(r.vintage, r.y) for r in raw.fonds_vert.select("vintage", "y").collect()} == {(2023, None), (2024, "n")}
+    assert raw.dossier_overrides.count() == 0
+    placed = spark.createDataFrame([("1", "04070", None, "x", None, None)], OVERRIDE_TABLE_DDL)
+    write_overrides_object(placed, f"{folder}/overrides/2023.json")
+    (row,) = published_tables(spark, folder).dossier_overrides.collect()
+    assert (row.dossier, row.code_commune, row.batch) == ("1", "04070", 2023)
