@@ -18,6 +18,7 @@ from grantscope.operators import (
     communes,
     context,
     documents,
+    green_spending,
     likeness,
     reports,
     revisions,
@@ -561,3 +562,11 @@ def similar_communes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return likeness.similar_communes(
         _store(spark, "similar_communes", measures, "comparable_communes"), _summary(spark, tables_dir)
     )
+
+
+def green_project_tagging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """DGCL investments that seem to serve a green-fund measure, by their titles."""
+    investments = _ledger(spark, tables_dir).where(F.col("source") == "DGCL")
+    return green_spending.green_investments(
+        green_spending.labelled_titles(_raw(spark, tables_dir).fonds_vert), investments
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from grantscope.operators import cofunding, comparison_sql as S, likeness
+from grantscope.operators import cofunding, comparison_sql as S, green_spending, likeness
 from grantscope.plans import jobs
 from tests.compare import assert_same, duck
 from tests.frames import ledger_frame
@@ -51,3 +51,21 @@ def test_nearest_communes_do_not_depend_on_blocks(spark, monkeypatch):
     assert sorted(likeness.similar_communes(measures, funded, 3).collect()) == whole
     assert len(whole) == 36
     assert likeness.similar_communes(measures.limit(1), funded, 3).count() == 0
+
+
+def test_held_out_titles_find_their_measure(spark):
+    # invented titles: each measure has its own works, and both share words with ordinary projects
+    works = {"Nature": ["plantation de haies", "renaturation du ruisseau"], "Sobriété": ["éclairage LED", "isolation des combles"]}
+    places = ["école", "mairie", "stade", "parc", "gymnase", "crèche", "marché", "port", "pont", "halle"]
+    green = [(m, f"{w} {p}") for m, texts in works.items() for w in texts for p in places[:7] for _ in range(2)]
+    labelled = green_spending.labelled_titles(
+        spark.createDataFrame([(2024, m, t) for m, t in green] + [(2024, "", "haies"), (2024, "Nature", None)],
+                              "vintage smallint, demarche string, nom_du_projet string")
+    )
+    held_out = {f"{w.upper()} - {p}": m for m, texts in works.items() for w in texts for p in places[7:]}
+    usual = [f"{work} {p}" for work in ("réfection de toiture", "extension") for p in places] * 20
+    ledger = ledger_frame(spark, [dict(intitule=t) for t in [*held_out, *usual, None, "?"]])
+    found = green_spending.green_investments(labelled, ledger).collect()
+    assert {r.intitule: r.mesure for r in found} == held_out
+    assert len(found) == len(held_out)
+    assert green_spending.green_investments(labelled.limit(0), ledger).count() == 0
