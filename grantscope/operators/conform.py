@@ -92,7 +92,7 @@ def dgcl_quarantine(dotations: DataFrame, territory=DEFAULT_RULES.territory) ->
 
 
 def conform_dgcl(
-    dotations: DataFrame, territory=DEFAULT_RULES.territory, carry: Sequence[str] = ()
+    dotations: DataFrame, territory=DEFAULT_RULES.territory, carry: Sequence[str | Column] = ()
 ) -> DataFrame:
     """DGCL grant lines of the territory as ledger rows, then the ``carry`` columns.
 
@@ -225,7 +225,7 @@ def conform_fonds_vert(
     fonds_vert: DataFrame,
     merged_overrides: DataFrame,
     rules: LedgerRules = DEFAULT_RULES,
-    carry: Sequence[str] = (),
+    carry: Sequence[str | Column] = (),
 ) -> DataFrame:
     """Green-fund lines of the territory as ledger rows, then the ``carry`` columns.
 
@@ -300,8 +300,10 @@ def ademe_kept(ademe: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFram
     return ademe.where(keep).select("*", ident.alias("_id"), amount.alias("_amount"))
 
 
-def conform_ademe(ademe: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
-    """Agency aid lines granted to communes of the territory, as ledger rows.
+def conform_ademe(
+    ademe: DataFrame, rules: LedgerRules = DEFAULT_RULES, carry: Sequence[str | Column] = ()
+) -> DataFrame:
+    """Agency aid lines to communes of the territory as ledger rows, then the ``carry`` columns.
 
     The commune code is decoded from the beneficiary's SIREN with
     ``rules.ademe_layout`` (see ``commune_from_siren``); the year is that of
@@ -324,5 +326,6 @@ def conform_ademe(ademe: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataF
             F.col("_amount"),
             _null("double"),
             F.lit("ADEME"),
-        )
+        ),
+        *carry,
     )

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope import config
 from grantscope.config import DEFAULT_RULES, LedgerRules
-from grantscope.functions.codes import commune_from_siren, pad_code_uncut
-from grantscope.functions.dates import is_iso_date
+from grantscope.functions.codes import pad_code_uncut
 from grantscope.functions.numbers import (
     money_sum,
     money_sum0,
@@ -19,12 +20,10 @@ from grantscope.functions.numbers import (
 from grantscope.functions.text import strip_whitespace, trim_spaces
 from grantscope.operators.conform import (
     ademe_kept,
-    conform_fonds_vert,
-    dgcl_reject_reason,
     fv_measure,
     fv_placed,
 )
-from grantscope.operators.ledger import district_rule
+from grantscope.operators.ledger import code_repairs
 from grantscope.schemas import LEDGER_COLUMNS
 
 
@@ -183,103 +182,46 @@ def _metric_rows(*pairs: tuple[Column | str, Column]) -> Column:
     return F.array(*[F.struct(*_metric(n, v)) for n, v in pairs])
 
 
-def _repairs(code: Column, source: str, name: Column) -> list[tuple[str, Column]]:
-    rules = [
-        ("repaired.84000", code == config.CITY_CODE_FIX[0]),
-        ("repaired.district", district_rule(code)),
-    ]
-    if source == "ADEME":
-        marseille = (code == config.ADEME_CITY_WRONG) & F.coalesce(
-            F.lower(name).contains(config.ADEME_CITY_NAME), F.lit(False)
-        )
-        rules.append(("repaired.ademe_marseille", marseille))
-    return rules
-
-
 def load_audit(
+    traced_ledger: DataFrame,
+    quarantine: DataFrame,
     dotations: DataFrame,
     fonds_vert: DataFrame,
-    ademe: DataFrame,
     merged_overrides: DataFrame,
     zonages: DataFrame,
     population: DataFrame,
     income: DataFrame,
-    rules: LedgerRules = DEFAULT_RULES,
 ) -> DataFrame:
     """One ledger load as (metric, value) rows.
 
     Lines loaded per feed and file, overrides available, rows changed by
     each code repair, quarantined lines, defaulted agency years and context
-    coverage. Each feed is read once: its rows are counted by file, every
-    partial count becomes (metric, value) rows, and one final aggregation
-    adds them up by metric.
+    coverage. Lines are counted from the stored ledger and its trace
+    columns, so the feeds aren't parsed again; only their ``vintage`` is
+    read, to name files that gave no line.
     """
-    t = trim_spaces
-    code = t(F.col("beneficiaire_code_insee"))
-    located = (
-        code.isNotNull() & (code != "") & F.substring(F.lpad(code, 5, "0"), 1, 2).isin(list(rules.territory))
-    )
-    kept = located & dgcl_reject_reason().isNull()
-    dgcl_code = F.lpad(code, 5, "0")
-    dgcl = dotations.groupBy("vintage").agg(
-        F.count_if(kept).alias("_loaded"),
-        F.count_if(located & dgcl_reject_reason().isNotNull()).alias("_quarantined"),
-        *[F.count_if(kept & cond).alias(f"_r{i}") for i, (_, cond) in enumerate(_repairs(dgcl_code, "DGCL", F.lit(None)))],
-    )
-    dgcl_rows = dgcl.select(
-        F.explode(
-            _metric_rows(
-                (F.concat(F.lit("loaded.DGCL."), F.col("vintage").cast("string")), F.col("_loaded")),
-                ("quarantined", F.col("_quarantined")),
-                *[(name, F.col(f"_r{i}")) for i, (name, _) in enumerate(_repairs(dgcl_code, "DGCL", F.lit(None)))],
-            )
-        ).alias("m")
+    source = F.col("source")
+    loaded = F.when(source == "ADEME", F.lit("loaded.ADEME")).otherwise(
+        F.concat(F.lit("loaded."), source, F.lit("."), F.col("vintage").cast("string"))
     )
-
-    fv = conform_fonds_vert(fonds_vert, merged_overrides, rules)
-    fv_code = F.col("code_insee")
-    fv_counts = fv.groupBy("exercice").agg(
-        F.count(F.lit(1)).alias("_loaded"),
-        *[F.count_if(cond).alias(f"_r{i}") for i, (_, cond) in enumerate(_repairs(fv_code, "FONDS_VERT", F.lit(None)))],
-    )
-    fv_rows = fv_counts.select(
-        F.explode(
-            _metric_rows(
-                (F.concat(F.lit("loaded.FONDS_VERT."), F.col("exercice").cast("string")), F.col("_loaded")),
-                *[(name, F.col(f"_r{i}")) for i, (name, _) in enumerate(_repairs(fv_code, "FONDS_VERT", F.lit(None)))],
-            )
-        ).alias("m")
-    )
-    fv_files = fonds_vert.select(
-        F.explode(
-            _metric_rows((F.concat(F.lit("loaded.FONDS_VERT."), F.col("vintage").cast("string")), F.lit(0)))
-        ).alias("m")
-    ).distinct()
-
-    ad = ademe_kept(ademe, rules)
-    ad_code = commune_from_siren(F.col("_id"), rules.ademe_layout)
-    ad_name = t(F.col("nomBeneficiaire"))
-    ad_repairs = _repairs(ad_code, "ADEME", ad_name)
-    ad_counts = ad.agg(
-        F.count(F.lit(1)).alias("_loaded"),
-        F.count_if(~is_iso_date(t(F.col("dateConvention")))).alias("_defaulted"),
-        *[F.count_if(cond).alias(f"_r{i}") for i, (_, cond) in enumerate(ad_repairs)],
-    )
-    ad_rows = ad_counts.select(
-        F.explode(
-            _metric_rows(
-                ("loaded.ADEME", F.col("_loaded")),
-                ("ademe.default_year", F.col("_defaulted")),
-                *[(name, F.col(f"_r{i}")) for i, (name, _) in enumerate(ad_repairs)],
+    lines = (
+        traced_ledger.groupBy("source", "vintage", "repair", "assumed_year")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(
+            F.inline(
+                _metric_rows(
+                    (loaded, F.col("n")),
+                    (F.concat(F.lit("repaired."), F.col("repair")), F.col("n")),
+                    ("ademe.default_year", F.when(F.col("assumed_year"), F.col("n"))),
+                )
             )
-        ).alias("m")
+        )
+        .where("metric IS NOT NULL")
     )
 
-    spark = dotations.sparkSession
-    fixed = spark.createDataFrame(
-        [(m, 0) for m in ("quarantined", "repaired.84000", "repaired.district", "repaired.ademe_marseille")],
-        "metric string, value bigint",
-    )
+    def files(feed: DataFrame, name: str) -> DataFrame:
+        vintages = feed.select("vintage").distinct()
+        return vintages.select(*_metric(F.concat(F.lit(f"loaded.{name}."), F.col("vintage").cast("string")), F.lit(0)))
 
     def count_of(df: DataFrame, name: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("_n")).select(*_metric(name, F.col("_n")))
@@ -288,12 +230,13 @@ def load_audit(
         d = df.groupBy("code_insee").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1)
         return count_of(d, name)
 
+    always = ["loaded.ADEME", "ademe.default_year", *(f"repaired.{name}" for name, _, _ in code_repairs(F.col("code_insee")))]
     parts = [
-        dgcl_rows.select("m.*"),
-        fv_rows.select("m.*"),
-        fv_files.select("m.*"),
-        ad_rows.select("m.*"),
-        fixed,
+        lines,
+        files(dotations, "DGCL"),
+        files(fonds_vert, "FONDS_VERT"),
+        traced_ledger.sparkSession.createDataFrame([(m, 0) for m in always], "metric string, value bigint"),
+        count_of(quarantine, "quarantined"),
         count_of(merged_overrides, "overrides"),
         count_of(zonages, "zonages.rows"),
         count_of(population, "population.communes"),
@@ -301,10 +244,7 @@ def load_audit(
         dup_codes(zonages, "zonages.duplicate_codes"),
         dup_codes(income, "filosofi.duplicate_codes"),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("metric").agg(F.sum("value").cast("bigint").alias("value"))
+    return reduce(DataFrame.unionByName, parts).groupBy("metric").agg(F.sum("value").cast("bigint").alias("value"))
 
 
 def _programme_rollup(summary: DataFrame, flags: DataFrame, labels: list[tuple[str, str]], name: str) -> DataFrame:

@@ -29,8 +29,8 @@ from grantscope.operators.conform import conform_ademe, conform_dgcl, conform_fo
 from grantscope.operators.ledger import repair_codes
 from grantscope.operators.overrides import merge_overrides
 from grantscope.operators.placement import locate_unplaced
-from grantscope.plans.ledger_jobs import stored_ledger
-from grantscope.schemas import CONTEXT_SCHEMA
+from grantscope.plans.ledger_jobs import read_traced_ledger, stored_ledger, stored_ledger_run
+from grantscope.schemas import CONTEXT_SCHEMA, QUARANTINE_SCHEMA
 from grantscope.sources.delimited import read_delimited, write_delimited
 from grantscope.sources.overrides_json import read_overrides_object, write_overrides_object
 from grantscope.sources.store import Run
@@ -231,21 +231,19 @@ def frequent_beneficiaries_approx(spark: SparkSession, tables_dir: str) -> DataF
 
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
-    audit = _audit(raw)
-    return _store(spark, "load_audit", audit, "load_audit")
-
-
-def _audit(raw: RawTables) -> DataFrame:
+    stored = stored_ledger_run(spark, tables_dir)
     finance = context.load_finance(raw.ofgl_communes)
-    return reports.load_audit(
+    audit = reports.load_audit(
+        read_traced_ledger(spark, f"{stored}/ledger"),
+        spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{stored}/quarantine"),
         raw.dotations,
         raw.fonds_vert,
-        raw.ademe_aides,
         merge_overrides(raw.dossier_overrides),
         context.load_zonages(raw.anct_zonages),
         context.commune_population(finance),
         context.load_income(raw.filosofi_revenus),
     )
+    return _store(spark, "load_audit", audit, "load_audit")
 
 
 def commune_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,17 +18,9 @@ from grantscope.config import DEFAULT_RULES, LedgerRules
 from grantscope.functions import codes, dates, numbers, text
 from grantscope.operators import conform, overrides
 from grantscope.operators import ledger as ledger_operators
-from grantscope.operators.conform import (
-    conform_ademe,
-    conform_dgcl,
-    conform_fonds_vert,
-    dgcl_quarantine,
-    enforce_ledger,
-    to_ledger,
-)
-from grantscope.operators.ledger import build_ledger, build_ledger_corrected, repair_codes, union_feeds
-from grantscope.operators.overrides import merge_overrides
-from grantscope.schemas import LEDGER_PARTITIONS, LEDGER_SCHEMA, QUARANTINE_SCHEMA
+from grantscope.operators.conform import dgcl_quarantine, enforce_ledger
+from grantscope.operators.ledger import build_ledger_corrected, build_traced_ledger, traced_feed
+from grantscope.schemas import LEDGER_PARTITIONS, LEDGER_SCHEMA, QUARANTINE_SCHEMA, TRACED_LEDGER_SCHEMA
 from grantscope.sources.store import Run, input_fingerprint, latest_committed_run, shared_root
 from grantscope.sources.tables import GRANT_TABLES, RawTables, table_path
 
@@ -53,6 +45,11 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(path).select(*LEDGER_SCHEMA.fieldNames())
 
 
+def read_traced_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """A stored ledger with the columns that trace each row."""
+    return spark.read.schema(TRACED_LEDGER_SCHEMA).parquet(path).select(*TRACED_LEDGER_SCHEMA.fieldNames())
+
+
 def build_and_store_ledger(
     spark: SparkSession,
     raw: RawTables,
@@ -67,7 +64,7 @@ def build_and_store_ledger(
     fails the load before the run is committed.
     """
     tables = {
-        "ledger": in_even_files(build_ledger(raw, rules)),
+        "ledger": in_even_files(build_traced_ledger(raw, rules)),
         "quarantine": dgcl_quarantine(raw.dotations, rules.territory),
         **(extra or {}),
     }
@@ -114,12 +111,17 @@ def stored_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stored_ledger_path(spark: SparkSession, tables_dir: str) -> str:
     """Folder of the stored ledger of the current inputs, building it if needed."""
+    return f"{stored_ledger_run(spark, tables_dir)}/ledger"
+
+
+def stored_ledger_run(spark: SparkSession, tables_dir: str) -> str:
+    """Folder that holds the current ledger and its quarantine, building them if needed."""
     key = ledger_key(spark, tables_dir)
     found = latest_committed_run(spark, f"{shared_root(spark)}/ledger/{key}")
     if found is None:
         ledger_build(spark, tables_dir)
         found = latest_committed_run(spark, f"{shared_root(spark)}/ledger/{key}")
-    return f"{found}/ledger"
+    return found
 
 
 def ledger_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,27 +146,13 @@ def partition_rows(
     raw: RawTables, source: str, exercice: int, rules: LedgerRules = DEFAULT_RULES
 ) -> DataFrame:
     """The rows that the ledger build would produce now for one partition."""
-    merged = merge_overrides(raw.dossier_overrides)
-    feeds = {
-        "DGCL": lambda: conform_dgcl(raw.dotations, rules.territory),
-        "FONDS_VERT": lambda: conform_fonds_vert(raw.fonds_vert, merged, rules),
-        "ADEME": lambda: conform_ademe(raw.ademe_aides, rules),
-    }
-    if source not in feeds:
-        raise ValueError(f"unknown source {source!r}")
-    rows = to_ledger(repair_codes(union_feeds(feeds[source]())))
-    return rows.where(F.col("exercice") == exercice)
+    return traced_feed(raw, source, rules).where(F.col("exercice") == exercice)
 
 
 def refresh_partition(
-    spark: SparkSession,
-    raw: RawTables,
-    ledger_path: str,
-    source: str,
-    exercice: int,
-    rules: LedgerRules = DEFAULT_RULES,
+    run: Run, raw: RawTables, source: str, exercice: int, rules: LedgerRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Replace one (source, exercice) partition of a stored ledger in place.
+    """Replace one (source, exercice) partition of the ledger that ``run`` wrote.
 
     The partition's own folder is overwritten, with an empty table if it has
     no rows any more; every other partition keeps its files. Rerunning gives
@@ -173,8 +161,8 @@ def refresh_partition(
     fresh = partition_rows(raw, source, exercice, rules).drop(*LEDGER_PARTITIONS)
     values = dict(source=source, exercice=exercice)
     folder = "/".join(f"{c}={values[c]}" for c in LEDGER_PARTITIONS)
-    fresh.hint("rebalance").write.mode("overwrite").parquet(f"{ledger_path}/{folder}")
-    return read_ledger(spark, ledger_path)
+    run.replace(fresh.hint("rebalance"), f"ledger/{folder}")
+    return read_ledger(run.spark, run.table("ledger"))
 
 
 def ledger_partition_refresh(
@@ -184,6 +172,6 @@ def ledger_partition_refresh(
     raw = RawTables.load(spark, tables_dir, context=False)
     run = Run.start(spark, "ledger_partition_refresh")
     build_and_store_ledger(spark, raw, run)
-    ledger = refresh_partition(spark, raw, run.table("ledger"), source, exercice)
+    ledger = refresh_partition(run, raw, source, exercice)
     run.commit()
     return ledger

@@ -18,8 +18,8 @@ from grantscope.operators import benchmark, communes, context, documents, stats
 from grantscope.operators.overrides import merge_overrides
 from grantscope.operators.reports import load_audit
 from grantscope.plans.jobs import build_beneficiary_index
-from grantscope.plans.ledger_jobs import build_and_store_ledger
-from grantscope.schemas import CONTEXT_SCHEMA
+from grantscope.plans.ledger_jobs import build_and_store_ledger, read_traced_ledger
+from grantscope.schemas import CONTEXT_SCHEMA, QUARANTINE_SCHEMA
 from grantscope.sources.published import published_tables
 from grantscope.sources.store import Run
 from grantscope.sources.tables import RawTables
@@ -95,9 +95,10 @@ def run_full_refresh(spark: SparkSession, raw: RawTables, run: Run) -> DataFrame
         income,
     )
     audit = load_audit(
+        read_traced_ledger(spark, run.table("ledger")),
+        run.read("quarantine", QUARANTINE_SCHEMA),
         raw.dotations,
         raw.fonds_vert,
-        raw.ademe_aides,
         merge_overrides(raw.dossier_overrides),
         zonages,
         population,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -19,6 +20,7 @@ _TYPES: dict[str, DataType] = {
     "bigint": LongType(),
     "double": DoubleType(),
     "string": StringType(),
+    "boolean": BooleanType(),
 }
 
 
@@ -39,6 +41,10 @@ LEDGER_DDL = (
 LEDGER_SCHEMA = schema_of(LEDGER_DDL)
 LEDGER_COLUMNS = tuple(LEDGER_SCHEMA.fieldNames())
 
+# Stored beside each ledger row, for audits: the year of the file it came from,
+# the repair of its commune code, and whether its year was assumed.
+TRACED_LEDGER_SCHEMA = schema_of(LEDGER_DDL + ", vintage smallint, repair string, assumed_year boolean")
+
 # The ledger is stored partitioned by feed and fiscal year.
 LEDGER_PARTITIONS = ("source", "exercice")
 

@@ -3,7 +3,8 @@
 Every job run writes its tables under a fresh folder of its own,
 ``<root>/<job>/<run id>/<table>``, and marks the run complete last, so a run
 stopped part-way is never mistaken for a finished one and a rerun never
-mixes with earlier output. Nothing outside the run's own folder is removed.
+mixes with earlier output. Only what a run wrote itself can be replaced or
+removed, and only while it lasts.
 
 The root is the shared folder that the session names in
 ``spark.checkpoint.dir``; on a cluster that setting must point at storage
@@ -62,12 +63,13 @@ class Run:
     spark: SparkSession
     path: str
     run_id: str
+    new: bool = False
 
     @classmethod
     def start(cls, spark: SparkSession, job: str, root: str | None = None) -> Run:
         base = (root or shared_root(spark)).rstrip("/")
         run_id = new_run_id()
-        return cls(spark, f"{base}/{job}/{run_id}", run_id)
+        return cls(spark, f"{base}/{job}/{run_id}", run_id, new=True)
 
     @classmethod
     def resume(cls, spark: SparkSession, job: str, inputs: list[str]) -> Run:
@@ -105,6 +107,21 @@ class Run:
         writer.save(path)
         return path
 
+    def replace(self, df: DataFrame, name: str) -> None:
+        """Write a table, or a partition's folder, over what this run wrote there."""
+        self._check_new()
+        df.write.mode("overwrite").parquet(self.table(name))
+
+    def discard(self) -> None:
+        """Remove everything this run wrote; DataFrames read from it stop working."""
+        self._check_new()
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def _check_new(self) -> None:
+        if not self.new:
+            raise ValueError(f"{self.path} was written by an earlier run, which is never changed")
+
     def write_all(self, tables: dict[str, DataFrame], fmt: str = "parquet", partition_by: dict | None = None) -> None:
         """Write independent tables concurrently, one Spark job per table.
 

@@ -1,9 +1,10 @@
 """Idempotent sinks for streaming aggregations.
 
 An aggregation in ``update`` mode emits, per micro-batch, the keys whose
-totals changed. ``UpsertLog`` stores each batch's rows under its batch id;
-a batch replayed after a failure rewrites exactly its own folder, and the
-current table is, per key, the row of the greatest batch id. Because the
+totals changed. ``UpsertLog`` stores each batch's rows under its batch id, each
+attempt in a folder of its own: a batch replayed after a failure is read from
+its first complete attempt. The current table is, per key, the row of the
+greatest batch id. Because the
 state store restarts from the checkpoint, a replayed batch emits the same
 rows, so nothing is lost or counted twice.
 
@@ -14,6 +15,7 @@ instead of every batch ever written.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,56 +41,50 @@ class UpsertLog:
         jvm, fs = self._fs(spark)
         return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS"))
 
-    def _ids(self, spark: SparkSession, sub: str, prefix: str) -> list[int]:
+    def _stored(self, spark: SparkSession, kind: str) -> dict[int, str]:
+        """Folder of one complete copy of each batch or snapshot, by batch id."""
         jvm, fs = self._fs(spark)
-        folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{sub}")
-        if not fs.exists(folder):
-            return []
-        ids = []
-        for st in fs.listStatus(folder):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith(prefix):
-                if self._complete(spark, f"{self.path}/{sub}/{name}"):
-                    ids.append(int(name[len(prefix):]))
-        return sorted(ids)
-
-    def _batch_dir(self, batch_id: int) -> str:
-        return f"{self.path}/batches/batch_id={batch_id}"
-
-    def _snapshot_dir(self, upto: int) -> str:
-        return f"{self.path}/snapshots/upto={upto}"
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{kind}")
+        names = sorted(st.getPath().getName() for st in fs.listStatus(folder)) if fs.exists(folder) else []
+        found: dict[int, str] = {}
+        for name in names:
+            number, path = int(name.split("-")[0]), f"{self.path}/{kind}/{name}"
+            if number not in found and self._complete(spark, path):
+                found[number] = path
+        return found
+
+    def _store(self, df: DataFrame, kind: str, number: int) -> None:
+        df.write.parquet(f"{self.path}/{kind}/{number}-{uuid.uuid4().hex[:8]}")
 
     # -- sink and readers ----------------------------------------------------
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` target: store one batch's changed rows."""
         spark = df.sparkSession
-        if not self._complete(spark, self._batch_dir(batch_id)):
-            df.select(*self.columns).write.mode("overwrite").parquet(self._batch_dir(batch_id))
-        snaps = self._ids(spark, "snapshots", "upto=")
-        last = snaps[-1] if snaps else -1
-        if batch_id - last >= self.snapshot_every:
+        if batch_id not in self._stored(spark, "batches"):
+            self._store(df.select(*self.columns), "batches", batch_id)
+        if batch_id - max(self._stored(spark, "snapshots"), default=-1) >= self.snapshot_every:
             self.snapshot(spark, batch_id)
 
     def snapshot(self, spark: SparkSession, upto: int) -> None:
         """Write the current table as of batch ``upto``; an existing one is kept."""
-        if self._complete(spark, self._snapshot_dir(upto)):
-            return
-        self.current(spark, upto).write.mode("overwrite").parquet(self._snapshot_dir(upto))
+        if upto not in self._stored(spark, "snapshots"):
+            self._store(self.current(spark, upto), "snapshots", upto)
 
     def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         """The latest row of every key (as of batch ``upto`` when given)."""
-        snaps = [s for s in self._ids(spark, "snapshots", "upto=") if upto is None or s <= upto]
-        base = snaps[-1] if snaps else -1
-        batches = [b for b in self._ids(spark, "batches", "batch_id=") if b > base and (upto is None or b <= upto)]
+
+        def wanted(kind: str) -> dict[int, str]:
+            return {n: path for n, path in self._stored(spark, kind).items() if upto is None or n <= upto}
+
+        snapshots = wanted("snapshots")
+        base = max(snapshots, default=-1)
+        sources = {n: path for n, path in wanted("batches").items() if n > base}
+        if snapshots:
+            sources[base] = snapshots[base]
         parts = [
-            spark.read.parquet(self._batch_dir(b)).withColumn("_batch", F.lit(b).cast("bigint"))
-            for b in batches
+            spark.read.parquet(path).withColumn("_batch", F.lit(n).cast("bigint")) for n, path in sources.items()
         ]
-        if base >= 0:
-            parts.append(
-                spark.read.parquet(self._snapshot_dir(base)).withColumn("_batch", F.lit(base).cast("bigint"))
-            )
         if not parts:
             schema = ", ".join(f"{c} string" for c in self.columns)
             return spark.createDataFrame([], schema)

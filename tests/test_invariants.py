@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import functions as F
 
 from grantscope.operators import communes, reports, stats
@@ -67,11 +69,14 @@ def test_own_plus_hosted_is_all(spark, sf001):
     assert rows.where("own_n + hosted_n != nb_projets_total").count() == 0
 
 
-def test_views_answer_sql(spark, sf001):
+def test_views_answer_sql(spark, sf0001):
+    from grantscope.plans.refresh import full_refresh
     from grantscope.plans.views import register_views
 
-    views = register_views(spark, sf001)
-    n = spark.sql("SELECT count(*) FROM ledger").first()[0]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    full_refresh(spark, sf0001, root)
+    views = register_views(spark, f"{root}/full_refresh")
+    n = spark.sql("SELECT count(*) FROM dgcl").first()[0]
     assert spark.sql("SELECT sum(nb_projets_total) FROM v_commune_resume").first()[0] == n
     assert spark.sql("SELECT sum(nb_projets) FROM v_commune_dispositif_annee").first()[0] == n
     assert spark.sql("SELECT count(*) FROM v_commune_context").first()[0] >= views["v_commune_resume"].count()

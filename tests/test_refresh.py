@@ -7,7 +7,10 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from grantscope.plans import ledger_jobs, refresh
+from grantscope.plans.release import CurrentRelease
 from grantscope.sources.store import Run, latest_committed_run
 from grantscope.sources.tables import RawTables
 from tests.compare import spark_rows
@@ -57,11 +60,41 @@ def test_partition_refresh_touches_only_its_partition(spark, sf0001):
     before = spark_rows(built)
     path = run.table("ledger")
     files_before = _files(path)
-    after = ledger_jobs.refresh_partition(spark, raw, path, "DGCL", 2023)
+    after = ledger_jobs.refresh_partition(run, raw, "DGCL", 2023)
     assert spark_rows(after) == before
     files_after = _files(path)
     untouched = {k: v for k, v in files_before.items() if "source=DGCL/exercice=2023" not in k}
     assert all(files_after.get(k) == v for k, v in untouched.items())
     assert any("source=DGCL/exercice=2023" in k for k in files_after)
-    again = ledger_jobs.refresh_partition(spark, raw, path, "DGCL", 2023)
+    again = ledger_jobs.refresh_partition(run, raw, "DGCL", 2023)
     assert spark_rows(again) == before
+
+
+def test_a_release_replaces_the_one_before(spark, sf0001):
+    raw = RawTables.load(spark, sf0001)
+    place = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/current"
+    release = CurrentRelease(spark, place)
+    tables = {name: getattr(raw, name) for name in RawTables.NAMES}
+    release.publish(RawTables(**tables | {"dotations": raw.dotations.where("vintage < 2022")}))
+    old = os.listdir(place)
+    fewer = release.views()["dgcl"].count()
+    release.publish(raw)
+    assert len(os.listdir(place)) == 1 and os.listdir(place) != old
+    views = release.views()
+    assert views["dgcl"].count() > fewer
+    assert views["v_commune_resume"].agg({"nb_projets_total": "sum"}).first()[0] == views["dgcl"].count()
+    # a refresh that stopped part-way changes nothing for readers
+    stopped = Run.start(spark, "current", os.path.dirname(place))
+    stopped.write(spark.range(1), "ledger")
+    assert spark_rows(CurrentRelease(spark, place).views()["dgcl"]) == spark_rows(views["dgcl"])
+
+
+def test_what_an_earlier_run_wrote_is_never_changed(spark):
+    run = Run.start(spark, "earlier", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    run.write(spark.range(3), "kept")
+    later = Run(spark, run.path, run.run_id)
+    with pytest.raises(ValueError):
+        later.discard()
+    with pytest.raises(ValueError):
+        later.replace(spark.range(1), "kept")
+    assert run.read("kept").count() == 3

@@ -92,7 +92,7 @@ def test_a_partition_without_rows_is_emptied(spark, sf0001):
     none_left = RawTables(
         dotations=raw.dotations.limit(0), fonds_vert=raw.fonds_vert, ademe_aides=raw.ademe_aides, dossier_overrides=raw.dossier_overrides
     )
-    refresh_partition(spark, none_left, run.table("ledger"), "DGCL", 2022)
+    refresh_partition(run, none_left, "DGCL", 2022)
     after = read_ledger(spark, run.table("ledger"))
     assert {r.exercice for r in after.select("exercice").distinct().collect()} == {2021}
     assert after.columns == LEDGER_SCHEMA.fieldNames()
