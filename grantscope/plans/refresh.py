@@ -11,6 +11,8 @@ rerun starts a new folder, so outputs never mix.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,25 +37,28 @@ SERVING_DATASETS = (
 )
 
 
-def serving_datasets(ledger: DataFrame, commune_context: DataFrame) -> dict[str, DataFrame]:
-    """The seven published datasets, keyed by name."""
-    scheme_year = communes.commune_scheme_year(ledger)
-    rollup = benchmark.benchmark_rollup(benchmark.department_benchmark(ledger))
-    disp = stats.scheme_year_stats(ledger).select(
-        F.col("dispositif").alias("d"), F.col("exercice").alias("y"), "n", "s"
-    )
+def serving_datasets(ledger: DataFrame, commune_context: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """The seven published datasets by name, each as a function that plans it."""
+
+    def benchmark_map() -> DataFrame:
+        return documents.benchmark_map(benchmark.benchmark_rollup(benchmark.department_benchmark(ledger)))
+
+    def scheme_years() -> DataFrame:
+        counted = stats.scheme_year_stats(ledger)
+        return counted.select(F.col("dispositif").alias("d"), F.col("exercice").alias("y"), "n", "s")
+
     return {
-        "global_stats": stats.global_stats(ledger),
-        "communes": documents.commune_cards(commune_context),
-        "detail": documents.commune_detail(scheme_year),
-        "projets": documents.commune_projects(communes.top_commune_projects(ledger)),
-        "benchmark": documents.benchmark_map(rollup),
-        "disp_stats": disp,
-        "porteurs": build_beneficiary_index(ledger),
+        "global_stats": lambda: stats.global_stats(ledger),
+        "communes": lambda: documents.commune_cards(commune_context),
+        "detail": lambda: documents.commune_detail(communes.commune_scheme_year(ledger)),
+        "projets": lambda: documents.commune_projects(communes.top_commune_projects(ledger)),
+        "benchmark": benchmark_map,
+        "disp_stats": scheme_years,
+        "porteurs": lambda: build_beneficiary_index(ledger),
     }
 
 
-def export_serving(run: Run, datasets: dict[str, DataFrame]) -> DataFrame:
+def export_serving(run: Run, datasets: dict[str, Callable[[], DataFrame]]) -> DataFrame:
     """Write each dataset as UTF-8 JSON Lines (NULL fields omitted); a manifest.
 
     The manifest lists each dataset with its record count, read back from

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,20 +123,29 @@ class Run:
         if not self.new:
             raise ValueError(f"{self.path} was written by an earlier run, which is never changed")
 
-    def write_all(self, tables: dict[str, DataFrame], fmt: str = "parquet", partition_by: dict | None = None) -> None:
+    def write_all(
+        self, tables: dict[str, DataFrame | Callable[[], DataFrame]], fmt: str = "parquet", partition_by: dict | None = None
+    ) -> None:
         """Write independent tables concurrently, one Spark job per table.
 
         Each write is submitted from its own driver thread, so small jobs
         share the cluster instead of waiting for each other; a failure of
-        any write is raised after all have finished.
+        any write is raised after all have finished. A table may be given as
+        a function, called in that thread: some plans run jobs of their own
+        while they are put together.
         """
         from concurrent.futures import ThreadPoolExecutor
 
         parts = partition_by or {}
+
+        def write(table: DataFrame | Callable[[], DataFrame], name: str) -> None:
+            df = table() if callable(table) else table
+            self.write(df, name, tuple(parts.get(name, ())), fmt)
+
         with ThreadPoolExecutor(max_workers=max(1, min(8, len(tables)))) as pool:
             futures = [
-                pool.submit(self.write, df, name, tuple(parts.get(name, ())), fmt)
-                for name, df in tables.items()
+                pool.submit(write, table, name)
+                for name, table in tables.items()
             ]
         for f in futures:
             f.result()
