@@ -79,13 +79,10 @@ def benchmark_position(scheme_year: DataFrame, rollup: DataFrame) -> DataFrame:
         F.sum("nb_projets").cast("bigint").alias("nb_projets"),
         money_sum(F.col("total_subvention")).alias("total"),
     )
-    # one row per (département, scheme): bounded whatever the ledger size
-    med = F.broadcast(
-        rollup.select(
-            F.col("departement").alias("_dep"),
-            F.col("dispositif").alias("_disp"),
-            F.col("med").alias("med_dep"),
-        )
+    med = rollup.select(
+        F.col("departement").alias("_dep"),
+        F.col("dispositif").alias("_disp"),
+        F.col("med").alias("med_dep"),
     )
     joined = per_scheme.join(
         med,

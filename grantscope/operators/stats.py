@@ -93,8 +93,7 @@ def frequent_beneficiaries(ledger: DataFrame, share: float = 0.01) -> DataFrame:
     per_scheme = ledger.groupBy("dispositif").agg(F.count(F.lit(1)).alias("_N"))
     counts = named.groupBy("dispositif", "nom").agg(F.count(F.lit(1)).alias("est_n"))
     return (
-        # one row per scheme: bounded whatever the ledger size
-        counts.join(F.broadcast(per_scheme), "dispositif")
+        counts.join(per_scheme, "dispositif")
         .where(F.col("est_n") >= F.lit(share) * F.col("_N"))
         .select("dispositif", "nom", "est_n")
     )
