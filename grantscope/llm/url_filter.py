@@ -19,7 +19,7 @@ CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 SIZES = (3, 4, 5)
 #: Dimensions of the hashed n-grams.
-FEATURES = 1 << 12
+FEATURES = 1 << 16
 
 
 def host(url: Column) -> Column:
@@ -52,17 +52,14 @@ def _grams() -> Column:
 
     Digits count as one another: page numbers say nothing about a site.
     """
-    def of(part: str) -> list[Column]:
+    def of(part: str, size: int) -> Column:
         text = F.concat(F.lit("^"), F.regexp_replace(part, "[0-9]+", "0"), F.lit("$"))
-        return [
-            F.transform(
-                F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1))),
-                lambda i, size=size: F.concat(F.lit(part[0]), F.substring(text, i, F.lit(size))),
-            )
-            for size in SIZES
-        ]
+        return F.transform(
+            F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1))),
+            lambda i: F.concat(F.lit(part[0]), F.substring(text, i, F.lit(size))),
+        )
 
-    return F.concat(*of("host"), *of("path"))
+    return F.concat(*[of(part, size) for part in ("host", "path") for size in SIZES])
 
 
 def fit(labelled: DataFrame, url_col: str = "url", label_col: str = "verdict") -> PipelineModel | None:
@@ -80,7 +77,7 @@ def fit(labelled: DataFrame, url_col: str = "url", label_col: str = "verdict") -
     return Pipeline(
         stages=[
             HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features"),
-            LogisticRegression(regParam=0.01, maxIter=30, standardization=False, family="binomial"),
+            LogisticRegression(regParam=0.001, maxIter=100, standardization=False, family="binomial"),
         ]
     ).fit(rows)
 

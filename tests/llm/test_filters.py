@@ -99,6 +99,12 @@ def test_url_parts_and_longest_rule(spark):
     assert (rows[8].host, rows[8].path) == ("É.com", "/é\nb")
 
 
+def test_url_grams_by_hand(spark):
+    parts = spark.createDataFrame([("ab12", "/")], "host string, path string")
+    found = parts.select(url_filter._grams().alias("grams")).first().grams
+    assert found == ["h^ab", "hab0", "hb0$", "h^ab0", "hab0$", "h^ab0$", "p^/$", "p^/$", "p^/$"]
+
+
 def test_url_judgement_is_learned(spark):
     """Invented sites: those with a casino in their name are blocked."""
     rows = [(i, f"https://{'casino' if i % 2 else 'garden'}{i % 7}.org/p/{i}", "block" if i % 2 else "allow") for i in range(80)]
