@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.llm.texts import map_texts
+from grantscope.sources.store import ensure_checkpoint_dir
 
 #: Added to a role in the state of a line that continues its turn.
 MORE = "/more"
@@ -27,25 +28,38 @@ MARKER = re.compile(r"^\s*[\[<(*#]*\s*([A-Za-z][A-Za-z ]{0,15}?)\s*[\])>*]*\s*:[
 #: Marker names are told apart by a hash of so many values; 0 stands for none.
 NAMES = 256
 SMOOTHING = 0.1
+#: A name before a colon is a role's speaker marker if it opens this share of the
+#: role's turns, and so many of them; rarer ones belong to what is said.
+MARKER_SHARE, MARKER_TURNS = 0.01, 5
 TURN = "<|im_start|>{role}\n{text}<|im_end|>\n"
 
 FEATURES = {"marker": NAMES + 1, "length": 12, "ending": 4}
 
 
-def line_features(line: str) -> tuple[int, int, int]:
+def marker_name(line: str) -> str:
+    """What stands before a colon at the line's start, if it could name a speaker."""
     marker = MARKER.match(line)
-    name = 1 + zlib.crc32(marker[1].lower().encode()) % NAMES if marker else 0
+    return marker[1].lower() if marker else ""
+
+
+def line_features(line: str) -> tuple[int, int, int]:
+    marker = marker_name(line)
+    name = 1 + zlib.crc32(marker.encode()) % NAMES if marker else 0
     return name, min(len(line).bit_length(), 11), "?.:".find(line.rstrip()[-1:] or "-") + 1
 
 
 @dataclass(frozen=True)
 class RoleModel:
-    """Log-probabilities of states: first, next given the last, and of features."""
+    """Log-probabilities of states: first, next given the last, and of features.
+
+    ``markers`` has the (role, name) of each speaker marker.
+    """
 
     states: list[str]
     first: np.ndarray
     following: np.ndarray
     features: list[np.ndarray]
+    markers: frozenset[tuple[str, str]]
 
 
 def fit(transcripts: DataFrame, text_col: str = "text", states_col: str = "states") -> RoleModel:
@@ -56,8 +70,8 @@ def fit(transcripts: DataFrame, text_col: str = "text", states_col: str = "state
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
         for batch in batches:
+            found: Counter = Counter()
             for text, states in zip(*batch.columns):
                 lines, states = (text.as_py() or "").split("\n"), states.as_py() or []
                 if len(lines) != len(states) or None in states:
@@ -66,17 +80,25 @@ def fit(transcripts: DataFrame, text_col: str = "text", states_col: str = "state
                 found.update(("next", a, b) for a, b in zip(states, states[1:]))
                 for line, state in zip(lines, states):
                     found.update((name, state, str(v)) for name, v in zip(FEATURES, line_features(line)))
-        kind, state, value = zip(*found) if found else ([], [], [])
-        columns = [pa.array(c, pa.string()) for c in (kind, state, value)]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(found.values(), pa.int64())], ["kind", "state", "value", "n"])
-
-    rows = (
+                    if not state.endswith(MORE) and (name := marker_name(line)):
+                        found["name", state, name] += 1
+            kind, state, value = zip(*found) if found else ([], [], [])
+            columns = [pa.array(c, pa.string()) for c in (kind, state, value)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(found.values(), pa.int64())], ["kind", "state", "value", "n"])
+
+    ensure_checkpoint_dir(transcripts.sparkSession)
+    counts = (
         transcripts.select(text_col, states_col)
         .mapInArrow(count, "kind string, state string, value string, n long")
         .groupBy("kind", "state", "value")
         .agg(F.sum("n").alias("n"))
-        .collect()
-    )  # a few numbers for each state
+        .checkpoint()
+    )
+    rows = counts.where("kind != 'name'").collect()  # a few numbers for each state
+    turns = counts.where("kind = 'ending'").groupBy("state").agg(F.sum("n").alias("turns"))
+    often = F.greatest(F.lit(MARKER_TURNS), MARKER_SHARE * F.col("turns"))
+    names = counts.where("kind = 'name'").join(F.broadcast(turns), "state").where(F.col("n") >= often)
+    markers = frozenset((r["state"], r["value"]) for r in names.collect())  # at most 1 / MARKER_SHARE for each role
     states = sorted({r["state"] for r in rows}) or ["user"]
     place = {s: i for i, s in enumerate(states)}
     first, following = np.full(len(states), SMOOTHING), np.full((len(states), len(states)), SMOOTHING)
@@ -89,7 +111,7 @@ def fit(transcripts: DataFrame, text_col: str = "text", states_col: str = "state
         else:
             features[kind][place[state], int(value)] += n
     log = lambda counts: np.log(counts / counts.sum(axis=-1, keepdims=True))
-    return RoleModel(states, log(first), log(following), [log(f).T for f in features.values()])
+    return RoleModel(states, log(first), log(following), [log(f).T for f in features.values()], markers)
 
 
 def likeliest(model: RoleModel, lines: list[str]) -> list[str]:
@@ -115,7 +137,8 @@ def _turns(model: RoleModel):
             if state.endswith(MORE) and turns and turns[-1][0] == role:
                 turns[-1][1].append(line)
             else:
-                turns.append((role, [MARKER.sub("", line)]))
+                marked = (role, marker_name(line)) in model.markers
+                turns.append((role, [MARKER.sub("", line) if marked else line]))
         chat = "".join(TURN.format(role=role, text="\n".join(said)) for role, said in turns)
         return len(turns), [role for role, _ in turns], chat
 

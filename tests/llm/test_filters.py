@@ -127,3 +127,15 @@ def test_roles_without_markers_are_recovered(spark):
     assert all(found[i].roles == ["user", "assistant", "user"] for i in range(20))
     assert found[0].chat.startswith("<|im_start|>user\nIs it 0?<|im_end|>\n<|im_start|>assistant\nIt is so")
     assert (found[90].n_turns, found[90].chat) == (0, "") and found[92].n_turns == 1
+
+
+def test_turns_without_a_marker_keep_their_whole_text(spark):
+    """Made-up transcripts; some answers have a colon near their start."""
+    answers = ["See http://a.org/x", "Short answer: no", "It is so, as everybody knows.", "Assistant: It is so, as everybody knows."]
+    rows = [(i, f"User: Is it {i}?\n{answers[max(2, i % 4)]}", ["user", "assistant"]) for i in range(80)]
+    model = chat_turns.fit(spark.createDataFrame(rows, "doc_id long, text string, states array<string>"))
+    asked = spark.createDataFrame([(i, f"User: Is it so?\n{a}") for i, a in enumerate(answers)], "doc_id long, text string")
+    found = {r.doc_id: r.chat for r in chat_turns.format_chats(asked, model).collect()}
+    for i, answer in enumerate(answers):
+        said = answer.removeprefix("Assistant: ")
+        assert found[i] == f"<|im_start|>user\nIs it so?<|im_end|>\n<|im_start|>assistant\n{said}<|im_end|>\n"
