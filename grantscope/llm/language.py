@@ -29,17 +29,24 @@ WORD = re.compile(rf"[^\W\d_]{{1,{PART}}}")
 TEXTS_AT_ONCE = 256
 #: A letter that no piece covers, alike in every language.
 UNCOVERED = 1e-6
+#: How much less likely per letter, as a logarithm, than its language's usual text a
+#: text may be. Junk within a language stays above this, related languages fall below.
+UNLIKE = 1.5
 #: Sampling compares a hash of this many steps with a fraction.
 STEPS = 1 << 20
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``probabilities[i, k]``: of piece ``i`` in language ``k``."""
+    """``probabilities[i, k]``: of piece ``i`` in language ``k``.
+
+    ``shares`` has the part of each language's texts that it was learned from.
+    """
 
     vocabulary: str
     languages: list[str]
     probabilities: np.ndarray
+    shares: dict[str, float]
 
 
 def words(text: str) -> list[str]:
@@ -81,12 +88,10 @@ def fit(
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     rows = known.groupBy(F.col(lang_col).alias("lang")).agg(F.count(F.lit(1)).alias("n")).collect()
     if not rows:
-        return LanguageModel(path, [], np.zeros((0, 0)))
+        return LanguageModel(path, [], np.zeros((0, 0)), {})
     languages = sorted(r["lang"] for r in rows)
-    share = F.create_map(*[F.lit(x) for r in rows for x in (r["lang"], min(1.0, texts_per_language / r["n"]))])
-    sample = known.where(
-        F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(STEPS)) < share[F.col(lang_col)] * STEPS
-    ).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    shares = {r["lang"]: min(1.0, texts_per_language / r["n"]) for r in rows}
+    sample = _sample(known, shares, id_col, text_col, lang_col)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = PieceFinder(path)
@@ -107,7 +112,30 @@ def fit(
     counts = np.full((len(read_pieces(path)), len(languages)), smoothing)
     for row in totals.toLocalIterator():  # at most vocabulary x languages
         counts[row["piece"], languages.index(row["lang"])] += row["n"]
-    return LanguageModel(path, languages, counts / counts.sum(axis=0))
+    return LanguageModel(path, languages, counts / counts.sum(axis=0), shares)
+
+
+def _sample(docs: DataFrame, shares: dict[str, float], id_col: str, text_col: str, lang_col: str) -> DataFrame:
+    """(lang, text) of the texts that languages are learned from."""
+    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])
+    return docs.where(
+        F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(STEPS)) < share[F.col(lang_col)] * STEPS
+    ).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+
+
+def least_evidence(
+    docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+) -> dict[str, float]:
+    """By language, the evidence under which a text isn't in it.
+
+    That is ``UNLIKE`` less than the median of the texts in ``docs`` that the
+    language was learned from. Languages learned from no word are left out.
+    """
+    if not model.languages:
+        return {}
+    learned = predict(_sample(docs, model.shares, id_col, text_col, lang_col), model, id_col="lang")
+    usual = learned.groupBy("lang").agg(F.percentile_approx("evidence", 0.5).alias("usual")).where("usual is not null")
+    return {r["lang"]: r["usual"] - UNLIKE for r in usual.collect()}
 
 
 class WordScores:
@@ -164,21 +192,23 @@ class WordScores:
 def predict(
     docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """(id, lang_pred, score) of every whole text.
+    """(id, lang_pred, score, evidence) of every whole text.
 
     ``score`` is the probability of the predicted language against the other
-    learned ones. Texts that are null or have no letter are ``und`` with
+    learned ones; ``evidence`` is the text's log-probability in it per letter,
+    word ends included, and null for ``und``. Texts that are null or have no letter are ``und`` with
     score 0, as is every text where nothing was learned; ties go to the first
     language by name.
     """
     source = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("_text"))
-    schema = source.select(id_col, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
+    schema = source.select(id_col, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("evidence")).schema
 
-    def judge(total: np.ndarray) -> tuple[str, float]:
+    def judge(total: np.ndarray, found: list[str]) -> tuple[str, float, float | None]:
         if not len(total):
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, None
         odds = np.exp(total - total.max())
-        return model.languages[int(total.argmax())], float(1 / odds.sum())
+        letters = len(found) + sum(map(len, found))
+        return model.languages[int(total.argmax())], float(1 / odds.sum()), float(total.max() / letters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = WordScores(model) if model.languages else None
@@ -187,9 +217,8 @@ def predict(
                 part = batch.slice(at, TEXTS_AT_ONCE)
                 texts = [words(t.as_py() or "") for t in part.column(1)]
                 totals = scores.totals(texts) if scores else [np.zeros(0)] * len(texts)
-                found, score = zip(*map(judge, totals))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(found, pa.string()), pa.array(score, pa.float64())], schema.names
-                )
+                found, score, evidence = zip(*map(judge, totals, texts))
+                numbers = [pa.array(x, pa.float64()) for x in (score, evidence)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.string()), *numbers], schema.names)
 
     return source.mapInArrow(run, schema)
