@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from grantscope.llm.texts import Memo, map_texts
 from grantscope.operators.components import connected_components
-from grantscope.sources.store import ensure_checkpoint_dir
+from grantscope.sources.store import Run, ensure_checkpoint_dir
 
 SHINGLE = 5
 TREES = 16
@@ -268,9 +268,20 @@ def link_similar(
 
 
 def keep_first(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row left of each class of similar texts: the least id.
+    """``docs`` with one row left of each class of similar texts: that of the least id.
 
-    Of several rows with that id one stays.
+    Rows are told apart by a key of their own, so different texts under one id
+    all stay, as do those without an id; a row with an id goes before one without.
     """
-    kept = link_similar(docs, threshold, id_col=id_col, text_col=text_col).where(F.col(id_col) == F.col("class_id"))
-    return docs.join(kept.select(id_col), id_col, "left_semi").dropDuplicates([id_col]).select(*docs.columns)
+    made = Run.start(docs.sparkSession, "similar_texts")
+    made.write(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")  # read again, the keys stay the same
+    rows = made.read("rows")
+    classes = link_similar(rows, threshold, id_col="_row", text_col=text_col).select("_row", "class_id")
+    order = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), "_row")
+    first = (
+        classes.join(rows.select("_row", order.alias("order")), "_row")
+        .groupBy("class_id")
+        .agg(F.min("order").alias("first"))
+        .select("first._row")
+    )
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)

@@ -53,7 +53,7 @@ def test_one_document_of_each_class_stays(frame, near_copies, odd_rows):
     left = similar_texts.keep_first(frame(rows))
     ids = [r.doc_id for r in left.collect()]
     assert len(ids) == len(set(ids)) and left.columns == frame(rows).columns
-    assert set(ids) == {c for _, c, _ in brute_force([r for r in rows if r[0] is not None])}
+    assert set(ids) == {c for _, c, _ in brute_force([r for r in rows if r[0] is not None])} | {None}
     assert similar_texts.link_similar(frame([])).count() == 0
 
 
