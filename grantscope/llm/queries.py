@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from grantscope.llm import (
     byte_pairs,
+    exact_copies,
     language,
     nearest_vectors,
     packing,
@@ -88,3 +89,8 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("vec_id").alias("id"), whole.alias("vector")
     )
     return nearest_vectors.top_products(data, data.where("id % 20 = 0"))
+
+
+def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The document kept of each group of equal texts, and the size of the group."""
+    return exact_copies.group_equal(read(spark, tables_dir, "documents"))
