@@ -92,7 +92,7 @@ def _unlike_first(texts: DataFrame, grouped: DataFrame) -> DataFrame:
     chunks = F.sequence(F.lit(0), F.expr(f"int((octet_length(text) - 1) div {CHUNK})"))
     pieces = texts.join(grouped.where("members > 1").select("row", "first", copies.alias("copies")), "row").select(
         "row", "first", "copies", F.posexplode(F.transform(chunks, lambda i: F.substring(data, i * CHUNK + 1, F.lit(CHUNK)))).alias("at", "chunk")
-    )
+    ).checkpoint()  # read twice below
     led = (
         pieces.where(F.col("row") == F.col("first"))
         .select("first", "at", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"), "chunk")
