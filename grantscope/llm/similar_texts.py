@@ -20,10 +20,11 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, MapType, StructField, StructType
 
 from grantscope.llm.texts import Memo, map_texts
 from grantscope.operators.components import connected_components
-from grantscope.sources.store import Run, ensure_checkpoint_dir
+from grantscope.sources.store import ensure_checkpoint_dir
 
 SHINGLE = 5
 TREES = 16
@@ -169,6 +170,11 @@ def _overlaps(sets: list[np.ndarray], pairs: np.ndarray, threshold: float) -> np
     return similar
 
 
+def _names(column: pa.Array) -> list:
+    """Ids that Python can put in order, those of several parts as tuples."""
+    return [tuple(v.values()) if isinstance(v, dict) else v for v in column.to_pylist()]
+
+
 def _verified(threshold: float):
     """From groups with texts: each text's linked rows and the least text it hangs on."""
 
@@ -182,14 +188,15 @@ def _verified(threshold: float):
                 continue
             linked = linked[np.ix_(kept, kept)]
             rows = np.array(group.column("rows").combine_chunks())[kept]
-            order = np.argsort(np.array(group.column("first").combine_chunks())[kept], kind="stable")
+            first = group.column("first").combine_chunks().take(pa.array(kept))
+            names = _names(first)
+            order = np.array(sorted(range(len(names)), key=names.__getitem__))
             rank = np.argsort(order)
             root, before = rank, None
             while before is None or (root != before).any():
                 before = root
                 root = np.minimum(root, np.where(linked, root[None, :], len(root)).min(axis=1))
                 root = np.minimum(root, root[order[root]])
-            first = group.column("first").combine_chunks().take(pa.array(kept))
             yield pa.RecordBatch.from_arrays(
                 [first, pa.array(linked @ rows), first.take(pa.array(order[root]))], ["first", "links", "root"]
             )
@@ -209,13 +216,13 @@ def link_similar(
     Two rows are linked if their shingle sets have a Jaccard similarity of
     ``threshold`` or more. ``n_links`` counts a row's linked rows, equal ones
     included; ``class_id`` is the least id that links lead to. Texts without a
-    word, and null ones, are linked to nothing. Ids are whole numbers; a row
-    with a null id is left out, as it can be named by nothing.
+    word, and null ones, are linked to nothing. A row with a null id is left
+    out, as it can be named by nothing.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     texts = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")
+        F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")
     )
     fields = {"content": "binary", "size": "int", "nodes": "array<long>", "signature": "binary"}
     length = prefix_length(threshold, recall)
@@ -243,11 +250,12 @@ def link_similar(
     candidates = candidates.checkpoint()
     wanted = candidates.select("first").distinct()
     whole = texts.join(wanted.withColumnRenamed("first", "id"), "id", "left_semi").dropDuplicates(["id"])
+    linked = StructType([StructField("first", texts.schema["id"].dataType), StructField("links", LongType())]).add("root", texts.schema["id"].dataType)
     compared = candidates.join(whole.withColumnRenamed("id", "first"), "first").select(*members.columns, "text")
     verified = (
         compared.repartition(*KEYS)
         .sortWithinPartitions(*KEYS)
-        .mapInArrow(_verified(threshold), "first long, links long, root long")
+        .mapInArrow(_verified(threshold), linked)
         .checkpoint()
     )
     classes = connected_components(verified, "first", "root")
@@ -270,18 +278,17 @@ def link_similar(
 def keep_first(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row left of each class of similar texts: that of the least id.
 
-    Rows are told apart by a key of their own, so different texts under one id
-    all stay, as do those without an id; a row with an id goes before one without.
+    Rows are told apart by their whole contents, so different texts under one
+    id all stay, as do those without an id; a row with an id goes before one
+    without. Of rows equal in every column one stays.
     """
-    made = Run.start(docs.sparkSession, "similar_texts")
-    made.write(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")  # read again, the keys stay the same
-    rows = made.read("rows")
-    classes = link_similar(rows, threshold, id_col="_row", text_col=text_col).select("_row", "class_id")
-    order = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), "_row")
-    first = (
-        classes.join(rows.select("_row", order.alias("order")), "_row")
-        .groupBy("class_id")
-        .agg(F.min("order").alias("first"))
-        .select("first._row")
+    flat = [F.to_json(f.name) if isinstance(f.dataType, (StructType, ArrayType, MapType)) else F.col(f.name) for f in docs.schema]
+    name = F.struct(
+        F.col(id_col).isNull().alias("unnamed"),
+        F.col(id_col).alias("id"),
+        *[F.xxhash64(F.lit(seed), *flat).alias(f"contents_{seed}") for seed in (1, 2)],
     )
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    rows = docs.select(name.alias("name"), F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    first = link_similar(rows, threshold, id_col="name").select("class_id").distinct()
+    kept = rows.select("name", "row").join(first.withColumnRenamed("class_id", "name"), "name", "left_semi")
+    return kept.dropDuplicates(["name"]).select("row.*")

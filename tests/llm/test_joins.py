@@ -57,6 +57,12 @@ def test_one_document_of_each_class_stays(frame, near_copies, odd_rows):
     assert similar_texts.link_similar(frame([])).count() == 0
 
 
+def test_kept_rows_stay_as_they_were(spark):
+    rows = [(2, "one two three", "mine", {"a": 1}), (1, "one two three", None, None), (1, "one two three", None, None), (None, "four", "x", {"b": 2})]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, _row string, name map<string,int>")
+    assert sorted(map(tuple, similar_texts.keep_first(docs).collect()), key=str) == sorted([rows[1], rows[3]], key=str)
+
+
 def test_prefix_is_shortened_for_the_recall():
     n = similar_texts.prefix_length(0.8, 0.995)
     recall = lambda length: 1 - (1 - 0.8**length) ** similar_texts.TREES
