@@ -20,6 +20,7 @@ from grantscope.operators import (
     documents,
     green_spending,
     likeness,
+    line_matching,
     reports,
     revisions,
     search,
@@ -510,10 +511,14 @@ def commune_peer_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _typed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines that granting offices typed themselves, as ledger rows."""
+    return repair_codes(conform_dgcl(read_table(spark, tables_dir, "dotations_saisies"), DEFAULT_RULES.territory))
+
+
 def beneficiary_repeat_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Possible double entries, with the lines that granting offices typed themselves."""
-    typed = repair_codes(conform_dgcl(read_table(spark, tables_dir, "dotations_saisies"), DEFAULT_RULES.territory))
-    return beneficiaries.repeat_projects(_ledger(spark, tables_dir).unionByName(typed))
+    return beneficiaries.repeat_projects(_ledger(spark, tables_dir).unionByName(_typed_lines(spark, tables_dir)))
 
 
 def unusual_grants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -568,3 +573,12 @@ def green_project_tagging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return green_spending.green_investments(
         green_spending.labelled_titles(_raw(spark, tables_dir).fonds_vert), investments
     )
+
+
+def typed_line_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which lines typed by the granting offices the national file confirms."""
+    national = _ledger(spark, tables_dir).where(F.col("source") == "DGCL")
+    return line_matching.match_lines(_typed_lines(spark, tables_dir), national).select(
+        *("exercice", "dispositif", "code_insee", "beneficiaire_nom", "intitule", "subvention"),
+        *("intitule_dgcl", "subvention_dgcl", "similarite"),
+    )
