@@ -146,14 +146,16 @@ def commune_population(finance: DataFrame) -> DataFrame:
     return best.select("code_insee", *[F.col(f"p.{c}").alias(c) for c in POPULATION_COLUMNS])
 
 
-def pivot_finances(finance: DataFrame, patterns=config.FINANCE_PATTERNS) -> DataFrame:
-    """Four finance columns per commune from the long rows.
+def pivot_finances(
+    finance: DataFrame, patterns=config.FINANCE_PATTERNS, keys: Sequence[str] = ("code_insee",)
+) -> DataFrame:
+    """Four finance columns per commune (or ``keys``) from the long rows.
 
     Each column is the largest amount among the labels containing its
     pattern, case-sensitively. A label may feed several columns, so this is
     a conditional aggregate rather than a pivot.
     """
-    return finance.groupBy("code_insee").agg(
+    return finance.groupBy(*keys).agg(
         *[
             F.max(F.when(F.col("agregat").contains(p), F.col("montant"))).alias(name)
             for name, p in patterns

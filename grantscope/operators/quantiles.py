@@ -31,14 +31,18 @@ def exact_median(
     value: str,
     name: str = "median",
     partitions: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
-    """One row per group with a non-null value: the keys and the median."""
+    """One row per group with a non-null value: the keys and the median.
+
+    ``weight`` names a column that says how many values a row stands for.
+    """
     keys = list(keys)
     n_ranges = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = (
         df.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_c"))
+        .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_c"))
     )
     ensure_checkpoint_dir(df.sparkSession)
     ranged = (

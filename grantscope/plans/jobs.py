@@ -15,15 +15,19 @@ from grantscope.operators import (
     benchmark,
     beneficiaries,
     cofunding,
+    commune_money,
     communes,
     context,
     documents,
     green_spending,
     likeness,
     line_matching,
+    misspellings,
+    project_titles,
     reports,
     revisions,
     search,
+    selections,
     stats,
 )
 from grantscope.operators.conform import conform_ademe, conform_dgcl, conform_fonds_vert
@@ -34,7 +38,7 @@ from grantscope.plans.ledger_jobs import read_traced_ledger, stored_ledger, stor
 from grantscope.schemas import CONTEXT_SCHEMA, QUARANTINE_SCHEMA
 from grantscope.sources.delimited import read_delimited, write_delimited
 from grantscope.sources.overrides_json import read_overrides_object, write_overrides_object
-from grantscope.sources.store import Run
+from grantscope.sources.store import Run, latest_committed_run
 from grantscope.sources.tables import RawTables, read_table
 
 
@@ -582,3 +586,52 @@ def typed_line_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
         *("exercice", "dispositif", "code_insee", "beneficiaire_nom", "intitule", "subvention"),
         *("intitule_dgcl", "subvention_dgcl", "similarite"),
     )
+
+
+# ------------------------------------------------ planning and comparing grants
+
+
+def grant_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Figures for any selection of département, scheme and year."""
+    return selections.grant_cube(_ledger(spark, tables_dir))
+
+
+def grants_vs_past_finances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each grant weighed in its commune's budget of the time."""
+    return commune_money.grants_with_finances(_ledger(spark, tables_dir), _raw(spark, tables_dir).ofgl_communes)
+
+
+def funding_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unevenly each scheme's money is spread over communes, year by year."""
+    return commune_money.funding_concentration(_ledger(spark, tables_dir))
+
+
+def misspelled_beneficiaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Beneficiary names a typing error apart, whose histories may belong together."""
+    return misspellings.misspelled_beneficiaries(_ledger(spark, tables_dir))
+
+
+def project_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What projects received over all their phases, and which phases are missing."""
+    return project_titles.project_phases(_ledger(spark, tables_dir))
+
+
+def project_title_search(
+    spark: SparkSession, tables_dir: str, text: str = "rénovation énergétique école", k: int = 20
+) -> DataFrame:
+    """Precedents for a new application: the projects whose titles best fit some words.
+
+    The index of title words is stored beside the ledger on the first search
+    and only read from then on.
+    """
+    ledger = stored_ledger_run(spark, tables_dir)
+    indexes = f"{ledger}/title_index"
+    found = latest_committed_run(spark, indexes)
+    if not found:
+        run = Run.start(spark, "title_index", ledger)
+        index = project_titles.title_index(_ledger(spark, tables_dir))
+        run.write(index.hint("rebalance", "shard").sortWithinPartitions("shard", "word"), "words", ("shard",))
+        run.commit()
+        found = run.path
+    index = spark.read.schema(project_titles.INDEX_SCHEMA).parquet(f"{found}/words")
+    return project_titles.search_titles(index, _ledger(spark, tables_dir).count(), text, k)

@@ -105,7 +105,7 @@ def start_running_totals(
 def start_commune_totals(spark, ledger_path, log_path, checkpoint, max_files=None, available_now=True):
     """Running project count and grant total per commune over a streamed ledger."""
     rows = stream_table(spark, ledger_path, LEDGER_SCHEMA, max_files)
-    log = UpsertLog(log_path, ["code_insee"], ["code_insee", "n", "subventions"])
+    log = UpsertLog(log_path, ["code_insee"], "code_insee string, n bigint, subventions double")
     q = start_running_totals(
         spark,
         rows,
@@ -129,7 +129,7 @@ def start_scheme_year_stats(spark, ledger_path, log_path, checkpoint, max_files=
     bounded set, so a line for an old year always updates that year.
     """
     rows = stream_table(spark, ledger_path, LEDGER_SCHEMA, max_files)
-    log = UpsertLog(log_path, ["dispositif", "exercice"], ["dispositif", "exercice", "n", "s_exact"])
+    log = UpsertLog(log_path, ["dispositif", "exercice"], "dispositif string, exercice smallint, n bigint, s_exact double")
     q = start_running_totals(
         spark,
         rows,
@@ -158,7 +158,7 @@ def start_late_lines(spark, dotations_path, log_path, checkpoint, max_files=None
     rows = stream_table(spark, dotations_path, schema, max_files)
     year = trim_spaces(F.col("exercice"))
     prior = F.coalesce(year.rlike(r"^[0-9]{4}\z") & (year.cast("int") < F.col("vintage")), F.lit(False))
-    log = UpsertLog(log_path, ["vintage", "published_at"], ["vintage", "published_at", "n", "n_prior"])
+    log = UpsertLog(log_path, ["vintage", "published_at"], "vintage smallint, published_at timestamp, n bigint, n_prior bigint")
     q = start_running_totals(
         spark,
         rows,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grantscope.plans.ledger_jobs import stored_ledger_path
 from grantscope.sources.store import Run
 from grantscope.sources.tables import GRANT_TABLES, table_path
-from grantscope.streaming import jobs
+from grantscope.streaming import jobs, placements
 
 # Files per micro-batch when catching up on a backlog: large enough that
 # batch overhead is small, small enough that one batch fits the cluster.
@@ -54,3 +54,13 @@ def late_line_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.run_to_end(q)
     run.commit()
     return jobs.late_lines(spark, log)
+
+
+def live_placements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Green-fund projects on their communes, kept right by overrides that arrive late."""
+    sources = [table_path(tables_dir, t) for t in ("fonds_vert", "dossier_overrides")]
+    run = Run.resume(spark, "live_placements", sources)
+    query, log = placements.start_placements(spark, *sources, run.table("placements"), run.table("_checkpoint"), BATCH_FILES)
+    jobs.run_to_end(query)
+    run.commit()
+    return placements.current_placements(spark, log)

@@ -20,13 +20,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class UpsertLog:
-    def __init__(self, path: str, keys: Sequence[str], columns: Sequence[str], snapshot_every: int = 50):
+    """``columns`` is the table's schema as DDL, ``name type, ...``."""
+
+    def __init__(self, path: str, keys: Sequence[str], columns: str, snapshot_every: int = 50):
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.columns = list(columns)
+        self.schema = StructType.fromDDL(columns)
+        self.columns = self.schema.fieldNames()
         self.snapshot_every = snapshot_every
 
     # -- file-system helpers -------------------------------------------------
@@ -86,8 +90,7 @@ class UpsertLog:
             spark.read.parquet(path).withColumn("_batch", F.lit(n).cast("bigint")) for n, path in sources.items()
         ]
         if not parts:
-            schema = ", ".join(f"{c} string" for c in self.columns)
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], self.schema)
         rows = parts[0]
         for p in parts[1:]:
             rows = rows.unionByName(p)

@@ -7,12 +7,16 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from grantscope.functions.text import strip_whitespace
 from grantscope.operators import stats
-from grantscope.operators.conform import dgcl_quarantine
-from grantscope.operators.ledger import build_ledger
+from grantscope.operators.conform import conform_fonds_vert, dgcl_quarantine
+from grantscope.operators.ledger import build_ledger, repair_codes
+from grantscope.operators.overrides import merge_overrides
 from grantscope.sources.tables import RawTables
-from grantscope.streaming import jobs
+from grantscope.streaming import jobs, placements
+from grantscope.streaming.upserts import UpsertLog
 from tests.compare import spark_rows
 
 FEEDS = ("dotations", "fonds_vert", "ademe_aides")
@@ -107,7 +111,7 @@ def test_upsert_log_snapshots_keep_latest_rows(spark):
     from grantscope.streaming.upserts import UpsertLog
 
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    log = UpsertLog(f"{root}/log", ["k"], ["k", "n"], snapshot_every=2)
+    log = UpsertLog(f"{root}/log", ["k"], "k string, n bigint", snapshot_every=2)
     # invented running counts: key a updated in most batches, b once, c late
     batches = [[("a", 1), ("b", 1)], [("a", 2)], [("a", 3)], [("c", 1)], [("a", 5)]]
     for i, rows in enumerate(batches):
@@ -116,3 +120,36 @@ def test_upsert_log_snapshots_keep_latest_rows(spark):
     assert sorted(tuple(r) for r in log.current(spark).collect()) == [("a", 5), ("b", 1), ("c", 1)]
     assert os.listdir(f"{root}/log/snapshots")
     assert sorted(tuple(r) for r in log.current(spark, upto=2).collect()) == [("a", 3), ("b", 1)]
+
+
+def test_late_overrides_move_placed_lines(spark, split_tables):
+    root, staged = split_tables
+    live = tempfile.mkdtemp(prefix="live-", dir=root)
+    names = ("fonds_vert", "dossier_overrides")
+    sources = [f"{live}/{name}.parquet" for name in names]
+    raw = RawTables.load(spark, staged)
+
+    def caught_up():
+        query, log = placements.start_placements(spark, *sources, f"{live}/placed", f"{live}/checkpoint", max_files=1)
+        jobs.run_to_end(query)
+        return spark_rows(placements.current_placements(spark, log), ["dossier", *placements.PLACED_COLUMNS])
+
+    def expected():
+        lines, overrides = (spark.read.parquet(path) for path in sources)
+        placed = repair_codes(conform_fonds_vert(lines, merge_overrides(overrides), carry=("numero_dossier_ds",)))
+        return spark_rows(placed.withColumn("dossier", strip_whitespace(F.col("numero_dossier_ds"))), ["dossier", *placements.PLACED_COLUMNS])
+
+    steps = []
+    for lines, overrides in ((4, 1), (4, 2), (4, 4)):  # overrides come after the lines they move
+        _feed_copy(staged, live, names[:1], lines)
+        _feed_copy(staged, live, names[1:], overrides)
+        steps.append(caught_up())
+        assert steps[-1] == expected()
+    assert steps[0] != steps[1] != steps[2]
+    assert caught_up() == steps[-1]  # started again without new input
+
+
+def test_totals_of_no_lines_have_their_types(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = UpsertLog(folder, ["code"], "code string, n bigint, total double")
+    assert log.current(spark).dtypes == [("code", "string"), ("n", "bigint"), ("total", "double")]
