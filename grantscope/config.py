@@ -84,12 +84,16 @@ class IncomeRule:
     """Header keywords that locate one income measure in the wide table.
 
     A column matches when its lower-cased name contains every word of
-    ``all_of`` and none of ``none_of``; the first matching column wins.
+    ``all_of``, one of ``any_of`` (if given) and none of ``none_of``; the first
+    matching column wins. Without one, a header that holds ``garbled``, read
+    with the wrong encoding, is taken.
     """
 
     output: str
     all_of: tuple[str, ...]
     none_of: tuple[str, ...] = ()
+    any_of: tuple[str, ...] = ()
+    garbled: str | None = None
 
 
 # Header rules of the income table, for snake_case and for published headers.
@@ -100,7 +104,7 @@ INCOME_RULES: tuple[IncomeRule, ...] = (
     IncomeRule("gini", ("gini", "disp")),
     IncomeRule("pct_retraites", ("pensions", "retraites", "disp")),
     IncomeRule("pct_prestations", ("prestations", "sociales", "disp")),
-    IncomeRule("pct_activite", ("revenus", "activite", "disp"), ("dont",)),
+    IncomeRule("pct_activite", ("disp",), ("dont",), ("revenus_activite", "revenus_d_activite"), "revenus d\x92activit"),
 )
 
 

@@ -80,7 +80,7 @@ def _rank_parts(parts: DataFrame, by: str, k: int | None) -> DataFrame:
     return ranked.drop("_latest").withColumn("rang", F.col("rang").cast("int"))
 
 
-def _rank_breakdown(ledger: DataFrame, by: str, k: int | None) -> DataFrame:
+def rank_breakdown(ledger: DataFrame, by: str, k: int | None) -> DataFrame:
     """Rank a breakdown by rounded total, then by its most recent, largest row."""
     return _rank_parts(_breakdown(ledger, by), by, k)
 
@@ -132,12 +132,12 @@ def top_beneficiary_communes(
     ledger: DataFrame, summary: DataFrame, k: int = config.BENEFICIARY_COMMUNES_CAP
 ) -> DataFrame:
     """Each beneficiary's ``k`` communes with the largest rounded totals, named."""
-    return _name_communes(_rank_breakdown(ledger, "code_insee", k), summary)
+    return _name_communes(rank_breakdown(ledger, "code_insee", k), summary)
 
 
 def beneficiary_scheme_ranking(ledger: DataFrame) -> DataFrame:
     """Every scheme of each beneficiary ranked by rounded total."""
-    return _rank_breakdown(ledger, "dispositif", None).select("nom", "rang", "dispositif", "n", "s")
+    return rank_breakdown(ledger, "dispositif", None).select("nom", "rang", "dispositif", "n", "s")
 
 
 def top_beneficiary_projects(

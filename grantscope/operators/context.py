@@ -91,9 +91,10 @@ def resolve_column(columns: Sequence[str], rule: IncomeRule) -> str | None:
     """
     for name in columns:
         low = re.sub("[^a-z0-9]+", "_", fold_text(name).lower()).strip("_")
-        if all(w in low for w in rule.all_of) and not any(w in low for w in rule.none_of):
+        wanted = all(w in low for w in rule.all_of) and (not rule.any_of or any(w in low for w in rule.any_of))
+        if wanted and not any(w in low for w in rule.none_of):
             return name
-    return None
+    return next((name for name in columns if rule.garbled and rule.garbled in name.lower()), None)
 
 
 def load_income(

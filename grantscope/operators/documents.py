@@ -78,9 +78,9 @@ def _text_or_null(c: str) -> Column:
     return F.when(s != "", s)
 
 
-def commune_cards(context: DataFrame) -> DataFrame:
-    """Identity card of each funded commune, ranked by unrounded total grants."""
-    cards = context.select(
+def unranked_cards(context: DataFrame) -> DataFrame:
+    """Identity card of each funded commune, without its rank."""
+    return context.select(
         F.col("code_insee").alias("code"),
         F.coalesce(F.col("nom_commune"), F.lit("")).alias("nom"),
         F.col("departement").alias("dep"),
@@ -97,7 +97,11 @@ def commune_cards(context: DataFrame) -> DataFrame:
         *metric_columns(),
         F.col("subventions_total").alias("_total"),
     )
-    return global_rank(cards, [F.col("_total").desc()], "rang", "rank").drop("_total")
+
+
+def commune_cards(context: DataFrame) -> DataFrame:
+    """Identity cards ranked by unrounded total grants."""
+    return global_rank(unranked_cards(context), [F.col("_total").desc()], "rang", "rank").drop("_total")
 
 
 def commune_detail(scheme_year: DataFrame) -> DataFrame:

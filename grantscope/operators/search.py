@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.functions.numbers import money_sum
+from grantscope.config import BENEFICIARY_COMMUNES_CAP
+from grantscope.functions.numbers import money_sum, round_half_even
 from grantscope.functions.text import fold_for_search
+from grantscope.operators.beneficiaries import beneficiary_rows, beneficiary_totals, beneficiary_type, rank_breakdown
 
 
 def search_communes(cards: DataFrame, text: str, department: str | None = None) -> DataFrame:
@@ -24,15 +26,19 @@ def search_communes(cards: DataFrame, text: str, department: str | None = None)
     return out.select("code", "nom", "dep", "zonages", "pop", "rev_med")
 
 
-def search_beneficiaries(index: DataFrame, text: str, department: str | None = None) -> DataFrame:
-    """Beneficiaries whose name contains the text, optionally active in a département."""
+def search_beneficiaries(ledger: DataFrame, text: str, department: str | None = None) -> DataFrame:
+    """Beneficiaries whose name contains the text, optionally active in a département.
+
+    Active means that one of the beneficiary's main communes, those its index
+    entry lists, lies there. Only rows with a matching name are added up.
+    """
     needle = fold_for_search(F.lit(text))
-    out = index.where(fold_for_search(F.col("nom")).contains(needle))
+    rows = beneficiary_rows(ledger).where(fold_for_search(F.col("nom")).contains(needle))
+    found = beneficiary_totals(rows).join(beneficiary_type(rows), "nom")
     if department is not None:
-        out = out.where(
-            F.exists(F.coalesce(F.col("communes"), F.array()), lambda c: c["code"].startswith(department))
-        )
-    return out.select("nom", "type", "subv", "n")
+        main = rank_breakdown(rows, "code_insee", BENEFICIARY_COMMUNES_CAP)
+        found = found.join(main.where(F.col("code_insee").startswith(department)), "nom", "left_semi")
+    return found.select("nom", "type", round_half_even(F.col("subv")).alias("subv"), "n")
 
 
 def commune_kpis(context: DataFrame) -> DataFrame:
@@ -52,22 +58,11 @@ def commune_kpis(context: DataFrame) -> DataFrame:
 def scheme_year_crosstab(scheme_year: DataFrame, years=range(2017, 2027)) -> DataFrame:
     """Commune x scheme rows with one grant column per year and a total.
 
-    The pivot values are given, so Spark needs no extra pass to find them.
+    One pass adds up the total and every year's own column.
     """
-    years = list(years)
-    wide = (
-        scheme_year.groupBy("code_insee", "dispositif")
-        .pivot("exercice", years)
-        .agg(F.first("total_subvention"))
-    )
-    totals = scheme_year.groupBy("code_insee", "dispositif").agg(
-        money_sum(F.col("total_subvention")).alias("total")
-    )
-    return wide.join(totals, ["code_insee", "dispositif"]).select(
-        "code_insee",
-        "dispositif",
-        *[F.col(str(y)).cast("double").alias(f"y{y}") for y in years],
-        "total",
+    of_year = lambda year: F.max(F.when(F.col("exercice") == year, F.col("total_subvention")))
+    return scheme_year.groupBy("code_insee", "dispositif").agg(
+        *[of_year(year).alias(f"y{year}") for year in years], money_sum(F.col("total_subvention")).alias("total")
     )
 
 

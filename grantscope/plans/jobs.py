@@ -395,8 +395,7 @@ def beneficiary_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def beneficiary_search(
     spark: SparkSession, tables_dir: str, text: str = "syndicat", department: str | None = "13"
 ) -> DataFrame:
-    index = build_beneficiary_index(_ledger(spark, tables_dir))
-    return search.search_beneficiaries(index, text, department)
+    return search.search_beneficiaries(_ledger(spark, tables_dir), text, department)
 
 
 # -------------------------------------------------------------- documents
@@ -430,7 +429,7 @@ def benchmark_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 def commune_search(
     spark: SparkSession, tables_dir: str, text: str = "mont", department: str | None = None
 ) -> DataFrame:
-    return search.search_communes(documents.commune_cards(_context(spark, tables_dir)), text, department)
+    return search.search_communes(documents.unranked_cards(_context(spark, tables_dir)), text, department)
 
 
 def commune_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,6 @@ from grantscope.operators.reports import load_audit
 from grantscope.plans.jobs import build_beneficiary_index
 from grantscope.plans.ledger_jobs import build_and_store_ledger, read_traced_ledger
 from grantscope.schemas import CONTEXT_SCHEMA, QUARANTINE_SCHEMA
-from grantscope.sources.published import published_tables
 from grantscope.sources.store import Run
 from grantscope.sources.tables import RawTables
 
@@ -123,11 +122,6 @@ def full_refresh(spark: SparkSession, tables_dir: str, root: str | None = None)
     return run_full_refresh(spark, raw, Run.start(spark, "full_refresh", root))
 
 
-def published_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Rebuild everything from the files as their publishers deliver them; the load audit."""
-    return run_full_refresh(spark, published_tables(spark, folder), Run.start(spark, "published_refresh", root))
-
-
 def serving_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the ledger and context, then write the seven serving datasets."""
     raw = RawTables.load(spark, tables_dir)

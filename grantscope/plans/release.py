@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantscope.plans.refresh import run_full_refresh
 from grantscope.plans.views import published_views
-from grantscope.sources.store import Run
+from grantscope.sources.store import Run, folders, latest_committed_run
 from grantscope.sources.tables import RawTables
 
 
@@ -38,6 +38,11 @@ class CurrentRelease:
         self._published = run
         return audit
 
+    def superseded(self) -> list[str]:
+        """Folders of other refreshes under the place, for their owner to remove."""
+        current = latest_committed_run(self.spark, self.place)
+        return [path for path in folders(self.spark, self.place) if path != current]
+
     def views(self) -> dict[str, DataFrame]:
         """The published tables and the views over them, by name."""
         return published_views(self.spark, self.place)

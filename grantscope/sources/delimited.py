@@ -67,24 +67,25 @@ def read_delimited(
 
 def read_vintages(
     spark: SparkSession,
-    paths: dict[int, str],
+    paths: dict[int, str | Sequence[str]],
     columns: dict[int, Sequence[str]] | None = None,
     aliases: dict[int, dict[str, str]] | None = None,
     sep: str = ",",
     multiline: bool = True,
     on_bad: str = "PERMISSIVE",
 ) -> DataFrame:
-    """Read one delimited file per vintage into one table with a ``vintage`` column.
+    """Read the delimited files of each vintage into one table with a ``vintage`` column.
 
-    Each year's file is read with its own header layout (``columns``, else
+    A year has one file or several. Each is read with its own header layout (``columns``, else
     the file's header), its drifting column names are mapped by ``aliases`` and the year is stamped;
     the years are then unioned by name, a column missing from a year
     reading as NULL. Ragged rows are kept by default, as the green-fund
     files need.
     """
     out = None
-    for year in sorted(paths):
-        df = read_delimited(spark, paths[year], columns and columns[year], sep, multiline, on_bad)
+    files = [(year, path) for year in sorted(paths) for path in ([paths[year]] if isinstance(paths[year], str) else paths[year])]
+    for year, path in files:
+        df = read_delimited(spark, path, columns and columns[year], sep, multiline, on_bad)
         renames = (aliases or {}).get(year, {})
         if renames:
             df = df.withColumnsRenamed(renames)

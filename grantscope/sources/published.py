@@ -1,7 +1,7 @@
 """The raw tables read from the files as their publishers deliver them.
 
-A folder holds ``dotations`` and ``fonds_vert``, with one delimited file per
-vintage; ``overrides``, with one JSON object per batch; and ``ademe_aides``,
+A folder holds ``dotations`` and ``fonds_vert``, with one or more delimited files
+per vintage; ``overrides``, with JSON objects for each batch; and ``ademe_aides``,
 ``anct_zonages``, ``ofgl_communes`` and ``filosofi_revenus``. Only the year
 in a file's name says which vintage or batch it is. Each may also be a
 folder of files with the same header, with or without an ending such as
@@ -36,16 +36,25 @@ def _names(spark: SparkSession, folder: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(path)] if fs.exists(path) else []
 
 
-def _by_year(spark: SparkSession, folder: str) -> dict[int, str]:
-    years = ((re.search(r"(?<!\d)\d{4}(?!\d)", name), name) for name in _names(spark, folder))
-    return {int(year[0]): f"{folder}/{name}" for year, name in years if year}
+def _by_year(spark: SparkSession, folder: str) -> dict[int, list[str]]:
+    """All files of each year; one whose name holds no year is an error."""
+    files: dict[int, list[str]] = {}
+    for name in sorted(_names(spark, folder)):
+        if name.startswith((".", "_")):  # marks that file systems and Spark leave
+            continue
+        year = re.search(r"(?<!\d)\d{4}(?!\d)", name)
+        if not year:
+            raise ValueError(f"no year in the name of {folder}/{name}")
+        files.setdefault(int(year[0]), []).append(f"{folder}/{name}")
+    return files
 
 
 def published_overrides(spark: SparkSession, folder: str) -> DataFrame:
     """The placements of every batch; no rows without override files."""
     out = spark.createDataFrame([], f"{OVERRIDE_TABLE_DDL}, batch smallint")
-    for batch, path in sorted(_by_year(spark, folder).items()):
-        out = out.unionByName(read_overrides_object(spark, path).withColumn("batch", F.lit(batch).cast("smallint")))
+    for batch, paths in _by_year(spark, folder).items():
+        for path in paths:
+            out = out.unionByName(read_overrides_object(spark, path).withColumn("batch", F.lit(batch).cast("smallint")))
     return out
 
 

@@ -190,6 +190,14 @@ def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") ->
     return digest.hexdigest()[:24]
 
 
+def folders(spark: SparkSession, place: str) -> list[str]:
+    """The folders directly under ``place``, by name; none if it does not exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(place)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.listStatus(path) if fs.exists(path) else []
+    return sorted(f"{place}/{st.getPath().getName()}" for st in found if st.isDirectory())
+
+
 def latest_committed_run(spark: SparkSession, job_root: str) -> str | None:
     """Folder of the newest committed run under ``<root>/<job>``, if any.
 

@@ -10,6 +10,7 @@ import tempfile
 import pytest
 
 from grantscope.plans import ledger_jobs, refresh
+from grantscope import __main__ as command_line
 from grantscope.plans.release import CurrentRelease
 from grantscope.sources.store import Run, latest_committed_run
 from grantscope.sources.tables import RawTables
@@ -98,3 +99,13 @@ def test_what_an_earlier_run_wrote_is_never_changed(spark):
     with pytest.raises(ValueError):
         later.replace(spark.range(1), "kept")
     assert run.read("kept").count() == 3
+
+
+def test_command_line_keeps_one_current_release(spark, sf0001, capsys, monkeypatch):
+    monkeypatch.setattr(command_line, "get_session", lambda master: spark)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    command_line.main([sf0001, "--out", out])
+    first = os.listdir(f"{out}/current")
+    command_line.main([sf0001, "--out", out])
+    assert f"can be removed: {out}/current/{first[0]}\n" in capsys.readouterr().out
+    assert CurrentRelease(spark, f"{out}/current").views()["dgcl"].count() > 0

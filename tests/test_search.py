@@ -27,3 +27,19 @@ def test_beneficiary_search_ignores_case_and_accents(spark, sf001):
     assert base == _keys(jobs.beneficiary_search(spark, sf001, text="SYNDICÂT", department="13"), "nom")
     everywhere = _keys(jobs.beneficiary_search(spark, sf001, text="syndicat", department=None), "nom")
     assert set(base) <= set(everywhere)
+
+
+def test_beneficiary_search_agrees_with_the_index(spark, odd):
+    index = jobs.beneficiary_index(spark, odd).collect()
+    for department in ("13", None):
+        want = {
+            (r.nom, r.type, r.subv, r.n) for r in index
+            if "COMMUNE" in r.nom.upper() and (not department or any(c.code.startswith(department) for c in r.communes))
+        }
+        assert {tuple(r) for r in jobs.beneficiary_search(spark, odd, "commune", department).collect()} == want
+
+
+def test_searches_rank_nothing_and_build_no_lists(spark, sf0001):
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert "Checkpoint" not in plan(jobs.commune_search(spark, sf0001)) and "Window" not in plan(jobs.commune_search(spark, sf0001))
+    assert "collect_list" not in plan(jobs.beneficiary_search(spark, sf0001))

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import os
 import tempfile
+
+import pytest
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from grantscope.plans import jobs
 from grantscope.sources.delimited import read_delimited, write_delimited
+from grantscope import config
+from grantscope.operators import context
 from grantscope.sources.overrides_json import OVERRIDE_TABLE_DDL, read_overrides_object, write_overrides_object
 from grantscope.sources.published import SEPARATORS, published_tables
 from grantscope.sources.tables import read_table
@@ -110,3 +114,48 @@ def test_published_files_become_raw_tables(spark):
     write_overrides_object(placed, f"{folder}/overrides/2023.json")
     (row,) = published_tables(spark, folder).dossier_overrides.collect()
     assert (row.dossier, row.code_commune, row.batch) == ("1", "04070", 2023)
+
+
+def test_every_published_file_is_read(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # invented files: two of one year, with their columns in another order
+    for name in ("ademe_aides", "anct_zonages", "ofgl_communes", "filosofi_revenus", "fonds_vert/2023"):
+        write_delimited(spark.createDataFrame([("1",)], "id string"), f"{folder}/{name}", SEPARATORS[name.split("/")[0]])
+    write_delimited(spark.createDataFrame([("a", "1")], "x string, id string"), f"{folder}/dotations/2023-a.csv")
+    write_delimited(spark.createDataFrame([("2", "b")], "id string, x string"), f"{folder}/dotations/2023-b.csv")
+    found = published_tables(spark, folder).dotations.collect()
+    assert sorted((r.vintage, r.id, r.x) for r in found) == [(2023, "1", "a"), (2023, "2", "b")]
+    write_delimited(spark.createDataFrame([("3",)], "id string"), f"{folder}/dotations/addendum.csv")
+    with pytest.raises(ValueError, match="addendum"):
+        published_tables(spark, folder)
+
+
+def test_entries_of_one_object_are_read_in_parts(spark):
+    import json
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # invented placements, with braces and quotes inside their values
+    tricky = ["plain", "a } b", '"}"', "}}{", "back\\slash\\", '\\"}', "é }"]
+    fields = lambda i: {"code_commune": f"{i:05}", "commune": tricky[i % 7], "source": tricky[i % 5], "montant": i / 4, "dept": None}
+    entries = {f'{i}{"}" * (i % 3)}': fields(i) for i in range(2000)}
+    for indent in (2, None):
+        with open(f"{folder}/{indent}.json", "w", encoding="utf-8") as fh:
+            json.dump(entries, fh, indent=indent, ensure_ascii=False)
+        size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        try:
+            assert spark.read.text(f"{folder}/{indent}.json", lineSep="}").rdd.getNumPartitions() > 5
+            rows = read_overrides_object(spark, f"{folder}/{indent}.json").collect()
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        assert {r.dossier: r.asDict() for r in rows} == {k: {"dossier": k, **v} for k, v in entries.items()}
+        assert len(rows) == len(entries)
+
+
+def test_income_headers(spark):
+    rule = {r.output: r for r in config.INCOME_RULES}["pct_activite"]
+    find = lambda *names: context.resolve_column(names, rule)
+    assert find("disp_revenus_hors_activite", "disp_dont_revenus_activite", "disp_part_revenus_activite_pct") == "disp_part_revenus_activite_pct"
+    assert find("[DISP] Part des revenus d'activité (%)") == "[DISP] Part des revenus d'activité (%)"
+    assert find("Gini", "Part des revenus d\x92activité (%)") == "Part des revenus d\x92activité (%)"
+    assert find("disp_revenus_hors_activite") is None
