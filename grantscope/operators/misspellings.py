@@ -11,6 +11,8 @@ from grantscope.operators.beneficiaries import beneficiary_rows
 from grantscope.operators.cofunding import organisation_id
 
 FARTHEST = 2
+#: Characters of the runs by which longer names are compared.
+RUN = 3
 
 
 def _shortened(names: Column) -> Column:
@@ -25,24 +27,39 @@ def _shortened(names: Column) -> Column:
     return F.array_distinct(F.concat(names, F.flatten(without_one)))
 
 
+def _meeting(held: DataFrame, on: str) -> DataFrame:
+    """Close names that share a value of ``on``, with their distance.
+
+    Sizes after an explode are underestimated, so neither side may be broadcast.
+    """
+    left, right = (held.select(F.col("nom").alias(name), F.length("nom").alias(f"length_{name}"), on) for name in ("nom_a", "nom_b"))
+    return (
+        left.join(right.hint("merge"), on)
+        .where((F.col("nom_a") < F.col("nom_b")) & (F.abs(F.col("length_nom_a") - F.col("length_nom_b")) <= FARTHEST))
+        .select("nom_a", "nom_b", F.levenshtein("nom_a", "nom_b", FARTHEST).alias("distance"))
+        .where(F.col("distance") > 0)
+    )
+
+
 def close_names(names: DataFrame, name: str = "nom") -> DataFrame:
     """(nom_a, nom_b, distance): names one or two edits apart, each pair once.
 
-    An edit inserts, deletes or replaces one character. Names at most two edits
-    apart become equal when each loses at most two characters, so they meet on
-    such a remainder and are never compared with all others.
+    An edit inserts, deletes or replaces one character, and so changes at most
+    three of a name's runs of three characters. Two edits leave a name and its
+    neighbour one run in common among the seven rarest of each, on which they
+    meet. Names with few different runs meet on what is left of them without
+    one or two characters.
     """
+    changed = FARTHEST * RUN
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.length("nom") - RUN + 1, F.lit(1))), lambda i: F.substring("nom", i, F.lit(RUN)))
+    known = names.select(F.col(name).alias("nom")).distinct().withColumn("runs", F.array_distinct(runs))
+    held = known.where(F.size("runs") > changed).select("nom", F.explode("runs").alias("run"))
+    counts = held.groupBy("run").agg(F.count(F.lit(1)).alias("n"))
+    rarest = F.slice(F.array_sort(F.collect_list(F.struct("n", "run"))), 1, changed + 1)
+    rare = held.join(counts, "run").groupBy("nom").agg(rarest.alias("rare")).select("nom", F.explode("rare.run").alias("run"))
     rest = F.explode(_shortened(_shortened(F.array("nom"))))
-    distinct = names.select(F.col(name).alias("nom")).distinct()
-    remainders = distinct.select("nom", rest.alias("rest")).select("nom", F.xxhash64("rest").alias("rest"))
-    pairs = (
-        remainders.select(F.col("nom").alias("nom_a"), "rest")
-        .join(remainders.select(F.col("nom").alias("nom_b"), "rest"), "rest")
-        .where(F.col("nom_a") < F.col("nom_b"))
-        .select("nom_a", "nom_b")
-        .distinct()
-    )
-    return pairs.withColumn("distance", F.levenshtein("nom_a", "nom_b")).where(F.col("distance") <= FARTHEST)
+    remainders = known.where(F.size("runs") <= 2 * changed).select("nom", rest.alias("rest"))
+    return _meeting(rare, "run").union(_meeting(remainders, "rest")).distinct()
 
 
 def misspelled_beneficiaries(ledger: DataFrame) -> DataFrame:
