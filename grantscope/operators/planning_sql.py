@@ -6,8 +6,8 @@ As in ``analytics_sql``, each constant is one statement over the raw tables.
 from __future__ import annotations
 
 from grantscope.functions.text import fold_text
-from grantscope.operators.analytics_sql import msum0
-from grantscope.operators.ledger_sql import LEDGER_CTES, dot_number, zs
+from grantscope.operators.analytics_sql import CONTEXT_TABLE_CTES, msum0
+from grantscope.operators.ledger_sql import CONFORM_DGCL_SQL, LEDGER_CTES, dot_number, ws, zs
 
 _FOLDED_WORDS = "regexp_extract_all(strip_accents(upper(intitule)), '[\\p{L}\\p{Nd}]+')"
 
@@ -72,3 +72,37 @@ def title_search_sql(text: str, k: int) -> str:
 
 
 PROJECT_TITLE_SEARCH_SQL = title_search_sql("rénovation énergétique école", 20)
+
+_SCHEME = ws("dispositif")
+TERRITORY_GAPS_SQL = f"""WITH {LEDGER_CTES},{CONTEXT_TABLE_CTES},
+listed AS (SELECT code_insee FROM ofgl UNION SELECT code_insee FROM zonages UNION SELECT code_insee FROM filosofi),
+people AS (SELECT code_insee, max(population) AS population FROM ofgl WHERE population > 0 GROUP BY 1),
+got AS (
+    SELECT code_insee, count(*) AS n, {msum0('subvention')} AS subv, max(exercice) AS derniere_annee FROM ledger GROUP BY 1
+)
+SELECT c.code_insee, population, coalesce(n, 0) AS n, coalesce(subv, 0.0) AS subv,
+    coalesce(subv, 0.0) / population AS subv_par_hab, derniere_annee,
+    coalesce((SELECT list(DISTINCT {_SCHEME} ORDER BY {_SCHEME}) FROM ledger a WHERE {_SCHEME} NOT IN
+        (SELECT {_SCHEME} FROM ledger b WHERE b.code_insee = c.code_insee)), []) AS dispositifs_absents,
+    coalesce((SELECT list(DISTINCT exercice ORDER BY exercice) FROM ledger a WHERE exercice NOT IN
+        (SELECT exercice FROM ledger b WHERE b.code_insee = c.code_insee)), []) AS annees_absentes
+FROM listed c LEFT JOIN people USING (code_insee) LEFT JOIN got USING (code_insee)
+WHERE substr(c.code_insee, 1, 2) IN ('04', '05', '06', '13', '83', '84')"""
+
+
+def ledger_as_of_sql(day: str) -> str:
+    """Ledger rows known before ``day``; needs the table ``dotations_saisies`` too."""
+    before = f"published_at < TIMESTAMP '{day}'"
+    signed = f"CASE WHEN regexp_full_match({zs('dateConvention')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({zs('dateConvention')} AS DATE) END"
+    known = f"""dotations AS (SELECT * FROM main.dotations WHERE {before}),
+    fonds_vert AS (SELECT * FROM main.fonds_vert WHERE {before}),
+    ademe_aides AS (SELECT * FROM main.ademe_aides WHERE coalesce({signed} < DATE '{day}', true))"""
+    waiting = f"""dotations AS (SELECT * FROM main.dotations_saisies WHERE {before}
+        AND vintage NOT IN (SELECT vintage FROM main.dotations WHERE {before}))"""
+    return f"""SELECT *, false AS provisoire FROM (WITH {known}, {LEDGER_CTES} SELECT * FROM ledger)
+    UNION ALL SELECT * REPLACE (CASE WHEN code_insee = '84000' THEN '84007'
+        WHEN code_insee BETWEEN '13201' AND '13216' THEN '13055' ELSE code_insee END AS code_insee), true
+    FROM (WITH {waiting}, {CONFORM_DGCL_SQL.removeprefix('WITH ')})"""
+
+
+LEDGER_AS_OF_SQL = ledger_as_of_sql("2025-01-01")

@@ -7,6 +7,8 @@ write it under a fresh run folder and return the stored rows.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +16,14 @@ from grantscope.config import DEFAULT_RULES
 from grantscope.operators import (
     benchmark,
     beneficiaries,
+    briefing,
     cofunding,
     commune_money,
     communes,
     context,
     documents,
     green_spending,
+    history,
     likeness,
     line_matching,
     misspellings,
@@ -634,3 +638,32 @@ def project_title_search(
         found = run.path
     index = spark.read.schema(project_titles.INDEX_SCHEMA).parquet(f"{found}/words")
     return project_titles.search_titles(index, _ledger(spark, tables_dir).count(), text, k)
+
+
+def ledger_as_of(spark: SparkSession, tables_dir: str, day: datetime = datetime(2025, 1, 1, tzinfo=UTC)) -> DataFrame:
+    """What the ledger said on a given day, to explain a decision taken then."""
+    return history.ledger_as_of(_raw(spark, tables_dir), read_table(spark, tables_dir, "dotations_saisies"), day)
+
+
+def territory_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Communes that schemes or years passed by, those never funded included."""
+    raw = _raw(spark, tables_dir)
+    finance, income = context.load_finance(raw.ofgl_communes), context.load_income(raw.filosofi_revenus)
+    return briefing.territory_gaps(_ledger(spark, tables_dir), finance, income, context.load_zonages(raw.anct_zonages))
+
+
+def application_briefing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One briefing per green-fund application, stored as UTF-8 JSON."""
+    raw, ledger = _raw(spark, tables_dir), _ledger(spark, tables_dir)
+    briefings = briefing.application_briefings(
+        _green_fund_projects(spark, tables_dir),
+        ledger,
+        benchmark.benchmark_rollup(benchmark.department_benchmark(ledger)),
+        context.load_finance(raw.ofgl_communes),
+        context.load_income(raw.filosofi_revenus),
+        context.load_zonages(raw.anct_zonages),
+    )
+    run = Run.start(spark, "application_briefing")
+    run.write(briefings, "briefings", fmt="json")
+    run.commit()
+    return run.read("briefings", briefings.schema, fmt="json")

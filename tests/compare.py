@@ -11,6 +11,7 @@ import duckdb
 
 RAW_TABLES = (
     "dotations",
+    "dotations_saisies",
     "fonds_vert",
     "ademe_aides",
     "dossier_overrides",

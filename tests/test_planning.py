@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+from datetime import UTC, datetime
 
 import pytest
 
 from grantscope.functions.text import fold_text
 from grantscope.operators import commune_money, misspellings, planning_sql as S, project_titles, selections
 from grantscope.plans import jobs
-from tests.compare import assert_same, duck
+from tests.compare import assert_same, duck, spark_rows
 from tests.frames import ledger_frame
 
 CASES = {
@@ -17,6 +18,8 @@ CASES = {
     "grants_vs_past_finances": (jobs.grants_vs_past_finances, S.GRANTS_VS_PAST_FINANCES_SQL),
     "funding_concentration": (jobs.funding_concentration, S.FUNDING_CONCENTRATION_SQL),
     "project_phases": (jobs.project_phases, S.PROJECT_PHASES_SQL),
+    "territory_gaps": (jobs.territory_gaps, S.TERRITORY_GAPS_SQL),
+    "ledger_as_of": (jobs.ledger_as_of, S.LEDGER_AS_OF_SQL),
 }
 
 
@@ -104,3 +107,34 @@ def test_bodies_with_ids_of_their_own_are_no_misspellings(spark, odd):
     ]
     names = {" ".join(fold_text(r.beneficiaire_nom).split()) for r in jobs._ledger(spark, odd).select("beneficiaire_nom").distinct().collect() if (r.beneficiaire_nom or "").strip()}
     assert {x for r in jobs.misspelled_beneficiaries(spark, odd).collect() for x in (r.nom_a, r.nom_b)} <= names
+
+
+@pytest.mark.parametrize("day", [datetime(2022, 6, 1, tzinfo=UTC), datetime(2019, 1, 1, tzinfo=UTC), datetime(2099, 1, 1, tzinfo=UTC)])
+def test_ledger_of_any_day(spark, odd, day):
+    rows = jobs.ledger_as_of(spark, odd, day)
+    assert_same(rows, duck(odd), S.ledger_as_of_sql(f"{day:%Y-%m-%d}"))
+    if day.year == 2099:
+        assert spark_rows(rows.where("NOT provisoire").drop("provisoire")) == spark_rows(jobs._ledger(spark, odd))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_briefings_agree_with_the_jobs_they_join(spark, request, which):
+    tables = request.getfixturevalue(which)
+    found = jobs.application_briefing(spark, tables)
+    prior = jobs.prior_funding_check(spark, tables)
+    assert spark_rows(found, prior.columns) == spark_rows(prior)
+    shared = ["dossier", "exercice", "code_insee", "subvention", "n_matches", "autres_subv"]
+    assert spark_rows(found.where("n_matches > 0"), shared) == spark_rows(jobs.cofunded_projects(spark, tables), shared)
+    usual = {r.departement: r.med for r in jobs.benchmark_rollup(spark, tables).where("dispositif = 'FONDS VERT'").collect()}
+    finance, income, zones = ({}, {}, {})
+    for r in jobs.finance_load(spark, tables).collect():
+        finance[r.code_insee] = max(finance.get(r.code_insee, 0), r.population or 0)
+    for r in jobs.income_load(spark, tables).collect():
+        income[r.code_insee] = max(income.get(r.code_insee, 0), r.revenu_median or 0)
+    for r in jobs.zoning_load(spark, tables).collect():
+        zones.setdefault(r.code_insee, set()).update(f for f in ("pvd", "acv", "va", "ti", "fs", "cite_edu") if r[f])
+    labels = dict(pvd="PVD", acv="ACV", va="VA", ti="TI", fs="FS", cite_edu="Cité édu.")
+    for r in found.collect():
+        assert r.med_dep == usual[r.code_insee[:2]] and r.ratio == pytest.approx(r.subvention / r.med_dep)
+        assert (r.population, r.revenu_median) == (finance.get(r.code_insee) or None, income.get(r.code_insee) or None)
+        assert r.zonages == ([label for flag, label in labels.items() if flag in zones.get(r.code_insee, ())] or None)
