@@ -7,7 +7,6 @@ the forward algorithm; a text's is the product over its words.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -15,6 +14,7 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ from grantscope.llm.token_counts import SPACE, VOCABULARY, read_pieces
 UNDETERMINED = "und"
 #: Longer words are scored in parts of this many letters, so no product underflows.
 PART = 48
-WORD = re.compile(rf"[^\W\d_]{{1,{PART}}}")
+WORD = regex.compile(rf"\p{{L}}{{1,{PART}}}")
 #: New words are scored together for so many texts.
 TEXTS_AT_ONCE = 256
 #: A letter that no piece covers, alike in every language.

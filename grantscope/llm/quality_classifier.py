@@ -21,7 +21,7 @@ from grantscope.llm.texts import map_texts
 from grantscope.sources.store import ensure_checkpoint_dir
 
 FEATURES = 192
-#: The sums are built in this many parts, however many rows are labelled.
+#: Each partition of labelled rows gives one sum; these are added in so many tasks.
 PARTS = 16
 #: Raw scores are counted in bins this wide before calibration.
 BIN = 1 / 512
@@ -116,9 +116,17 @@ def fit(rows: DataFrame, kernel_width: float = 3.0, ridge: float = 1e-3, seed: i
             if len(batch):
                 z = _fourier(_matrix(batch.column(0)), *basis)
                 total += z.T @ np.hstack([z, np.array(batch.column(1))[:, None]])
+        if total.any():
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((np.frombuffer(t.as_py()) for batch in batches for t in batch.column(0)), np.zeros((FEATURES + 1) * (FEATURES + 2)))
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
 
-    learn = known.where("part > 0").select("stats", "label").repartition(PARTS).mapInArrow(sums, "total binary")
+    learn = (
+        known.where("part > 0").select("stats", "label").mapInArrow(sums, "total binary")
+        .repartition(PARTS).mapInArrow(added, "total binary")
+    )
     total = sum(np.frombuffer(r["total"]) for r in learn.toLocalIterator()).reshape(FEATURES + 1, FEATURES + 2)
     gram, target = total[:, :-1], total[:, -1]
     count = max(gram[-1, -1], 1.0)

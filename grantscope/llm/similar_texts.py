@@ -1,10 +1,10 @@
-"""Texts that share most of their five-word shingles, by an LSH forest.
+"""Texts that share most of their five-word shingles, by MinHash signatures.
 
-Every text gets a MinHash signature, cut into trees. A tree is a trie of
-signatures; texts under the same node may be similar. Starting from whole
-signatures, the matched prefix is shortened until pairs at the threshold meet
-in some tree with the target recall. Texts that meet are compared by their
-whole sets of shingles.
+Every text gets a signature of 128 values, in 16 groups. Texts may be similar if
+the first values of some group agree. How many values are compared follows from
+the threshold and the recall asked for: the more, the fewer pairs of unlike
+texts meet, but also the fewer similar ones. Texts that meet are compared by
+their whole sets of shingles.
 
 Texts with equal sets are joined only once, under the least id among them.
 Large nodes are compared in blocks, so no task holds one whole, and what
@@ -43,10 +43,10 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 def prefix_length(threshold: float, recall: float) -> int:
     """The longest prefix under which pairs at ``threshold`` meet with ``recall``."""
-    for length in range(LONGEST, 1, -1):
+    for length in range(LONGEST, 0, -1):
         if 1 - (1 - threshold**length) ** TREES >= recall:
             return length
-    return 1
+    raise ValueError(f"pairs with a similarity of {threshold} can't be found with a probability of {recall}")
 
 
 def _word_hash(word: str) -> int:

@@ -67,6 +67,8 @@ def test_prefix_is_shortened_for_the_recall():
     n = similar_texts.prefix_length(0.8, 0.995)
     recall = lambda length: 1 - (1 - 0.8**length) ** similar_texts.TREES
     assert recall(n) >= 0.995 > recall(n + 1)
+    with pytest.raises(ValueError):
+        similar_texts.prefix_length(0.2, 0.995)
 
 
 def test_nearest_vectors_are_those_of_all_products(spark, monkeypatch):
