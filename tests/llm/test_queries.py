@@ -13,7 +13,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from grantscope.llm import byte_pairs, packing, queries
+from grantscope.llm import byte_pairs, queries
 from grantscope.llm.texts import tokenizer_file
 
 FOLDER = os.environ.get("TOKENIZER_DIR")
