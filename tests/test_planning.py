@@ -105,7 +105,8 @@ def test_bodies_with_ids_of_their_own_are_no_misspellings(spark, odd):
         ("MAIRIE D'AIN", "MAIRIE D'AXI", 2, 1, 2, 2.0, 4.0, False),
         ("MAIRIE D'AIX", "MAIRIE D'AXI", 2, 2, 2, 4.0, 4.0, True),
     ]
-    names = {" ".join(fold_text(r.beneficiaire_nom).split()) for r in jobs._ledger(spark, odd).select("beneficiaire_nom").distinct().collect() if (r.beneficiaire_nom or "").strip()}
+    ledger = jobs._ledger(spark, odd).select("beneficiaire_nom").distinct().collect()
+    names = {" ".join(fold_text(r.beneficiaire_nom or "").split()) for r in ledger}
     assert {x for r in jobs.misspelled_beneficiaries(spark, odd).collect() for x in (r.nom_a, r.nom_b)} <= names
 
 

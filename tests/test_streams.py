@@ -127,7 +127,6 @@ def test_late_overrides_move_placed_lines(spark, split_tables):
     live = tempfile.mkdtemp(prefix="live-", dir=root)
     names = ("fonds_vert", "dossier_overrides")
     sources = [f"{live}/{name}.parquet" for name in names]
-    raw = RawTables.load(spark, staged)
 
     def caught_up():
         query, log = placements.start_placements(spark, *sources, f"{live}/placed", f"{live}/checkpoint", max_files=1)
