@@ -22,6 +22,8 @@ from grantscope.operators import (
     communes,
     context,
     documents,
+    funding_levels,
+    grant_sketches,
     green_spending,
     history,
     likeness,
@@ -667,3 +669,29 @@ def application_briefing(spark: SparkSession, tables_dir: str) -> DataFrame:
     run.write(briefings, "briefings", fmt="json")
     run.commit()
     return run.read("briefings", briefings.schema, fmt="json")
+
+
+def funding_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Years in which a commune's yearly investment grants changed their level.
+
+    Only the national investment grants count: the other feeds start later,
+    which would look like a change everywhere.
+    """
+    return funding_levels.funding_breaks(_ledger(spark, tables_dir).where(F.col("source") == "DGCL"))
+
+
+def benchmark_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical grants per département and scheme over every period of years.
+
+    The sketches are stored beside the ledger on the first call and only read
+    from then on.
+    """
+    ledger = stored_ledger_run(spark, tables_dir)
+    found = latest_committed_run(spark, f"{ledger}/grant_sketches")
+    if not found:
+        run = Run.start(spark, "grant_sketches", ledger)
+        run.write(grant_sketches.grant_sketches(_ledger(spark, tables_dir)), "sketches")
+        run.commit()
+        found = run.path
+    sketches = spark.read.schema(grant_sketches.SKETCH_SCHEMA).parquet(f"{found}/sketches")
+    return grant_sketches.typical_grants(grant_sketches.by_period(sketches), ("departement", "dispositif", "de", "a"))

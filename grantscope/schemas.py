@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DataType,
     DoubleType,
@@ -21,6 +22,7 @@ _TYPES: dict[str, DataType] = {
     "double": DoubleType(),
     "string": StringType(),
     "boolean": BooleanType(),
+    "binary": BinaryType(),
 }
 
 
