@@ -1,10 +1,12 @@
-"""Texts that share most of their five-word shingles, by MinHash signatures.
+"""Texts that share most of their five-word shingles, by a forest of MinHash tries.
 
-Every text gets a signature of 128 values, in 16 groups. Texts may be similar if
-the first values of some group agree. How many values are compared follows from
-the threshold and the recall asked for: the more, the fewer pairs of unlike
-texts meet, but also the fewer similar ones. Texts that meet are compared by
-their whole sets of shingles.
+Every text gets a signature of 128 values, eight in each of 16 trees. A tree is
+a sorted trie of signatures: texts meet under the prefixes that they share.
+Texts with the longest common prefix are compared first; then prefixes are
+shortened by one value at a time until pairs at the threshold meet with the
+recall asked for. Where only classes matter, a text's prefixes are followed no
+further than they lead to texts outside its class, so many near copies of one
+text cost little. Texts are compared by their whole sets of shingles.
 
 Texts with equal sets are joined only once, under the least id among them.
 Large nodes are compared in blocks, so no task holds one whole, and what
@@ -42,7 +44,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def prefix_length(threshold: float, recall: float) -> int:
-    """The longest prefix under which pairs at ``threshold`` meet with ``recall``."""
+    """How far prefixes are shortened until pairs at ``threshold`` meet with ``recall``."""
     for length in range(LONGEST, 0, -1):
         if 1 - (1 - threshold**length) ** TREES >= recall:
             return length
@@ -117,6 +119,16 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
 KEYS = ["node", "low", "high"]
 
 
+def _tree(group: pa.Table) -> int:
+    """The first tree in which the texts of a group meet."""
+    nodes = np.array(group.column("nodes").combine_chunks().flatten()).reshape(-1, TREES)
+    return int(np.flatnonzero((nodes == group.column("node")[0].as_py()).all(axis=0))[0])
+
+
+def _signatures(group: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(group.column("signature").to_pylist()), "u2").reshape(group.num_rows, -1)
+
+
 def _maybe_similar(group: pa.Table, threshold: float) -> np.ndarray:
     """Which pairs (i < j) of a group to compare, as a matrix.
 
@@ -127,15 +139,14 @@ def _maybe_similar(group: pa.Table, threshold: float) -> np.ndarray:
     column = lambda name: group.column(name).combine_chunks()
     size = column("size").to_numpy()
     nodes = np.array(column("nodes").flatten()).reshape(n, TREES)
-    signature = np.frombuffer(b"".join(column("signature").to_pylist()), "u2").reshape(n, -1)
+    signature = _signatures(group)
     pairs = np.triu(np.ones((n, n), bool), 1)
     low, high = group.column("low")[0].as_py(), group.column("high")[0].as_py()
     if low != high:
         part = column("part").to_numpy()
         pairs &= part[:, None] != part[None, :]
     pairs &= np.minimum.outer(size, size) >= threshold * np.maximum.outer(size, size)
-    tree = int(np.flatnonzero((nodes == group.column("node")[0].as_py()).all(axis=0))[0])
-    for t in range(tree):
+    for t in range(_tree(group)):
         pairs &= nodes[:, t][:, None] != nodes[:, t][None, :]
     i, j = np.nonzero(pairs)
     for at in range(0, len(i), 1 << 16):
@@ -155,18 +166,41 @@ def _candidates(threshold: float):
     return run
 
 
-def _overlaps(sets: list[np.ndarray], pairs: np.ndarray, threshold: float) -> np.ndarray:
-    """``pairs`` whose sets have a Jaccard similarity of ``threshold`` or more."""
+def _by_prefix(labels: np.ndarray, pairs: np.ndarray) -> Iterator[np.ndarray]:
+    """``pairs`` in parts: those with the longest common prefix first, then the next shorter."""
+    order = np.lexsort(labels.T[::-1])
+    common = (labels[order[1:]] == labels[order[:-1]]).cumprod(axis=1).sum(axis=1)
+    prefix, left = np.zeros(len(labels), int), pairs
+    for length in range(labels.shape[1], -1, -1):
+        prefix[order[1:]] = np.cumsum(common < length)
+        meet = left & (prefix[:, None] == prefix)
+        if meet.any():
+            yield meet
+            left = left & ~meet
+
+
+def _overlaps(sets: list[np.ndarray], parts: Iterator[np.ndarray], threshold: float, every: bool) -> np.ndarray:
+    """Pairs whose sets have a Jaccard similarity of ``threshold`` or more.
+
+    ``parts`` are the pairs to compare, one matrix after the other. Unless
+    ``every`` pair is asked for, those that links already connect are left out.
+    """
     sizes = np.array(list(map(len, sets)))
     values, place = np.unique(np.concatenate(sets), return_inverse=True)
     places = np.split(place, np.cumsum(sizes)[:-1])
-    marked, similar = np.zeros(len(values), bool), np.zeros_like(pairs)
-    for i in np.flatnonzero(pairs.any(axis=1)):
-        marked[places[i]] = True
-        others = np.flatnonzero(pairs[i])
-        common = np.array([np.count_nonzero(marked[places[j]]) for j in others])
-        similar[i, others] = common >= threshold * (sizes[i] + sizes[others] - common)
-        marked[places[i]] = False
+    marked, similar = np.zeros(len(values), bool), np.zeros((len(sets), len(sets)), bool)
+    group = np.arange(len(sets))
+    for pairs in parts:
+        for i in np.flatnonzero(pairs.any(axis=1)):
+            others = np.flatnonzero(pairs[i] & (every | (group != group[i])))
+            if not len(others):
+                continue
+            marked[places[i]] = True
+            common = np.array([np.count_nonzero(marked[places[j]]) for j in others])
+            marked[places[i]] = False
+            found = others[common >= threshold * (sizes[i] + sizes[others] - common)]
+            similar[i, found] = True
+            group[np.isin(group, group[found])] = group[i]
     return similar
 
 
@@ -175,13 +209,15 @@ def _names(column: pa.Array) -> list:
     return [tuple(v.values()) if isinstance(v, dict) else v for v in column.to_pylist()]
 
 
-def _verified(threshold: float):
+def _verified(threshold: float, every: bool):
     """From groups with texts: each text's linked rows and the least text it hangs on."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingler()
         for group in _groups(batches, len(KEYS)):
-            pairs = _overlaps([shingles(t.as_py()) for t in group.column("text")], _maybe_similar(group, threshold), threshold)
+            labels = _signatures(group).reshape(-1, TREES, LONGEST)[:, _tree(group)]
+            parts = _by_prefix(labels, _maybe_similar(group, threshold))
+            pairs = _overlaps([shingles(t.as_py()) for t in group.column("text")], parts, threshold, every)
             linked = pairs | pairs.T
             kept = np.flatnonzero(linked.any(axis=1))
             if not len(kept):
@@ -210,6 +246,7 @@ def link_similar(
     recall: float = 0.995,
     id_col: str = "doc_id",
     text_col: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
     """(id, class_id, n_links): one row per row of ``docs``.
 
@@ -217,7 +254,9 @@ def link_similar(
     ``threshold`` or more. ``n_links`` counts a row's linked rows, equal ones
     included; ``class_id`` is the least id that links lead to. Texts without a
     word, and null ones, are linked to nothing. A row with a null id is left
-    out, as it can be named by nothing.
+    out, as it can be named by nothing. Without ``count_links`` texts of one
+    class are only compared until it holds together, and ``n_links`` tells no
+    more than whether there are any.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -255,7 +294,7 @@ def link_similar(
     verified = (
         compared.repartition(*KEYS)
         .sortWithinPartitions(*KEYS)
-        .mapInArrow(_verified(threshold), linked)
+        .mapInArrow(_verified(threshold, count_links), linked)
         .checkpoint()
     )
     classes = connected_components(verified, "first", "root")
@@ -289,6 +328,6 @@ def keep_first(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
         *[F.xxhash64(F.lit(seed), *flat).alias(f"contents_{seed}") for seed in (1, 2)],
     )
     rows = docs.select(name.alias("name"), F.struct("*").alias("row"), F.col(text_col).alias("text"))
-    first = link_similar(rows, threshold, id_col="name").select("class_id").distinct()
+    first = link_similar(rows, threshold, id_col="name", count_links=False).select("class_id").distinct()
     kept = rows.select("name", "row").join(first.withColumnRenamed("class_id", "name"), "name", "left_semi")
     return kept.dropDuplicates(["name"]).select("row.*")

@@ -44,6 +44,8 @@ def test_links_and_classes_are_those_of_all_pairs(frame, near_copies, odd_rows,
     rows = near_copies + [r for r in odd_rows if r[0] is not None]
     want = brute_force(rows)
     assert sorted(map(tuple, similar_texts.link_similar(frame(rows)).collect())) == want
+    classes = similar_texts.link_similar(frame(rows), count_links=False).collect()
+    assert sorted((r.doc_id, r.class_id, r.n_links > 0) for r in classes) == [(i, c, n > 0) for i, c, n in want]
     monkeypatch.setattr(similar_texts, "BLOCK_TEXTS", 16)  # large nodes are compared in blocks
     assert sorted(map(tuple, similar_texts.link_similar(frame(rows)).collect())) == want
 
@@ -63,6 +65,23 @@ def test_kept_rows_stay_as_they_were(spark):
     assert sorted(map(tuple, similar_texts.keep_first(docs).collect()), key=str) == sorted([rows[1], rows[3]], key=str)
 
 
+def test_longest_common_prefixes_come_first():
+    rng = np.random.default_rng(4)
+    labels = rng.integers(0, 2, (60, 8), "u2")
+    pairs = np.triu(rng.random((60, 60)) < 0.7, 1)
+    shared = (labels[:, None] == labels).cumprod(axis=2).sum(axis=2)
+    seen = [shared[part] for part in similar_texts._by_prefix(labels, pairs)]
+    assert [set(part.tolist()) for part in seen] == [{n} for n in range(8, -1, -1)]
+    assert sum(map(len, seen)) == pairs.sum()
+
+
+def test_connected_texts_are_not_compared_again():
+    sets = [np.arange(100, dtype="u8") for _ in range(50)]
+    pairs = np.triu(np.ones((50, 50), bool), 1)
+    assert similar_texts._overlaps(sets, iter([pairs]), 0.8, True).sum() == 50 * 49 / 2
+    assert similar_texts._overlaps(sets, iter([pairs]), 0.8, False).sum() == 49
+
+
 def test_prefix_is_shortened_for_the_recall():
     n = similar_texts.prefix_length(0.8, 0.995)
     recall = lambda length: 1 - (1 - 0.8**length) ** similar_texts.TREES
