@@ -9,6 +9,7 @@ from grantscope.functions.numbers import money_sum0
 from grantscope.functions.text import name_variant_key
 from grantscope.operators.beneficiaries import beneficiary_rows
 from grantscope.operators.cofunding import organisation_id
+from grantscope.sources.store import ensure_checkpoint_dir
 
 FARTHEST = 2
 #: Characters of the runs by which longer names are compared.
@@ -66,15 +67,18 @@ def misspelled_beneficiaries(ledger: DataFrame) -> DataFrame:
     """Pairs of close names that may be one body, with what each received.
 
     Case, accents and spacing play no part. Names that both have organisation
-    ids but share none are different bodies and left out.
+    ids but share none are different bodies and left out. Names are written once
+    when they are made: comparing them would otherwise fold each again for
+    every run of its characters.
     """
+    ensure_checkpoint_dir(ledger.sparkSession)
     rows = beneficiary_rows(ledger).select(
         name_variant_key(F.col("nom")).alias("nom"), organisation_id(F.col("beneficiaire_siren")).alias("org"), "subvention"
     )
     totals = rows.groupBy("nom").agg(
         F.count(F.lit(1)).alias("n"), money_sum0(F.col("subvention")).alias("subv"), F.count("org").alias("ids")
-    )
-    ids = rows.where(F.col("org").isNotNull()).select("nom", "org").distinct()
+    ).checkpoint()
+    ids = rows.where(F.col("org").isNotNull()).select("nom", "org").distinct().checkpoint()
 
     def of(side: str, table: DataFrame) -> DataFrame:
         return table.select(*[F.col(c).alias(c if c == "org" else f"{c}_{side}") for c in table.columns])

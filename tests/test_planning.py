@@ -91,6 +91,12 @@ def test_close_names_are_those_of_all_pairs(spark):
     assert found == {(a, b): edits(a, b) for i, a in enumerate(names) for b in names[i + 1 :] if edits(a, b) <= 2}
 
 
+def test_names_are_folded_before_they_are_compared(spark, capsys):
+    misspellings.misspelled_beneficiaries(ledger_frame(spark, [dict(beneficiaire_nom="Aix")])).explain(True)
+    plan = capsys.readouterr().out
+    assert "levenshtein" in plan and "beneficiaire_nom" not in plan
+
+
 def test_bodies_with_ids_of_their_own_are_no_misspellings(spark, odd):
     row = lambda nom, siren, n=1: [dict(beneficiaire_nom=nom, beneficiaire_siren=siren, subvention=2.0)] * n
     ledger = ledger_frame(
