@@ -7,6 +7,7 @@ the forward algorithm; a text's is the product over its words.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from grantscope.llm.texts import tokenizer_file
 from grantscope.llm.token_counts import SPACE, VOCABULARY, read_pieces
+from grantscope.operators.quantiles import exact_median
 
 UNDETERMINED = "und"
 #: Longer words are scored in parts of this many letters, so no product underflows.
@@ -32,21 +34,17 @@ UNCOVERED = 1e-6
 #: How much less likely per letter, as a logarithm, than its language's usual text a
 #: text may be. Junk within a language stays above this, related languages fall below.
 UNLIKE = 1.5
-#: Sampling compares a hash of this many steps with a fraction.
-STEPS = 1 << 20
+#: Different words that are counted before their pieces are looked up.
+WORDS_AT_ONCE = 200_000
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``probabilities[i, k]``: of piece ``i`` in language ``k``.
-
-    ``shares`` has the part of each language's texts that it was learned from.
-    """
+    """``probabilities[i, k]``: of piece ``i`` in language ``k``."""
 
     vocabulary: str
     languages: list[str]
     probabilities: np.ndarray
-    shares: dict[str, float]
 
 
 def words(text: str) -> list[str]:
@@ -72,35 +70,41 @@ class PieceFinder:
 def fit(
     docs: DataFrame,
     vocabulary: str | None = None,
-    texts_per_language: int = 400,
     smoothing: float = 0.05,
-    id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageModel:
     """Piece probabilities of each language named in ``lang_col``.
 
-    Every language gives about ``texts_per_language`` texts, chosen by a hash
-    of the id. Each occurrence of a piece in a word counts, in proportion to
-    the letters it covers. Rows without a text or language teach nothing.
+    All texts count, with every occurrence of a piece in a word. Rows without a
+    text or language teach nothing.
     """
     path = vocabulary or tokenizer_file(None, VOCABULARY)
-    known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    rows = known.groupBy(F.col(lang_col).alias("lang")).agg(F.count(F.lit(1)).alias("n")).collect()
-    if not rows:
-        return LanguageModel(path, [], np.zeros((0, 0)), {})
-    languages = sorted(r["lang"] for r in rows)
-    shares = {r["lang"]: min(1.0, texts_per_language / r["n"]) for r in rows}
-    sample = _sample(known, shares, id_col, text_col, lang_col)
+    known = _labelled(docs, text_col, lang_col)
+    languages = sorted(r["lang"] for r in known.select("lang").distinct().collect())
+    if not languages:
+        return LanguageModel(path, [], np.zeros((0, 0)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = PieceFinder(path)
         found: dict[str, np.ndarray] = {}
+        held: dict[str, Counter[str]] = {}
+
+        def look_up() -> None:
+            for lang, times in held.items():
+                counts = found.setdefault(lang, np.zeros(len(finder.pieces)))
+                last, piece = finder.find(SPACE + SPACE.join(times)).T
+                per_letter = np.repeat(list(times.values()), [len(w) + 1 for w in times])
+                counts += np.bincount(piece, per_letter[last], len(counts))
+            held.clear()
+
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                counts = found.setdefault(lang, np.zeros(len(finder.pieces)))
-                found_pieces = finder.find(SPACE + SPACE.join(words(text.as_py())))[:, 1]
-                counts += np.bincount(found_pieces, minlength=len(counts))
+                if fresh := words(text.as_py()):
+                    held.setdefault(lang, Counter()).update(fresh)
+            if sum(map(len, held.values())) > WORDS_AT_ONCE:
+                look_up()
+        look_up()
         for lang, counts in found.items():
             seen = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays(
@@ -108,34 +112,29 @@ def fit(
                 ["lang", "piece", "n"],
             )
 
-    totals = sample.mapInArrow(count, "lang string, piece long, n double").groupBy("lang", "piece").agg(F.sum("n").alias("n"))
+    totals = known.mapInArrow(count, "lang string, piece long, n double").groupBy("lang", "piece").agg(F.sum("n").alias("n"))
     counts = np.full((len(read_pieces(path)), len(languages)), smoothing)
     for row in totals.toLocalIterator():  # at most vocabulary x languages
         counts[row["piece"], languages.index(row["lang"])] += row["n"]
-    return LanguageModel(path, languages, counts / counts.sum(axis=0), shares)
+    return LanguageModel(path, languages, counts / counts.sum(axis=0))
 
 
-def _sample(docs: DataFrame, shares: dict[str, float], id_col: str, text_col: str, lang_col: str) -> DataFrame:
-    """(lang, text) of the texts that languages are learned from."""
-    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])
-    return docs.where(
-        F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(STEPS)) < share[F.col(lang_col)] * STEPS
-    ).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+def _labelled(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
+    """(lang, text) of the texts whose language is named."""
+    rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    return rows.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
 
 
-def least_evidence(
-    docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
-) -> dict[str, float]:
+def least_evidence(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang") -> dict[str, float]:
     """By language, the evidence under which a text isn't in it.
 
-    That is ``UNLIKE`` less than the median of the texts in ``docs`` that the
-    language was learned from. Languages learned from no word are left out.
+    That is ``UNLIKE`` less than the median of all texts in ``docs`` that are
+    named as being in the language. Languages without any word are left out.
     """
     if not model.languages:
         return {}
-    learned = predict(_sample(docs, model.shares, id_col, text_col, lang_col), model, id_col="lang")
-    usual = learned.groupBy("lang").agg(F.percentile_approx("evidence", 0.5).alias("usual")).where("usual is not null")
-    return {r["lang"]: r["usual"] - UNLIKE for r in usual.collect()}
+    judged = predict(_labelled(docs, text_col, lang_col), model, id_col="lang")
+    return {r["lang"]: r["usual"] - UNLIKE for r in exact_median(judged, ["lang"], "evidence", "usual").collect()}
 
 
 class WordScores:

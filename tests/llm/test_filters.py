@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import math
 import random
+from statistics import median
+
+import pytest
 
 from grantscope.llm import chat_turns, language, quality_classifier, quality_rules, url_filter
 from grantscope.llm.statistics import MEASURES, measure
@@ -34,6 +37,17 @@ def test_rules_policies_and_ablation(frame, odd_rows):
     assert effect["capitals"].failed_alone == 1 and effect["few_words"].failed == len(odd_rows) - 1
 
 
+def test_languages_are_learned_from_every_text(frame):
+    rows = [(i, "the " * (i % 7 + 1) + "and" * (i % 9 == 0), "en") for i in range(1800)]
+    model = language.fit(frame(rows))
+    pieces = language.read_pieces(model.vocabulary)
+    the, conj = (model.probabilities[pieces.index(f"{language.SPACE}{w}"), 0] for w in ("the", "and"))
+    times = sum(i % 7 + 1 for i in range(1800))
+    assert the / conj == pytest.approx((times + 0.05) / (200 + 0.05), rel=1e-12)
+    evidence = [r.evidence for r in language.predict(frame(rows), model).collect()]
+    assert language.least_evidence(frame(rows), model)["en"] == pytest.approx(median(evidence) - language.UNLIKE, rel=1e-12)
+
+
 def test_language_of_unseen_texts(frame, odd_rows):
     rng = random.Random(2)
     rows = [(i, sentence(rng, WORDS[lang], 12), lang) for i in range(100, 260) for lang in [("en", "de")[i % 2]]]
