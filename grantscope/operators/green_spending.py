@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.config import DEFAULT_RULES, LedgerRules
-from grantscope.operators.cofunding import title_words
+from grantscope.operators.cofunding import title_key, title_words
 from grantscope.operators.conform import fv_measure
 
 
@@ -51,21 +51,29 @@ def green_investments(
     logarithm and ``mots`` the words behind it. Equal titles are judged once.
     Titles without a word, and words that the green fund never uses, say
     nothing; so a title that fits no measure gives no row.
+
+    What a word says of all measures travels in one row, and is only told
+    apart where a title's words have come together.
     """
-    rows = investments.withColumn("words", title_words(F.col("intitule"))).where(F.size("words") > 0)
-    titles = rows.groupBy("words").agg(F.count(F.lit(1)).alias("n"))
+    rows = investments.withColumn("title", title_key(title_words(F.col("intitule")))).where(F.col("title") != "")
+    titles = rows.groupBy("title").agg(F.count(F.lit(1)).alias("n")).withColumn("words", F.split("title", " "))
+    says = word_evidence(labelled, titles, prior).groupBy("word").agg(F.collect_list(F.struct("mesure", "evidence")).alias("says"))
     judged = (
-        titles.select("words", F.explode("words").alias("word"))
-        .join(word_evidence(labelled, titles, prior), "word")
-        .groupBy("words", "mesure")
+        titles.select("title", F.explode("words").alias("word"))
+        .join(says, "word")
+        .groupBy("title")
+        .agg(F.collect_list(F.struct("word", "says")).alias("said"))
+        .select("title", F.inline("said"))
+        .select("title", "word", F.inline("says"))
+        .groupBy("title", "mesure")
         .agg(
             F.sum("evidence").alias("indice"),
             F.array_sort(F.collect_list(F.when(F.col("evidence") > 0, F.col("word")))).alias("mots"),
         )
         .where(F.col("indice") >= F.log(F.lit(odds)))
-        .groupBy("words")
+        .groupBy("title")
         .agg(F.max(F.struct("indice", "mesure", "mots")).alias("best"))
     )
-    return rows.join(judged, "words").select(
+    return rows.join(judged, "title").select(
         "exercice", "code_insee", "beneficiaire_nom", "intitule", "subvention", "best.mesure", "best.indice", "best.mots"
     )

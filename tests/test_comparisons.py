@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from grantscope.operators import cofunding, comparison_sql as S, green_spending, likeness
@@ -41,6 +43,12 @@ def test_titles_match_whatever_their_case_accents_and_order(spark):
     assert (row.dossier, row.n_matches, row.autres_subv, row.sources, row.similarite) == ("a", 3, 30.0, ["ADEME", "DGCL"], 1.0)
 
 
+def test_evidence_is_not_shuffled_once_per_measure(spark, capsys):
+    labelled = spark.createDataFrame([("Nature", ["HAIES"])], "mesure string, words array<string>")
+    green_spending.green_investments(labelled, ledger_frame(spark, [dict(intitule="Haies")])).explain()
+    assert not re.search(r"hashpartitioning\(\w+#\d+, mesure#", capsys.readouterr().out)
+
+
 def test_nearest_communes_do_not_depend_on_blocks(spark, monkeypatch):
     columns = ", ".join(["code_insee string", *(f"{m} double" for m in likeness.MEASURES)])
     rows = [(f"{i:05d}", float(i), float(i * i % 17), 1.0, float(i % 5), 0.0) for i in range(40)]
