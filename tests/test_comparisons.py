@@ -43,6 +43,13 @@ def test_titles_match_whatever_their_case_accents_and_order(spark):
     assert (row.dossier, row.n_matches, row.autres_subv, row.sources, row.similarite) == ("a", 3, 30.0, ["ADEME", "DGCL"], 1.0)
 
 
+def test_titles_are_read_once_before_they_are_matched(spark, capsys):
+    projects = spark.createDataFrame([("a", 2023, "13001", 5.0, "Pont")], "dossier string, exercice smallint, code_insee string, subvention double, titre string")
+    cofunding.cofunded_projects(projects, ledger_frame(spark, [dict(intitule="Pont")])).explain(True)
+    plan = capsys.readouterr().out
+    assert "similarite" in plan and "intitule" not in plan
+
+
 def test_evidence_is_not_shuffled_once_per_measure(spark, capsys):
     labelled = spark.createDataFrame([("Nature", ["HAIES"])], "mesure string, words array<string>")
     green_spending.green_investments(labelled, ledger_frame(spark, [dict(intitule="Haies")])).explain()
