@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from grantscope.operators import cofunding, comparison_sql as S, green_spending, likeness
 from grantscope.plans import jobs
@@ -84,3 +86,24 @@ def test_held_out_titles_find_their_measure(spark):
     assert {r.intitule: r.mesure for r in found} == held_out
     assert len(found) == len(held_out)
     assert green_spending.green_investments(labelled.limit(0), ledger).count() == 0
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.7, 0.8, 1.0])
+def test_similar_titles_are_those_of_all_pairs(spark, threshold):
+    rng = random.Random(5)
+    made = lambda n: {" ".join(sorted(rng.sample("ABCDEFGHIJKL", rng.randrange(1, 12)))) for _ in range(n)}
+    left, right = made(150) | {"A", "A B", "A B C"}, made(150) | {"A", "A B", "A B C", "A B C Z"}
+    frame = lambda titles: spark.createDataFrame([("13001", t) for t in titles], "code_insee string, title string")
+    found = [(r.title, r.other) for r in cofunding.similar_titles(frame(left), frame(right), threshold).collect()]
+    words = lambda title: set(title.split())
+    alike = lambda a, b: len(words(a) & words(b)) / len(words(a) | words(b)) >= threshold
+    assert sorted(found) == sorted((a, b) for a in left for b in right if alike(a, b))
+
+
+def test_titles_with_one_rare_word_in_common_are_not_compared(spark):
+    # invented titles: every word is in a tenth of them, but no two titles are alike
+    titles = [" ".join(f"{place}{digit}" for place, digit in zip("ABCD", f"{i:03}{sum(map(int, str(i))) % 10}")) for i in range(1000)]
+    frame = spark.createDataFrame([("13001", t) for t in titles], "code_insee string, title string")
+    rare = cofunding._rare_words(frame.withColumn("side", F.lit("l")), 0.8, ["code_insee"], cofunding.shared_words(0.8))
+    met = rare.select(F.explode(cofunding.choices(F.col("rare"), cofunding.shared_words(0.8))).alias("words")).groupBy("words").count()
+    assert met.agg(F.max("count")).first()[0] == 1
