@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from grantscope.functions.codes import department_of
 from grantscope.functions.numbers import money_sum0
-from grantscope.operators.quantiles import exact_median
+from grantscope.operators.quantiles import shared_medians
 
 DIMENSIONS = ("departement", "dispositif", "exercice")
 
@@ -32,9 +32,8 @@ def grant_cube(ledger: DataFrame) -> DataFrame:
     """Communes, projects, grants and median grant of every selection.
 
     A commune funded in several years or by several schemes counts once, and
-    medians are those of the grants themselves. Grants are counted per commune
-    and per amount first, so what is multiplied by eight no longer holds one
-    row for each grant.
+    medians are those of the grants themselves. Only the totals of communes are
+    repeated for each selection, never the grants or their amounts.
     """
     rows = ledger.withColumn("departement", department_of(F.col("code_insee")))
     per_commune = rows.groupBy(*DIMENSIONS, "code_insee").agg(
@@ -49,8 +48,7 @@ def grant_cube(ledger: DataFrame) -> DataFrame:
             money_sum0(F.col("subv")).alias("subventions"),
         )
     )
-    per_amount = rows.where(F.col("subvention").isNotNull()).groupBy(*DIMENSIONS, "subvention").agg(F.count(F.lit(1)).alias("n"))
-    medians = exact_median(_spread(per_amount, "subvention", "n"), DIMENSIONS, "subvention", "mediane_subvention", weight="n")
-    medians = medians.select(*[F.col(d).alias(f"_{d}") for d in DIMENSIONS], "mediane_subvention")
+    medians = shared_medians(rows, DIMENSIONS, _selections(rows), "subvention", "mediane_subvention")
+    medians = medians.select(*[F.col("group")[d].alias(f"_{d}") for d in DIMENSIONS], "mediane_subvention")
     same = [F.col(d).eqNullSafe(F.col(f"_{d}")) for d in DIMENSIONS]
     return totals.join(medians, same, "left").drop(*[f"_{d}" for d in DIMENSIONS])

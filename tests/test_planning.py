@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 from datetime import UTC, datetime
+from statistics import median
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from grantscope.functions.text import fold_text
 from grantscope.operators import commune_money, misspellings, planning_sql as S, project_titles, selections
@@ -53,6 +55,19 @@ def test_communes_and_medians_count_once_in_each_selection(spark):
     assert selections.grant_cube(ledger.limit(0)).count() == 0
 
 
+def test_amounts_are_not_repeated_for_each_selection(spark, monkeypatch):
+    rng = random.Random(3)
+    rows = [(rng.choice(["13001", "04001", "83002"]), rng.choice(["DETR", "DSIL"]), rng.choice([2022, 2023]), float(i)) for i in range(2000)]
+    ledger = ledger_frame(spark, [dict(zip(("code_insee", "dispositif", "exercice", "subvention"), r)) for r in rows])
+    written, checkpoint = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, *a: written.append(checkpoint(df, *a)) or written[-1])
+    cube = {tuple(r)[:3]: r.mediane_subvention for r in selections.grant_cube(ledger).collect()}
+    for dep, scheme, year in cube:
+        of_it = [v for c, s, y, v in rows if dep in (None, c[:2]) and scheme in (None, s) and year in (None, y)]
+        assert cube[dep, scheme, year] == median(of_it)
+    assert len(cube) == 36 and sum(w.count() for w in written) == len(rows)
+
+
 def test_shares_of_known_totals(spark):
     grants = [("13001", 1.0), ("13002", 0.5), ("13002", 0.5), ("13003", 2.0), ("13004", 4.0), ("13005", -3.0), ("13006", None)]
     even = [(f"13{i:03}", 7.1) for i in range(30)]
